@@ -7,8 +7,9 @@ clean DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leasemart.context import RunContext
 from leasemart.functions import payloads as P
@@ -112,3 +113,48 @@ def message_links(t: Tables, cols: list[str] | None = None) -> DataFrame:
 
 def local(ts: str, zone: str = "zone"):
     return local_time(F.col(ts), F.col(zone))
+
+
+def quotes(t: Tables) -> DataFrame:
+    """lease_quote with offered terms and quoted one-time charges parsed."""
+    q = t.lease_quote
+    d = P.parse("published_quote_data", P.QUOTE_DATA)
+    return q.select(
+        "*",
+        d["leaseTerms"].alias("lease_terms"),
+        d["additionalAndOneTimeCharges"]["oneTimeCharges"].alias("quote_one_time_charges"),
+    )
+
+
+def leases(t: Tables) -> DataFrame:
+    """lease_contract with the published lease parsed into typed columns.
+
+    Additional charges come as an array or as an object keyed by fee id; the
+    text is parsed under the schema its first character announces, so an
+    object is never read as a one-element array.
+    """
+    lc = t.lease_contract
+    b = P.parse("baseline_data", P.BASELINE)
+    pub = b["publishedLease"]
+    extra = F.ltrim(pub["additionalCharges"])
+    return lc.select(
+        "*",
+        b["quote"]["leaseTerm"].alias("lease_term_text"),
+        b["quote"]["recurrenceCount"].alias("recurrence_count"),
+        b["quote"]["moveInDate"].alias("move_in_text"),
+        pub["unitRent"].alias("unit_rent"),
+        P.iso_instant(pub["leaseStartDate"]).alias("lease_start_at"),
+        pub["leaseEndDate"].alias("lease_end_text"),
+        P.iso_instant(pub["leaseEndDate"]).alias("lease_end_at"),
+        pub["oneTimeCharges"].alias("one_time_charges"),
+        pub["concessions"].alias("concessions"),
+        F.when(extra.startswith("["), P.parse(extra, T.ArrayType(P.CHARGE)))
+        .alias("additional_charge_list"),
+        F.when(extra.startswith("{"), P.parse(extra, T.MapType(T.StringType(), P.CHARGE)))
+        .alias("additional_charge_map"),
+    )
+
+
+def recommendation_texts(recommendations: Column) -> Column:
+    """The text of every element of a screening response's recommendations."""
+    return F.transform(P.parse(recommendations, P.RECOMMENDATIONS), lambda x: x["text"])

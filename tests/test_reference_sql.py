@@ -25,6 +25,10 @@ JOBS = {
     "audience_no_response": "people", "audience_open_future_move_in": "people",
     "audience_tours": "people", "tour_facts": "people", "task_facts": "people",
     "earliest_tour_per_party": "people", "boundary_differences": "people",
+    "quote_terms": "leases", "quote_facts": "leases", "open_hold_per_unit": "leases",
+    "recurring_charges": "leases", "one_time_charges": "leases", "concessions": "leases",
+    "lease_charge_lookup": "leases", "screening_decision_asof": "leases",
+    "lease_audit": "leases", "lease_compliance": "leases",
 }
 
 
@@ -33,7 +37,7 @@ def job(name):
 
 
 def test_every_reference_sql_has_a_job():
-    helpers = {"funnel_daily_reportable"}
+    helpers = {"funnel_daily_reportable", "lease_deposits"}
     assert set(available()) - helpers <= set(JOBS)
 
 
