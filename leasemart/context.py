@@ -8,9 +8,10 @@ same rows.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -73,3 +74,24 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 # The example run used by the command line, tests and examples: a fixed instant,
 # so reruns over the same tables give the same rows.
 DEFAULT_CONTEXT = RunContext(as_of=dt.datetime(2024, 12, 1, 12, 0, 0), tenant_zone="America/Chicago")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the cluster's checkpoint folder and cut its lineage.
+
+    Iterative jobs call this every round so the plan does not grow with the
+    number of rounds, and a lost executor never forces a replay of earlier
+    rounds. The folder comes from the session (``spark.checkpoint.dir``); a
+    local session without one gets a fresh folder of its own.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set")
+            d = tempfile.mkdtemp(prefix="leasemart-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", d)
+        sc.setCheckpointDir(d)
+    return df.checkpoint(eager=True)

@@ -29,6 +29,11 @@ JOBS = {
     "recurring_charges": "leases", "one_time_charges": "leases", "concessions": "leases",
     "lease_charge_lookup": "leases", "screening_decision_asof": "leases",
     "lease_audit": "leases", "lease_compliance": "leases",
+    "first_request_per_quote": "screening", "screening_details": "screening",
+    "screening_latest": "screening", "screening_applicants": "screening",
+    "applicant_types": "screening", "person_screening_history": "screening",
+    "applicant_member_match": "screening", "screening_criteria_results": "screening",
+    "party_quote_change_flags": "screening", "merged_party_roots": "parties",
 }
 
 
