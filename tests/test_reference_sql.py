@@ -34,6 +34,7 @@ JOBS = {
     "applicant_types": "screening", "person_screening_history": "screening",
     "applicant_member_match": "screening", "screening_criteria_results": "screening",
     "party_quote_change_flags": "screening", "merged_party_roots": "parties",
+    "inventory_facts": "inventory", "inventory_snapshot": "inventory",
 }
 
 
