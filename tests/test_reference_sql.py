@@ -35,6 +35,8 @@ JOBS = {
     "applicant_member_match": "screening", "screening_criteria_results": "screening",
     "party_quote_change_flags": "screening", "merged_party_roots": "parties",
     "inventory_facts": "inventory", "inventory_snapshot": "inventory",
+    "key_checks": "quality", "ingest_communications": "ingest", "ingest_parties": "ingest",
+    "property_dim": "dims",
 }
 
 
