@@ -1,10 +1,21 @@
 """Temporal joins: as-of join and point-in-interval join.
 
 Spark has no native as-of join. Joining each left row to every earlier right
-row of its key and ranking would emit all pairs within a key, so the as-of
-join here unions both sides on a common layout and carries the latest right
-row forward with ``last(..., ignorenulls)`` over a window ordered by time.
-The work per key is one sort, linear in the key's rows, with no pairs.
+row of its key and ranking would emit all pairs within a key, and one window
+over a whole key would put a hot key (a party holding a tenth of all messages)
+into one task. The as-of join here works in two levels instead:
+
+1. Both sides are cut into (key, time bucket) groups, one day by default. In
+   each group the latest right row is carried forward to the left rows with
+   ``last(..., ignorenulls)`` over a window ordered by time: one sort per
+   group, linear in its rows, no pairs.
+2. Left rows whose bucket holds no earlier right row take the last right row
+   of the newest earlier bucket of their key. That comes from a summary with
+   one row per (key, bucket) -- its size grows with the time span, not with
+   the rows -- carried forward the same way, and joined back on
+   (key, bucket), which matches the partitioning of level 1.
+
+A hot key is thus spread over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -14,6 +25,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+DAY_SECONDS = 86400
+
+
+def _bucket(ts: str, seconds: int):
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
+
 
 def asof_join(
     left: DataFrame,
@@ -21,58 +38,97 @@ def asof_join(
     key: str,
     left_ts: str,
     right_ts: str,
-    left_id: str,
-    right_id: str,
+    left_id: str | None,
+    right_id: str | None,
     right_cols: Sequence[str],
     prefix: str = "asof_",
+    bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """For each left row, the latest right row of the same key with time <= left time.
 
     Ties on the right time are broken by the greatest ``right_id``. Left rows
     without a match (or with a NULL key or time) get NULL right columns.
-    Returns the left columns plus ``prefix + c`` for ``right_id`` and ``right_cols``.
+    Returns the left columns plus ``prefix + c`` for ``right_id`` (when given)
+    and ``right_cols``. ``left_id`` is accepted for symmetry and not needed.
     """
-    rcols = [right_id] + [c for c in right_cols if c != right_id]
+    rcols = ([right_id] if right_id else []) + [c for c in right_cols if c != right_id]
     payload = F.struct(*[F.col(c) for c in rcols])
+    r_type = right.select(payload.alias("p")).schema["p"].dataType
     lcols = left.columns
+    l_struct = F.struct(*[F.col(c) for c in lcols])
+    l_type = left.select(l_struct.alias("p")).schema["p"].dataType
+    rid = F.col(right_id).cast("string") if right_id else F.lit(None).cast("string")
+
     l_side = left.select(
-        F.col(key).alias("_k"), F.col(left_ts).alias("_t"), F.lit(1).alias("_side"),
+        F.col(key).alias("_k"), F.col(left_ts).alias("_t"),
+        _bucket(left_ts, bucket_seconds).alias("_b"), F.lit(1).alias("_side"),
         F.lit(None).cast("string").alias("_rid"),
-        F.struct(*[F.col(c) for c in lcols]).alias("_l"),
-        F.lit(None).cast(right.select(payload.alias("p")).schema["p"].dataType).alias("_r"),
+        l_struct.alias("_l"), F.lit(None).cast(r_type).alias("_r"),
     )
     r_side = right.filter(F.col(key).isNotNull() & F.col(right_ts).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(right_ts).alias("_t"), F.lit(0).alias("_side"),
-        F.col(right_id).cast("string").alias("_rid"),
-        F.lit(None).cast(left.select(F.struct(*[F.col(c) for c in lcols]).alias("p"))
-                         .schema["p"].dataType).alias("_l"),
-        payload.alias("_r"),
+        F.col(key).alias("_k"), F.col(right_ts).alias("_t"),
+        _bucket(right_ts, bucket_seconds).alias("_b"), F.lit(0).alias("_side"),
+        rid.alias("_rid"), F.lit(None).cast(l_type).alias("_l"), payload.alias("_r"),
     )
-    both = l_side.unionByName(r_side)
-    # right rows sort before left rows at the same instant, so "at or before" holds
-    w = (Window.partitionBy("_k")
+
+    # level 1: within each (key, bucket); right rows sort before left rows at
+    # the same instant, so "at or before" holds
+    w = (Window.partitionBy("_k", "_b")
          .orderBy(F.col("_t").asc_nulls_first(), "_side", "_rid")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
-    matched = carried.filter(F.col("_side") == 1)
-    out = matched.select(
+    inner = (l_side.unionByName(r_side)
+             .withColumn("_m", F.last("_r", ignorenulls=True).over(w))
+             .filter(F.col("_side") == 1))
+
+    # level 2: the last right row of each (key, bucket), carried to the
+    # buckets of left rows that come after it
+    last_of_bucket = (r_side.groupBy("_k", "_b")
+                      .agg(F.max_by("_r", F.struct("_t", "_rid")).alias("_r"))
+                      .withColumn("_side", F.lit(1)))
+    left_buckets = (l_side.filter(F.col("_k").isNotNull() & F.col("_b").isNotNull())
+                    .select("_k", "_b").distinct()
+                    .withColumn("_r", F.lit(None).cast(r_type))
+                    .withColumn("_side", F.lit(0)))
+    # a left bucket sorts before the right summary of the same bucket, so it
+    # only sees strictly earlier buckets
+    wb = (Window.partitionBy("_k").orderBy("_b", "_side")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (left_buckets.unionByName(last_of_bucket)
+               .withColumn("_p", F.last("_r", ignorenulls=True).over(wb))
+               .filter(F.col("_side") == 0)
+               .select("_k", "_b", "_p"))
+
+    joined = inner.join(carried, ["_k", "_b"], "left")
+    best = F.coalesce(F.col("_m"), F.col("_p"))
+    valid = F.col("_k").isNotNull() & F.col("_t").isNotNull()
+    return joined.select(
         *[F.col("_l")[c].alias(c) for c in lcols],
-        *[F.when(F.col("_k").isNotNull() & F.col("_t").isNotNull(), F.col("_m")[c])
-          .alias(prefix + c) for c in rcols],
+        *[F.when(valid, best[c]).alias(prefix + c) for c in rcols],
     )
-    return out
 
 
 def point_in_interval_join(
-    facts: DataFrame, spans: DataFrame, key: str, ts: str, start: str, end: str
+    facts: DataFrame, spans: DataFrame, key: str, ts: str, start: str, end: str,
+    span_cols: Sequence[str] | None = None, prefix: str = "",
+    bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Left join of each fact to the span of its key with start <= ts < end.
 
-    The key is an equality, so the join is a hash or sort-merge join with the
-    range as a residual condition; spans must not overlap within a key.
+    Spans must not overlap within a key (a NULL end is open). Then the span
+    holding ``ts``, if any, is the latest span starting at or before ``ts``,
+    so this is an as-of join on the start followed by a check of the end: no
+    pairs of facts and spans are formed, whatever the number of spans per key.
+    Returns the fact columns plus ``prefix + c`` for ``start``, ``end`` and
+    ``span_cols`` (NULL where no span holds the fact).
     """
-    s = spans.withColumnRenamed(key, "_span_key")
-    cond = (
-        (facts[key] == s["_span_key"]) & (facts[ts] >= s[start]) & (facts[ts] < s[end])
+    cols = [start, end] + [c for c in (span_cols or []) if c not in (start, end)]
+    tmp = "_span_"
+    at = asof_join(facts, spans, key=key, left_ts=ts, right_ts=start, left_id=None,
+                   right_id=None, right_cols=cols, prefix=tmp,
+                   bucket_seconds=bucket_seconds)
+    inside = F.col(tmp + start).isNotNull() & (
+        F.col(tmp + end).isNull() | (F.col(ts) < F.col(tmp + end)))
+    return at.select(
+        *facts.columns,
+        *[F.when(inside, F.col(tmp + c)).alias(prefix + c) for c in cols],
     )
-    return facts.join(s, cond, "left").drop("_span_key")
