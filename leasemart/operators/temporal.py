@@ -43,13 +43,18 @@ def asof_join(
     right_cols: Sequence[str],
     prefix: str = "asof_",
     bucket_seconds: int = DAY_SECONDS,
+    strict: bool = False,
 ) -> DataFrame:
     """For each left row, the latest right row of the same key with time <= left time.
 
     Ties on the right time are broken by the greatest ``right_id``. Left rows
     without a match (or with a NULL key or time) get NULL right columns.
     Returns the left columns plus ``prefix + c`` for ``right_id`` (when given)
-    and ``right_cols``. ``left_id`` is accepted for symmetry and not needed.
+    and ``right_cols``.
+
+    With ``strict`` the match must come strictly before the left row in the
+    order (time, id), comparing ``left_id`` with ``right_id``: joining a table
+    to itself this way gives each row its previous row within the key.
     """
     rcols = ([right_id] if right_id else []) + [c for c in right_cols if c != right_id]
     payload = F.struct(*[F.col(c) for c in rcols])
@@ -59,26 +64,33 @@ def asof_join(
     l_type = left.select(l_struct.alias("p")).schema["p"].dataType
     rid = F.col(right_id).cast("string") if right_id else F.lit(None).cast("string")
 
+    if strict:
+        # the left row takes its own place in the (time, id) order and sorts
+        # before a right row of equal time and id
+        l_rid, l_side_no, r_side_no = F.col(left_id).cast("string"), 0, 1
+    else:
+        l_rid, l_side_no, r_side_no = F.lit(None).cast("string"), 1, 0
     l_side = left.select(
         F.col(key).alias("_k"), F.col(left_ts).alias("_t"),
-        _bucket(left_ts, bucket_seconds).alias("_b"), F.lit(1).alias("_side"),
-        F.lit(None).cast("string").alias("_rid"),
+        _bucket(left_ts, bucket_seconds).alias("_b"), F.lit(l_side_no).alias("_side"),
+        l_rid.alias("_rid"),
         l_struct.alias("_l"), F.lit(None).cast(r_type).alias("_r"),
     )
     r_side = right.filter(F.col(key).isNotNull() & F.col(right_ts).isNotNull()).select(
         F.col(key).alias("_k"), F.col(right_ts).alias("_t"),
-        _bucket(right_ts, bucket_seconds).alias("_b"), F.lit(0).alias("_side"),
+        _bucket(right_ts, bucket_seconds).alias("_b"), F.lit(r_side_no).alias("_side"),
         rid.alias("_rid"), F.lit(None).cast(l_type).alias("_l"), payload.alias("_r"),
     )
 
-    # level 1: within each (key, bucket); right rows sort before left rows at
-    # the same instant, so "at or before" holds
+    # level 1: within each (key, bucket); unless strict, right rows sort
+    # before left rows at the same instant, so "at or before" holds
+    order = ["_rid", "_side"] if strict else ["_side", "_rid"]
     w = (Window.partitionBy("_k", "_b")
-         .orderBy(F.col("_t").asc_nulls_first(), "_side", "_rid")
+         .orderBy(F.col("_t").asc_nulls_first(), *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = (l_side.unionByName(r_side)
              .withColumn("_m", F.last("_r", ignorenulls=True).over(w))
-             .filter(F.col("_side") == 1))
+             .filter(F.col("_side") == l_side_no))
 
     # level 2: the last right row of each (key, bucket), carried to the
     # buckets of left rows that come after it

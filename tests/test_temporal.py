@@ -71,3 +71,19 @@ def test_interval_join_matches_brute_force(spark):
         s, e, o = hit[0] if hit else (None, None, None)
         expected.append((fid, k, t, s, e, o))
     assert rows == sorted(expected, key=repr)
+
+
+def test_strict_self_asof_gives_previous_row(spark):
+    left, _ = _rows(150, 0, 11)
+    rows = [(lid, k, t, i % 7) for i, (lid, k, t) in enumerate(left)]
+    df = spark.createDataFrame(rows, "id string, k string, t timestamp, v int")
+    got = asof_join(df, df, "k", "t", "t", "id", "id", ["v"], "prev_", strict=True)
+    out = sorted((tuple(r) for r in got.collect()), key=repr)
+    expected = []
+    for rid, k, t, v in rows:
+        earlier = [(t2, id2, v2) for id2, k2, t2, v2 in rows
+                   if k is not None and t is not None and k2 == k and t2 is not None
+                   and (t2, id2) < (t, rid)]
+        best = max(earlier) if earlier else (None, None, None)
+        expected.append((rid, k, t, v, best[1], best[2]))
+    assert out == sorted(expected, key=repr)
