@@ -2,9 +2,10 @@
 
 The message log is the largest table and one party can own a large share of
 it. Per-party results that are aggregates (channel mix, latest message) are
-plain aggregates with map-side combining. Results that need the previous or
-next message of a party (gaps, response pairing) use one window sort per
-party; those are linear in the party's rows.
+plain aggregates with map-side combining. The previous message of a party is
+a bucketed as-of self-join. Response pairing still sorts each party's rows in
+one window; that is linear in the party's rows but puts a hot party in one
+task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from leasemart.functions.timecols import (
     zone_or,
 )
 from leasemart.operators.picks import extreme_with_ties
+from leasemart.operators.temporal import asof_join
 from leasemart.plans import base
 from leasemart.sources.tables import Tables
 
@@ -136,18 +138,23 @@ def party_channel_mix(spark: SparkSession, root: str,
 def previous_message_gap(spark: SparkSession, root: str,
                          ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """For every message of a party, the party's previous message (by time,
-    then id) and the whole seconds between them."""
+    then id) and the whole seconds between them.
+
+    The previous message is a strict as-of self-join bucketed by day, so the
+    party that owns a large share of the log is sorted in many small groups
+    rather than in one task.
+    """
     utc_session(spark)
     c = Tables(spark, root).communication_log
     links = c.select(F.col("id").alias("comm_id"), "direction", "created_at",
                      F.explode("parties").alias("party_id")).dropDuplicates(["party_id", "comm_id"])
-    w = Window.partitionBy("party_id").orderBy("created_at", "comm_id")
-    prev_t = F.lag("created_at").over(w)
-    return links.select(
+    prev = asof_join(links, links, key="party_id", left_ts="created_at", right_ts="created_at",
+                     left_id="comm_id", right_id="comm_id",
+                     right_cols=["created_at", "direction"], prefix="prev_", strict=True)
+    return prev.select(
         "party_id", "comm_id", "created_at",
-        F.lag("comm_id").over(w).alias("prev_id"),
-        F.lag("direction").over(w).alias("prev_direction"),
-        seconds_between(prev_t, F.col("created_at")).alias("gap_seconds"),
+        F.col("prev_comm_id").alias("prev_id"), "prev_direction",
+        seconds_between(F.col("prev_created_at"), F.col("created_at")).alias("gap_seconds"),
     )
 
 
