@@ -126,8 +126,9 @@ def point_in_interval_join(
 ) -> DataFrame:
     """Left join of each fact to the span of its key with start <= ts < end.
 
-    Spans must not overlap within a key (a NULL end is open). Then the span
-    holding ``ts``, if any, is the latest span starting at or before ``ts``,
+    Spans must not overlap within a key (a NULL end is open); empty spans
+    (end <= start) hold nothing and are dropped. Then the span holding
+    ``ts``, if any, is the latest span starting at or before ``ts``,
     so this is an as-of join on the start followed by a check of the end: no
     pairs of facts and spans are formed, whatever the number of spans per key.
     Returns the fact columns plus ``prefix + c`` for ``start``, ``end`` and
@@ -135,6 +136,7 @@ def point_in_interval_join(
     """
     cols = [start, end] + [c for c in (span_cols or []) if c not in (start, end)]
     tmp = "_span_"
+    spans = spans.filter(F.col(end).isNull() | (F.col(end) > F.col(start)))
     at = asof_join(facts, spans, key=key, left_ts=ts, right_ts=start, left_id=None,
                    right_id=None, right_cols=cols, prefix=tmp,
                    bucket_seconds=bucket_seconds)

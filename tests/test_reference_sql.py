@@ -36,7 +36,7 @@ JOBS = {
     "party_quote_change_flags": "screening", "merged_party_roots": "parties",
     "inventory_facts": "inventory", "inventory_snapshot": "inventory",
     "key_checks": "quality", "ingest_communications": "ingest", "ingest_parties": "ingest",
-    "property_dim": "dims",
+    "property_dim": "dims", "owner_history": "calls", "owner_at_call_time": "calls",
 }
 
 
