@@ -113,6 +113,12 @@ def party_channel_mix(spark: SparkSession, root: str,
     'Other', distinct message count, inbound calls and latest inbound time."""
     utc_session(spark)
     t = Tables(spark, root)
+    return channel_mix_frame(t, t.leasing_party.select(F.col("id").alias("party_id")))
+
+
+def channel_mix_frame(t: Tables, p: DataFrame) -> DataFrame:
+    """Channel mix, message and inbound-call counts and latest inbound time
+    for the parties of ``p`` (a frame with ``party_id``)."""
     links = (t.communication_log
              .select("id", "type", "direction", "created_at", F.explode("parties").alias("party_id"))
              .dropDuplicates(["id", "party_id"]))
@@ -123,7 +129,6 @@ def party_channel_mix(spark: SparkSession, root: str,
         F.sum((inbound & (F.col("type") == "Call")).cast("long")).alias("n_inbound_calls"),
         F.max(F.when(inbound, F.col("created_at"))).alias("last_inbound"),
     )
-    p = t.leasing_party.select(F.col("id").alias("party_id"))
     out = p.join(agg, "party_id", "left")
     mix = F.concat_ws(", ", *[F.when(F.col(f"has_{ch}") == 1, F.lit(ch)) for ch in CHANNELS])
     return out.select(

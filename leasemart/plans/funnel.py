@@ -96,7 +96,11 @@ def lead_scores(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEX
     cash and a known move-in, else prospect.
     """
     utc_session(spark)
-    m = party_milestones_frame(Tables(spark, root), ctx)
+    return lead_score_frame(party_milestones_frame(Tables(spark, root), ctx))
+
+
+def lead_score_frame(m: DataFrame) -> DataFrame:
+    """party_id, lead_score and qualified from party milestones."""
 
     def eq(c, v):
         return F.coalesce(F.col(c) == v, F.lit(False))
