@@ -285,3 +285,63 @@ def party_quote_change_flags(spark: SparkSession, root: str,
         changed.cast("int").alias("quote_changed"),
         (has_prev & (F.col("prev_size") != F.col("size"))).cast("int").alias("size_changed"),
     )
+
+
+# Upper bounds (in minutes, exclusive) and labels of the result-latency buckets.
+LATENCY_BUCKETS = ((60, "under 1h"), (240, "1-4h"), (1440, "4-24h"), (4320, "1-3d"))
+LATENCY_OVER = "3d and over"
+FAILED_STATUSES = ("Error", "Blocked")
+
+
+def _makeup(applicants: Column) -> Column:
+    """Party make-up of a request, as '<applicants>A<guarantors>G'."""
+    return F.concat(_count_type(applicants, "Applicant").cast("string"), F.lit("A"),
+                    _count_type(applicants, "Guarantor").cast("string"), F.lit("G"))
+
+
+def screening_turnaround_frame(t: Tables) -> DataFrame:
+    r = requests(t).filter(F.col("quote_id").isNotNull()
+                           & (F.trim(F.coalesce(F.col("transaction_number"), F.lit(""))) != ""))
+    r = r.select(F.col("id").alias("request_id"), "party_application_id", "party_id",
+                 "quote_id", "transaction_number", "created_at",
+                 _makeup(F.col("applicants")).alias("makeup"))
+    first = first_per_key(r, ["party_application_id", "makeup"], ["created_at", "request_id"])
+    resp = t.screening_response
+    first_resp = first_per_key(resp, "submission_request_id", ["created_at", "id"],
+                               carry=["status", "created_at"]).select(
+        F.col("submission_request_id").alias("request_id"),
+        F.col("status").alias("first_response_status"))
+    result = (resp.filter(F.col("status") == "Complete")
+              .groupBy(F.col("submission_request_id").alias("request_id"))
+              .agg(F.min("created_at").alias("first_result_at")))
+    promo = first_per_key(t.quote_promotion, "quote_id", ["created_at", "id"],
+                          carry=["created_at", "promotion_status", "term_length"]).select(
+        "quote_id", F.col("created_at").alias("first_promotion_at"),
+        F.col("promotion_status").alias("first_promotion_status"),
+        F.col("term_length").alias("first_promotion_term"))
+    df = (first.join(first_resp, "request_id", "left").join(result, "request_id", "left")
+          .join(promo, "quote_id", "left"))
+    minutes = (F.unix_micros("first_result_at") - F.unix_micros("created_at")) / F.lit(60_000_000.0)
+    bucket = F.when(F.col("first_result_at").isNull(), "no result")
+    for bound, label in LATENCY_BUCKETS:
+        bucket = bucket.when(minutes < bound, label)
+    bucket = bucket.otherwise(LATENCY_OVER)
+    return df.select(
+        "party_application_id", "makeup", "party_id", "request_id", "quote_id",
+        "transaction_number", F.col("created_at").alias("requested_at"), "first_result_at",
+        minutes.alias("latency_minutes"), bucket.alias("latency_bucket"),
+        F.coalesce(F.col("first_response_status").isin(*FAILED_STATUSES), F.lit(False))
+        .alias("failed_first_attempt"),
+        "first_response_status", "first_promotion_at", "first_promotion_status",
+        "first_promotion_term",
+    )
+
+
+def screening_turnaround(spark: SparkSession, root: str,
+                         ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Per application and party make-up (applicants and guarantors), the first
+    request with a quote and a transaction number: minutes to the first
+    complete result and its bucket, whether the vendor's first answer failed,
+    and the quote's first promotion."""
+    utc_session(spark)
+    return screening_turnaround_frame(Tables(spark, root))
