@@ -65,7 +65,6 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     if not d:
         if fallback is None:
             raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         d = fallback
     return d
