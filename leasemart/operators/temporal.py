@@ -44,6 +44,7 @@ def asof_join(
     prefix: str = "asof_",
     bucket_seconds: int = DAY_SECONDS,
     strict: bool = False,
+    forward: bool = False,
 ) -> DataFrame:
     """For each left row, the latest right row of the same key with time <= left time.
 
@@ -55,6 +56,10 @@ def asof_join(
     With ``strict`` the match must come strictly before the left row in the
     order (time, id), comparing ``left_id`` with ``right_id``: joining a table
     to itself this way gives each row its previous row within the key.
+
+    With ``forward`` the match is the earliest right row at or after the left
+    row instead (strictly after with ``strict``; ties on time go to the least
+    ``right_id``).
     """
     rcols = ([right_id] if right_id else []) + [c for c in right_cols if c != right_id]
     payload = F.struct(*[F.col(c) for c in rcols])
@@ -84,18 +89,23 @@ def asof_join(
 
     # level 1: within each (key, bucket); unless strict, right rows sort
     # before left rows at the same instant, so "at or before" holds
-    order = ["_rid", "_side"] if strict else ["_side", "_rid"]
+    # (forward: the same with time and id descending)
+    t_col = F.col("_t").desc_nulls_last() if forward else F.col("_t").asc_nulls_first()
+    rid_col = F.col("_rid").desc() if forward else F.col("_rid").asc()
+    order = [rid_col, F.col("_side")] if strict else [F.col("_side"), rid_col]
     w = (Window.partitionBy("_k", "_b")
-         .orderBy(F.col("_t").asc_nulls_first(), *order)
+         .orderBy(t_col, *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = (l_side.unionByName(r_side)
              .withColumn("_m", F.last("_r", ignorenulls=True).over(w))
              .filter(F.col("_side") == l_side_no))
 
     # level 2: the last right row of each (key, bucket), carried to the
-    # buckets of left rows that come after it
+    # buckets of left rows that come after it (forward: the first right row,
+    # carried to the buckets before it)
+    pick = F.min_by if forward else F.max_by
     last_of_bucket = (r_side.groupBy("_k", "_b")
-                      .agg(F.max_by("_r", F.struct("_t", "_rid")).alias("_r"))
+                      .agg(pick("_r", F.struct("_t", "_rid")).alias("_r"))
                       .withColumn("_side", F.lit(1)))
     left_buckets = (l_side.filter(F.col("_k").isNotNull() & F.col("_b").isNotNull())
                     .select("_k", "_b").distinct()
@@ -103,7 +113,8 @@ def asof_join(
                     .withColumn("_side", F.lit(0)))
     # a left bucket sorts before the right summary of the same bucket, so it
     # only sees strictly earlier buckets
-    wb = (Window.partitionBy("_k").orderBy("_b", "_side")
+    b_col = F.col("_b").desc() if forward else F.col("_b").asc()
+    wb = (Window.partitionBy("_k").orderBy(b_col, "_side")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = (left_buckets.unionByName(last_of_bucket)
                .withColumn("_p", F.last("_r", ignorenulls=True).over(wb))

@@ -2,15 +2,14 @@
 
 The message log is the largest table and one party can own a large share of
 it. Per-party results that are aggregates (channel mix, latest message) are
-plain aggregates with map-side combining. The previous message of a party is
-a bucketed as-of self-join. Response pairing still sorts each party's rows in
-one window; that is linear in the party's rows but puts a hot party in one
-task.
+plain aggregates with map-side combining. The previous message of a party and
+the reply to a run of waiting messages are bucketed as-of self-joins, so the
+busiest party is sorted in many small (party, day) groups, not in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
@@ -195,28 +194,32 @@ def _message_rows_with_zone(t: Tables, ctx: RunContext) -> DataFrame:
 
 def response_times_frame(t: Tables, ctx: RunContext) -> DataFrame:
     df = _message_rows_with_zone(t, ctx)
-    df = df.withColumn("t_local", local_time(F.col("created_at"), F.col("zone")))
-    w = Window.partitionBy("party_id").orderBy("created_at", "id")
-    # the nearest following non-waiting row, found by a running frame over the
-    # reversed order (linear, unlike an unbounded-following frame)
-    w_rev = (Window.partitionBy("party_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    answer = F.when(~F.col("waiting"), F.struct(F.col("id").alias("out_id"),
-                                                 F.col("t_local").alias("out_time")))
-    df = (df.withColumn("_prev_waiting", F.lag("waiting").over(w))
-          .withColumn("_next_answer", F.last(answer, ignorenulls=True).over(w_rev)))
-    starts = df.filter(F.col("waiting") & ~F.coalesce(F.col("_prev_waiting"), F.lit(False))
-                       & F.col("_next_answer").isNotNull())
-    secs = seconds_between(F.col("in_time"), F.col("out_time"))
+    rows = df.select("party_id", "assigned_property_id", "id", "created_at", "waiting",
+                     "is_missed", local_time(F.col("created_at"), F.col("zone")).alias("t_local"))
+    # a run starts at a waiting row whose previous row of the party is not
+    # waiting; it is answered by the next non-waiting row. Both lookups are
+    # bucketed as-of self-joins in (time, id) order.
+    prev = asof_join(rows, rows.select("party_id", "id", "created_at", "waiting"),
+                     key="party_id", left_ts="created_at", right_ts="created_at",
+                     left_id="id", right_id="id", right_cols=["waiting"], prefix="prev_",
+                     strict=True)
+    starts = prev.filter(F.col("waiting") & ~F.coalesce(F.col("prev_waiting"), F.lit(False)))
+    answers = rows.filter(~F.col("waiting")).select("party_id", "id", "created_at", "t_local")
+    paired = asof_join(starts.drop("prev_id", "prev_waiting"), answers, key="party_id",
+                       left_ts="created_at", right_ts="created_at", left_id="id",
+                       right_id="id", right_cols=["t_local"], prefix="ans_",
+                       strict=True, forward=True)
+    starts = paired.filter(F.col("ans_id").isNotNull())
     return starts.select(
         "party_id", "assigned_property_id", F.col("id").alias("in_id"),
-        F.col("_next_answer.out_id").alias("out_id"),
-        F.col("t_local").alias("in_time"), F.col("_next_answer.out_time").alias("out_time"),
+        F.col("ans_id").alias("out_id"),
+        F.col("t_local").alias("in_time"), F.col("ans_t_local").alias("out_time"),
         F.col("is_missed"),
     ).select(
         "party_id", "assigned_property_id", "in_id", "out_id", "in_time", "out_time",
-        secs.alias("seconds"),
-        F.ceil(secs / 60).cast("bigint").alias("minutes"),
+        seconds_between(F.col("in_time"), F.col("out_time")).alias("seconds"),
+        F.ceil(seconds_between(F.col("in_time"), F.col("out_time")) / 60)
+        .cast("bigint").alias("minutes"),
         working_minutes_between(F.col("in_time"), F.col("out_time")).alias("working_minutes"),
         "is_missed",
     )

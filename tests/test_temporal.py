@@ -87,3 +87,39 @@ def test_strict_self_asof_gives_previous_row(spark):
         best = max(earlier) if earlier else (None, None, None)
         expected.append((rid, k, t, v, best[1], best[2]))
     assert out == sorted(expected, key=repr)
+
+
+def test_forward_asof_matches_brute_force(spark):
+    for seed in range(2):
+        left, right = _rows(120, 80, seed + 20)
+        ldf = spark.createDataFrame(left, "lid string, k string, t timestamp")
+        rdf = spark.createDataFrame(right, "rid string, k string, rt timestamp, v int")
+        for bucket in (3600, 86400):
+            got = asof_join(ldf, rdf, "k", "t", "rt", "lid", "rid", ["v"], "m_",
+                            bucket_seconds=bucket, forward=True)
+            rows = sorted((tuple(r) for r in got.collect()), key=repr)
+            expected = []
+            for lid, k, t in left:
+                cands = [(rt, rid, v) for rid, rk, rt, v in right
+                         if k is not None and t is not None and rk == k
+                         and rt is not None and rt >= t]
+                best = min(cands) if cands else (None, None, None)
+                expected.append((lid, k, t, best[1], best[2]))
+            assert rows == sorted(expected, key=repr), (seed, bucket)
+
+
+def test_strict_forward_self_asof_gives_next_row(spark):
+    left, _ = _rows(150, 0, 31)
+    rows = [(lid, k, t, i % 5) for i, (lid, k, t) in enumerate(left)]
+    df = spark.createDataFrame(rows, "id string, k string, t timestamp, v int")
+    got = asof_join(df, df, "k", "t", "t", "id", "id", ["v"], "next_", strict=True,
+                    forward=True, bucket_seconds=3600 * 7)
+    out = sorted((tuple(r) for r in got.collect()), key=repr)
+    expected = []
+    for rid, k, t, v in rows:
+        later = [(t2, id2, v2) for id2, k2, t2, v2 in rows
+                 if k is not None and t is not None and k2 == k and t2 is not None
+                 and (t2, id2) > (t, rid)]
+        best = min(later) if later else (None, None, None)
+        expected.append((rid, k, t, v, best[1], best[2]))
+    assert out == sorted(expected, key=repr)
