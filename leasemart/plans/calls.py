@@ -16,7 +16,7 @@ aggregates joined back on the call id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
@@ -26,9 +26,9 @@ from leasemart.plans import base
 from leasemart.plans.comms import outcome
 from leasemart.sources.tables import Tables
 
-# An inbound call meets the service level when it connects after waiting in
-# the queue no longer than this many seconds (or without queueing).
-SLA_QUEUE_SECONDS = 60
+# An inbound call meets the service level when it completes after waiting in
+# the queue less than this many seconds (or without queueing).
+SLA_QUEUE_SECONDS = 90
 
 
 def owner_history_frame(t: Tables) -> DataFrame:
@@ -49,13 +49,17 @@ def owner_history_frame(t: Tables) -> DataFrame:
         F.col("prev_comm_id").isNull()
         | ~F.col("owner").eqNullSafe(F.col("prev_owner"))
         | ~F.col("owner_team").eqNullSafe(F.col("prev_owner_team")))
-    # changes are rare next to messages, so a window per party over the
-    # changes alone stays small even for the busiest party
-    nxt = Window.partitionBy("party_id").orderBy("created_at", "comm_id")
-    return changes.select(
+    # the span ends where the party's next change starts: a forward as-of
+    # lookup, so a party with many changes is not sorted in one task
+    nxt = asof_join(changes.select("party_id", "comm_id", "created_at", "owner", "owner_team"),
+                    changes.select("party_id", "comm_id", "created_at"),
+                    key="party_id", left_ts="created_at", right_ts="created_at",
+                    left_id="comm_id", right_id="comm_id", right_cols=["created_at"],
+                    prefix="next_", strict=True, forward=True)
+    return nxt.select(
         "party_id", "owner", "owner_team",
         F.col("created_at").alias("valid_from"),
-        F.lead("created_at").over(nxt).alias("valid_to"),
+        F.col("next_created_at").alias("valid_to"),
         F.col("comm_id").alias("first_comm_id"),
     )
 
@@ -122,8 +126,8 @@ def call_facts_frame(t: Tables, ctx: RunContext) -> DataFrame:
     secs = F.coalesce(F.col("duration_seconds"), F.lit(0))
     queue = seconds_between(F.col("queue_stats.entry_time"), F.col("queue_stats.exit_time"))
     connected = ~F.col("is_missed") & ~F.col("is_voicemail") & (secs > 0)
-    sla = (F.col("direction") == "in") & connected & F.coalesce(
-        queue <= SLA_QUEUE_SECONDS, F.lit(True))
+    sla = ((F.col("direction") == "in") & (_outcome_col() == "Completed")
+           & F.coalesce(queue < SLA_QUEUE_SECONDS, F.lit(True)))
     lt = local_time(F.col("created_at"), F.col("zone"))
     return calls.select(
         F.col("id").alias("comm_id"), "party_id", "property_id", "workflow_name",

@@ -36,19 +36,28 @@ STATE_TO_STAGE = {
 FUNNEL_START = "2016-01-01"
 
 
-def first_completed_tours(t: Tables) -> DataFrame:
-    """Per party, the completed APPOINTMENT with result COMPLETE created first."""
+def first_completed_tours(t: Tables, order: str = "created_at") -> DataFrame:
+    """Per party, the first completed APPOINTMENT with result COMPLETE, by
+    ``order`` (creation by default; ``tour_start`` orders by tour time)."""
     done = base.tours(t).filter(
         (F.col("state") == "Completed") & (F.col("appointment_result") == "COMPLETE")
     )
-    return first_per_key(done, "party_id", ["created_at", "id"],
+    return first_per_key(done, "party_id", [order, "id"],
                          carry=["id", "tour_end", "created_at"]).withColumnRenamed(
         "id", "first_tour_id")
 
 
-def party_milestones_frame(t: Tables, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    p = base.lease_parties(t, ctx)
-    tour = first_completed_tours(t).select("party_id", "first_tour_id", "tour_end")
+def party_milestones_frame(t: Tables, ctx: RunContext = DEFAULT_CONTEXT,
+                           workflows: tuple[str, ...] | None = None,
+                           tour_order: str = "created_at") -> DataFrame:
+    """Milestones of newLease and renewal parties, or of the parties of
+    ``workflows``; the first tour is picked by ``tour_order``."""
+    if workflows is None:
+        p = base.lease_parties(t, ctx)
+    else:
+        p = base.with_zone(base.parties(t).filter(F.col("workflow_name").isin(*workflows)),
+                           t, "assigned_property_id", ctx)
+    tour = first_completed_tours(t, tour_order).select("party_id", "first_tour_id", "tour_end")
     signed = (t.lease_contract.filter(F.col("status") == "executed")
               .groupBy("party_id").agg(F.min("sign_date").alias("signed_at")))
     close_reason = F.when(F.col("end_date").isNotNull(),

@@ -55,8 +55,9 @@ def latest_screening(t: Tables) -> DataFrame:
         F.col("credit_score"), F.col("created_at").alias("screened_at"))
 
 
-def party_facts_frame(t: Tables, ctx: RunContext) -> DataFrame:
-    m = party_milestones_frame(t, ctx)
+def party_facts_frame(t: Tables, ctx: RunContext, workflows: tuple[str, ...] | None = None,
+                      tour_order: str = "created_at") -> DataFrame:
+    m = party_milestones_frame(t, ctx, workflows, tour_order)
     p = base.parties(t).select(
         F.col("id").alias("party_id"), "state", "workflow_state", "party_group_id",
         F.col("user_id").alias("owner"), "owner_team",
@@ -95,6 +96,14 @@ def party_facts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEX
     return party_facts_frame(Tables(spark, root), ctx)
 
 
+def active_lease_party_facts(spark: SparkSession, root: str,
+                             ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """party_facts for activeLease parties (residents in their lease), with
+    the first completed tour picked by tour time rather than creation."""
+    utc_session(spark)
+    return party_facts_frame(Tables(spark, root), ctx, ("activeLease",), "tour_start")
+
+
 def active_lease_by_unit_frame(t: Tables, ctx: RunContext) -> DataFrame:
     active = t.leasing_party.filter(F.col("workflow_name") == "activeLease").select(
         F.col("id").alias("party_id"))

@@ -67,3 +67,11 @@ def test_tour_export_pairs(spark, sf001):
     parties = {r.record for r in body}
     assert parties and len(body) == 7 * len(parties)
     assert all(r.value.startswith("2023-05-22") for r in body if r.name == "completed_local")
+
+
+def test_active_lease_party_facts_cover_active_parties(spark, root):
+    df = pf.active_lease_party_facts(spark, root)
+    n = duck(root).execute("SELECT count(*) FROM leasing_party WHERE workflow_name = 'activeLease'"
+                           ).fetchone()[0]
+    assert df.count() == n == df.select("party_id").distinct().count()
+    assert df.filter(F.col("workflow_name") != "activeLease").count() == 0
