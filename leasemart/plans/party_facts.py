@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
 from leasemart.functions.timecols import local_date, local_time
-from leasemart.operators.picks import last_per_key
+from leasemart.operators.picks import first_per_key, last_per_key
 from leasemart.plans import base
 from leasemart.plans.comms import channel_mix_frame
-from leasemart.plans.funnel import first_completed_tours, lead_score_frame, party_milestones_frame
+from leasemart.plans.funnel import (
+    NON_REPORTABLE_REASONS, first_completed_tours, lead_score_frame, party_milestones_frame,
+)
 from leasemart.plans.leases import term_months
 from leasemart.plans.screening import responses
 from leasemart.sources.tables import Tables
 
+# Close reasons of parties left out of the tour export: those that make a
+# party non-reportable, plus parties closed as not for leasing.
+EXPORT_DROPPED_REASONS = NON_REPORTABLE_REASONS + ("NOT_FOR_LEASING",)
+
 # Unit states that mean the resident has given notice.
 NOTICE_STATES = ("occupiedNotice", "occupiedNoticeReserved")
 
@@ -150,15 +156,25 @@ def tour_event_export_frame(t: Tables, ctx: RunContext) -> DataFrame:
         F.col("id").alias("first_tour_id"), "completion_date", "tour_type",
         F.get(F.col("user_ids"), 0).alias("agent_id"), "inventories")
     first = first_completed_tours(t).select("party_id", "first_tour_id").join(tours, "first_tour_id")
-    p = t.leasing_party.select(F.col("id").alias("party_id"),
-                               F.col("assigned_property_id").alias("property_id"))
-    df = base.with_zone(first.join(p, "party_id"), t, "property_id", ctx)
+    parties = base.parties(t)
+    close_reason = F.when(F.col("end_date").isNotNull(),
+                          F.coalesce(F.col("archive_reason_id"), F.col("close_reason_id")))
+    p = (parties.filter(~F.coalesce(close_reason.isin(*EXPORT_DROPPED_REASONS), F.lit(False)))
+         .select(F.col("id").alias("party_id"),
+                 F.col("assigned_property_id").alias("property_id")))
+    members = first_per_key(
+        t.party_member.filter(F.col("end_date").isNull())
+        .withColumn("member_name", F.regexp_replace(F.trim(F.col("full_name")), r"\s+", " ")),
+        "party_id", ["created_at", "id"], carry=["member_name"])
+    df = base.with_zone(first.join(p, "party_id").join(members, "party_id", "left"),
+                        t, "property_id", ctx)
     run_day = local_date(ctx.as_of_col(), F.col("zone"))
     today = df.filter(local_date(F.col("completion_date"), F.col("zone")) == run_day)
     pairs = F.array(*[
         F.struct(F.lit(i).alias("seq"), F.lit(n).alias("name"), v.cast("string").alias("value"))
         for i, (n, v) in enumerate([
             ("party_id", F.col("party_id")),
+            ("member_name", F.col("member_name")),
             ("property_id", F.col("property_id")),
             ("tour_id", F.col("first_tour_id")),
             ("completed_local", F.date_format(local_time(F.col("completion_date"), F.col("zone")),
@@ -180,7 +196,9 @@ def tour_event_export_frame(t: Tables, ctx: RunContext) -> DataFrame:
 def tour_event_export(spark: SparkSession, root: str,
                       ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Each party's first completed tour, when it was completed on the run
-    day (in the property's zone), as name/value pairs per party after two
-    header rows naming the export and the run date (in the tenant zone)."""
+    day (in the property's zone), as eight name/value pairs per party (with
+    the first current member's name) after two header rows naming the export
+    and the run date (in the tenant zone).
+    Parties closed as non-reportable or not for leasing are left out."""
     utc_session(spark)
     return tour_event_export_frame(Tables(spark, root), ctx)

@@ -65,7 +65,7 @@ def test_tour_export_pairs(spark, sf001):
     assert [(r.name, r.value) for r in sorted(head, key=lambda r: r.seq)] == [
         ("export", "first_completed_tours"), ("run_date", "2023-05-22")]
     parties = {r.record for r in body}
-    assert parties and len(body) == 7 * len(parties)
+    assert parties and len(body) == 8 * len(parties)
     assert all(r.value.startswith("2023-05-22") for r in body if r.name == "completed_local")
 
 
