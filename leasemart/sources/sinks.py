@@ -69,6 +69,21 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, keys: Seq
      .parquet(path))
 
 
+def insert_missing(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append to the Parquet table at ``path`` the rows whose key it does not
+    hold yet; existing rows are never updated or deleted.
+
+    The new rows are found with a left anti-join on the keys and checkpointed
+    before the append, so the write never reads the files it adds to, and
+    running the same insert again adds nothing.
+    """
+    assert_unique(rows, list(keys))
+    new = rows
+    if _has_table(spark, path):
+        new = rows.join(spark.read.parquet(path).select(*keys), list(keys), "left_anti")
+    cut_lineage(new).write.mode("append").parquet(path)
+
+
 # Catalog tables this process built for publish_swap; only these may be dropped.
 _BUILT_HERE: set[str] = set()
 

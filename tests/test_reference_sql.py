@@ -37,7 +37,7 @@ JOBS = {
     "inventory_facts": "inventory", "inventory_snapshot": "inventory",
     "key_checks": "quality", "ingest_communications": "ingest", "ingest_parties": "ingest",
     "property_dim": "dims", "owner_history": "calls", "owner_at_call_time": "calls",
-    "screening_turnaround": "screening",
+    "screening_turnaround": "screening", "date_dimension": "dims",
 }
 
 
