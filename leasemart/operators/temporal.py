@@ -96,29 +96,27 @@ def asof_join(
     w = (Window.partitionBy("_k", "_b")
          .orderBy(t_col, *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = (l_side.unionByName(r_side)
-             .withColumn("_m", F.last("_r", ignorenulls=True).over(w))
-             .filter(F.col("_side") == l_side_no))
-
-    # level 2: the last right row of each (key, bucket), carried to the
-    # buckets of left rows that come after it (forward: the first right row,
-    # carried to the buckets before it)
+    windowed = (l_side.unionByName(r_side)
+                .withColumn("_m", F.last("_r", ignorenulls=True).over(w)))
+    inner = windowed.filter(F.col("_side") == l_side_no)
+
+    # level 2: per (key, bucket), the bucket's last right row (forward: its
+    # first) and whether it holds left rows. This aggregates the same
+    # shuffled rows as level 1, so the inputs are read and shuffled once.
+    is_right = F.col("_side") == r_side_no
+    order_key = F.when(is_right, F.struct("_t", "_rid"))
     pick = F.min_by if forward else F.max_by
-    last_of_bucket = (r_side.groupBy("_k", "_b")
-                      .agg(pick("_r", F.struct("_t", "_rid")).alias("_r"))
-                      .withColumn("_side", F.lit(1)))
-    left_buckets = (l_side.filter(F.col("_k").isNotNull() & F.col("_b").isNotNull())
-                    .select("_k", "_b").distinct()
-                    .withColumn("_r", F.lit(None).cast(r_type))
-                    .withColumn("_side", F.lit(0)))
-    # a left bucket sorts before the right summary of the same bucket, so it
-    # only sees strictly earlier buckets
+    summary = windowed.groupBy("_k", "_b").agg(
+        pick("_r", order_key).alias("_r"),
+        F.max((~is_right).cast("int")).alias("_has_left"))
+    # carried to the buckets of left rows that come after it (forward: before
+    # it). A bucket's own right row must not reach its own left rows here, so
+    # the carry looks at earlier buckets only.
     b_col = F.col("_b").desc() if forward else F.col("_b").asc()
-    wb = (Window.partitionBy("_k").orderBy(b_col, "_side")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (left_buckets.unionByName(last_of_bucket)
-               .withColumn("_p", F.last("_r", ignorenulls=True).over(wb))
-               .filter(F.col("_side") == 0)
+    wb = (Window.partitionBy("_k").orderBy(b_col)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (summary.withColumn("_p", F.last("_r", ignorenulls=True).over(wb))
+               .filter(F.col("_has_left") == 1)
                .select("_k", "_b", "_p"))
 
     joined = inner.join(carried, ["_k", "_b"], "left")

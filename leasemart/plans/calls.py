@@ -120,7 +120,12 @@ def call_facts_frame(t: Tables, ctx: RunContext) -> DataFrame:
     parties = base.lease_parties(t, ctx).select(
         F.col("id").alias("party_id"), F.col("assigned_property_id").alias("property_id"),
         "workflow_name", "zone")
-    calls = _call_links(t).join(parties, "party_id")
+    # only the columns the facts need go through the owner lookup, which
+    # shuffles its input; the message text stays behind
+    calls = _call_links(t).select(
+        "id", "party_id", "type", "direction", "created_at", "duration_seconds", "is_missed",
+        "is_voicemail", "dial_status", "queue_stats", "transferred_from_comm_id", "user_id",
+        "party_owner", "teams").join(parties, "party_id")
     calls = owner_at_call_frame(t, calls)
     calls = calls.join(_transfers(t), "id", "left")
     secs = F.coalesce(F.col("duration_seconds"), F.lit(0))

@@ -3,7 +3,7 @@
 The message log is the largest table and one party can own a large share of
 it. Per-party results that are aggregates (channel mix, latest message) are
 plain aggregates with map-side combining. The previous message of a party and
-the reply to a run of waiting messages are bucketed as-of self-joins, so the
+the reply to a run of waiting messages are bucketed as-of lookups, so the
 busiest party is sorted in many small (party, day) groups, not in one task.
 """
 
@@ -196,20 +196,22 @@ def response_times_frame(t: Tables, ctx: RunContext) -> DataFrame:
     df = _message_rows_with_zone(t, ctx)
     rows = df.select("party_id", "assigned_property_id", "id", "created_at", "waiting",
                      "is_missed", local_time(F.col("created_at"), F.col("zone")).alias("t_local"))
-    # a run starts at a waiting row whose previous row of the party is not
-    # waiting; it is answered by the next non-waiting row. Both lookups are
-    # bucketed as-of self-joins in (time, id) order.
-    prev = asof_join(rows, rows.select("party_id", "id", "created_at", "waiting"),
-                     key="party_id", left_ts="created_at", right_ts="created_at",
-                     left_id="id", right_id="id", right_cols=["waiting"], prefix="prev_",
-                     strict=True)
-    starts = prev.filter(F.col("waiting") & ~F.coalesce(F.col("prev_waiting"), F.lit(False)))
+    # every waiting row of a run has the same next non-waiting row of its
+    # party, and that row answers the run; so a forward as-of lookup from the
+    # waiting rows to the others, grouped by the answer, gives each answered
+    # run with its first row. Both steps spread the busiest party over many
+    # tasks: the lookup by (party, day), the aggregate by answer.
+    waiting = rows.filter(F.col("waiting"))
     answers = rows.filter(~F.col("waiting")).select("party_id", "id", "created_at", "t_local")
-    paired = asof_join(starts.drop("prev_id", "prev_waiting"), answers, key="party_id",
-                       left_ts="created_at", right_ts="created_at", left_id="id",
-                       right_id="id", right_cols=["t_local"], prefix="ans_",
-                       strict=True, forward=True)
-    starts = paired.filter(F.col("ans_id").isNotNull())
+    paired = asof_join(waiting, answers, key="party_id", left_ts="created_at",
+                       right_ts="created_at", left_id="id", right_id="id",
+                       right_cols=["t_local"], prefix="ans_", strict=True, forward=True)
+    first = F.min_by(F.struct("id", "t_local", "is_missed", "assigned_property_id"),
+                     F.struct("created_at", "id"))
+    starts = (paired.filter(F.col("ans_id").isNotNull())
+              .groupBy("party_id", "ans_id")
+              .agg(first.alias("f"), F.first("ans_t_local").alias("ans_t_local"))
+              .select("party_id", "ans_id", "ans_t_local", "f.*"))
     return starts.select(
         "party_id", "assigned_property_id", F.col("id").alias("in_id"),
         F.col("ans_id").alias("out_id"),
