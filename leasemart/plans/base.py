@@ -84,9 +84,10 @@ def tours(t: Tables) -> DataFrame:
     return tasks(t).filter(F.col("name") == "APPOINTMENT")
 
 
-def messages(t: Tables) -> DataFrame:
-    """Distinct messages with the message payload parsed."""
-    c = t.communication_log
+def messages(t: Tables, where: Column | None = None) -> DataFrame:
+    """Distinct messages (those satisfying ``where``, if given) with the
+    message payload parsed."""
+    c = t.communication_log if where is None else t.where("communication_log", where)
     m = P.parse("message", P.MESSAGE)
     return c.select(
         "*",

@@ -36,8 +36,7 @@ def owner_history_frame(t: Tables) -> DataFrame:
 
     valid_to is the start of the party's next span, NULL for the current one.
     """
-    stamps = (t.communication_log
-              .filter(F.col("party_owner").isNotNull())
+    stamps = (t.where("communication_log", F.col("party_owner").isNotNull())
               .select(F.col("id").alias("comm_id"), F.get(F.col("parties"), 0).alias("party_id"),
                       "created_at", F.col("party_owner").alias("owner"),
                       F.col("party_owner_team").alias("owner_team"))
@@ -73,7 +72,7 @@ def owner_history(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONT
 
 def _call_links(t: Tables) -> DataFrame:
     """Distinct calls, one row per linked party, with the parsed payload."""
-    m = base.messages(t).filter(F.col("type") == "Call")
+    m = base.messages(t, F.col("type") == "Call")
     return m.select("*", F.posexplode("parties").alias("position", "party_id"))
 
 
@@ -105,7 +104,7 @@ def owner_at_call_time(spark: SparkSession, root: str,
 
 def _transfers(t: Tables) -> DataFrame:
     """Number of messages transferred from each message."""
-    return (t.communication_log.filter(F.col("transferred_from_comm_id").isNotNull())
+    return (t.where("communication_log", F.col("transferred_from_comm_id").isNotNull())
             .groupBy(F.col("transferred_from_comm_id").alias("id"))
             .agg(F.count(F.lit(1)).alias("transfers")))
 

@@ -182,7 +182,7 @@ def latest_comm_by_group(spark: SparkSession, root: str,
 def _message_rows_with_zone(t: Tables, ctx: RunContext) -> DataFrame:
     """Distinct non-contact-event messages, one row per existing party, with
     the party's zone and connected/waiting flags."""
-    m = base.messages(t).filter(F.col("type") != "ContactEvent")
+    m = base.messages(t, F.col("type") != "ContactEvent")
     links = m.select("id", "type", "direction", "created_at", "is_missed", "is_voicemail",
                      "duration_seconds", F.explode("parties").alias("party_id"))
     p = t.leasing_party.select(F.col("id").alias("party_id"), "assigned_property_id")
@@ -240,8 +240,8 @@ def working_minutes(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CO
     wall clock of the first party's property."""
     utc_session(spark)
     t = Tables(spark, root)
-    c = t.communication_log.filter(F.col("queue_stats.entry_time").isNotNull()
-                                   & F.col("queue_stats.call_back_time").isNotNull())
+    c = t.where("communication_log", F.col("queue_stats.entry_time").isNotNull()
+                & F.col("queue_stats.call_back_time").isNotNull())
     c = _first_party_zone(t, c.select("id", "parties", "queue_stats"), ctx)
     s = local_time(F.col("queue_stats.entry_time"), F.col("zone"))
     e = local_time(F.col("queue_stats.call_back_time"), F.col("zone"))
@@ -271,7 +271,7 @@ def distinct_contacts_approx(spark: SparkSession, root: str,
     UTC month (HyperLogLog++, relative error about 1%)."""
     utc_session(spark)
     t = Tables(spark, root)
-    c = t.communication_log.filter(F.col("direction") == "in")
+    c = t.where("communication_log", F.col("direction") == "in")
     rows = c.select(F.get(F.col("parties"), 0).alias("party_id"), "created_at",
                     F.explode("persons").alias("person_id"))
     p = t.leasing_party.select(F.col("id").alias("party_id"), F.col("assigned_property_id").alias("property_id"))

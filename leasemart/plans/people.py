@@ -26,7 +26,7 @@ NO_TOUR_TYPE = "[No Tour Type Selected]"
 
 def last_inbound_by_person(t: Tables) -> DataFrame:
     """Latest inbound message time per person id (any party)."""
-    c = t.communication_log.filter(F.col("direction") == "in")
+    c = t.where("communication_log", F.col("direction") == "in")
     return (c.select("created_at", F.explode(F.array_distinct("persons")).alias("person_id"))
             .groupBy("person_id").agg(F.max("created_at").alias("last_inbound")))
 

@@ -124,6 +124,17 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def where(self, name: str, cond) -> DataFrame:
+        """Rows of table ``name`` that satisfy ``cond``, one per id.
+
+        Repeated rows are exact copies, so all copies of an id pass or fail
+        the filter together. Filtering before the de-duplication therefore
+        gives the same rows, and the filter reaches the Parquet scan, so the
+        de-duplicating shuffle moves only the rows that are kept.
+        """
+        df = self.raw(name).filter(cond)
+        return df.dropDuplicates(["id"]) if name in REPEATING else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_distinct(self.spark, self.root, name)
