@@ -61,9 +61,10 @@ def lease_parties(t: Tables, ctx: RunContext) -> DataFrame:
     return with_zone(p, t, "assigned_property_id", ctx)
 
 
-def tasks(t: Tables) -> DataFrame:
-    """Distinct tasks with appointment metadata parsed."""
-    k = t.party_task
+def tasks(t: Tables, where: Column | None = None) -> DataFrame:
+    """Distinct tasks (those satisfying ``where``, if given) with appointment
+    metadata parsed."""
+    k = t.party_task if where is None else t.where("party_task", where)
     m = P.parse("metadata", P.TASK_METADATA)
     return k.select(
         "*",
@@ -81,7 +82,7 @@ def tasks(t: Tables) -> DataFrame:
 
 
 def tours(t: Tables) -> DataFrame:
-    return tasks(t).filter(F.col("name") == "APPOINTMENT")
+    return tasks(t, F.col("name") == "APPOINTMENT")
 
 
 def messages(t: Tables, where: Column | None = None) -> DataFrame:

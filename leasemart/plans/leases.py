@@ -215,7 +215,7 @@ def lease_charge_lookup(spark: SparkSession, root: str,
 def complete_responses_by_quote(t: Tables) -> DataFrame:
     """Distinct complete screening responses with the quote of their request."""
     req = t.screening_request.select(F.col("id").alias("submission_request_id"), "quote_id")
-    resp = t.screening_response.filter(F.col("status") == "Complete").select(
+    resp = t.where("screening_response", F.col("status") == "Complete").select(
         F.col("id").alias("response_id"), "submission_request_id", "application_decision",
         F.col("created_at").alias("response_at"))
     return resp.join(req, "submission_request_id").filter(F.col("quote_id").isNotNull())
@@ -320,7 +320,7 @@ def lease_compliance_frame(t: Tables) -> DataFrame:
     req = t.screening_request.filter(F.col("quote_id").isNotNull())
     first_req = first_per_key(req, "quote_id", ["created_at", "id"], carry=["id"]).select(
         "quote_id", F.col("id").alias("request_id"))
-    resp = t.screening_response.filter(F.col("status") == "Complete")
+    resp = t.where("screening_response", F.col("status") == "Complete")
     first_resp = first_per_key(resp, "submission_request_id", ["created_at", "id"],
                                carry=["id", "application_decision", "recommendations"])
     first_resp = first_resp.select(

@@ -53,7 +53,7 @@ def latest_screening(t: Tables) -> DataFrame:
     """Per party: the latest complete screening response, its decision and
     credit score."""
     req = t.screening_request.select(F.col("id").alias("submission_request_id"), "party_id")
-    done = (responses(t).filter(F.col("status") == "Complete")
+    done = (responses(t, F.col("status") == "Complete")
             .join(req, "submission_request_id"))
     return last_per_key(done, "party_id", ["created_at", "id"],
                         carry=["application_decision", "credit_score", "created_at"]).select(

@@ -199,7 +199,7 @@ def boundary_differences(spark: SparkSession, root: str,
     """Per completed task, minute, hour and day boundaries crossed (UTC)
     from creation to completion."""
     utc_session(spark)
-    k = Tables(spark, root).party_task.filter(F.col("completion_date").isNotNull())
+    k = Tables(spark, root).where("party_task", F.col("completion_date").isNotNull())
     a, b = F.col("created_at"), F.col("completion_date")
     return k.select(F.col("id").alias("task_id"),
                     boundary_diff("minute", a, b).alias("minutes"),

@@ -49,13 +49,14 @@ def requests(t: Tables) -> DataFrame:
     return r.select("*", a["applicants"].alias("applicants"), d["diff"].alias("diff"))
 
 
-def responses(t: Tables) -> DataFrame:
-    """Distinct screening responses with criteria parsed and the credit score.
+def responses(t: Tables, where: Column | None = None) -> DataFrame:
+    """Distinct screening responses (those satisfying ``where``, if given)
+    with criteria parsed and the credit score.
 
     The score is the vendor's number; text (such as no credit file), absence
     or no raw response give 0.
     """
-    s = t.screening_response
+    s = t.screening_response if where is None else t.where("screening_response", where)
     v = F.try_parse_json(F.col("raw_response"))
     score = F.try_variant_get(v, "$.ApplicantScreening.CreditScore", "variant")
     kind = F.schema_of_variant(score)
@@ -193,7 +194,7 @@ def applicant_types(spark: SparkSession, root: str,
     on that got a complete response (ties kept): id, full name and type."""
     utc_session(spark)
     t = Tables(spark, root)
-    answered = (t.screening_response.filter(F.col("status") == "Complete")
+    answered = (t.where("screening_response", F.col("status") == "Complete")
                 .select(F.col("submission_request_id").alias("id")).distinct())
     r = (requests(t).filter(F.col("created_at") >= F.lit(APPLICANT_HISTORY_START)
                             .cast("timestamp"))
