@@ -32,6 +32,8 @@ from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_
 from leasemart.sources.tables import SCHEMAS
 
 LATENESS = "30 days"
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
 KEY = ("window_start", "type", "direction")
 
 # What the stream converges to, as one DuckDB batch query over the message log.
@@ -75,9 +77,15 @@ def start_counts(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     the same checkpoint and sink resumes where the last run stopped.
     """
     utc_session(spark)
+    # the deduplication state holds the ids of up to 30 days of messages;
+    # RocksDB keeps it on local disk instead of the executor heap
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     sink = sink.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # a batch holds one row per touched (hour, type, direction): at most
+        # the 30-day window's hours times the channels, so one file suffices
         (batch.coalesce(1).write.mode("overwrite")
          .parquet(f"{sink}/batch_id={batch_id}"))
 
