@@ -91,6 +91,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             if not sc.master.startswith("local"):
                 raise RuntimeError("spark.checkpoint.dir is not set")
             d = tempfile.mkdtemp(prefix="leasemart-checkpoints-")
-            spark.conf.set("spark.checkpoint.dir", d)
         sc.setCheckpointDir(d)
     return df.checkpoint(eager=True)
