@@ -3,8 +3,9 @@
 The tables are written in dependency order -- dimensions, then fact tables,
 then the reports that roll them up -- each as Parquet under a new folder for
 the run, so a reader never sees a half-written run and nothing of an earlier
-run is touched. Writing a table also ends its lineage: a later report of the
-same run that needs it reads it back instead of recomputing it.
+run is touched. Each job computes from the raw tables, so a table that fails
+can be rebuilt alone; the shared parts (party milestones, parsed payloads)
+are recomputed by each job that needs them.
 
 After the tables, the day's inventory snapshot is merged into the inventory
 history (rewriting only the run day's partition) and the history's report
