@@ -21,7 +21,6 @@ from leasemart.operators.picks import (
     first_per_key,
     last_per_key,
 )
-from leasemart.plans import base
 from leasemart.sources.tables import Tables
 
 LOOK_BACK_MONTHS = 14
