@@ -3,9 +3,10 @@
 The tables are written in dependency order -- dimensions, then fact tables,
 then the reports that roll them up -- each as Parquet under a new folder for
 the run, so a reader never sees a half-written run and nothing of an earlier
-run is touched. Each job computes from the raw tables, so a table that fails
-can be rebuilt alone; the shared parts (party milestones, parsed payloads)
-are recomputed by each job that needs them.
+run is touched. Each job is written against the raw tables, so a table that
+fails can be rebuilt alone. Within a run the party milestones, which most
+funnel tables share, are persisted once and reused by Spark's cache manager;
+other shared parts (parsed message payloads) are recomputed per job.
 
 After the tables, the day's inventory snapshot is merged into the inventory
 history (rewriting only the run day's partition) and the history's report
@@ -20,6 +21,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_
 from leasemart.plans import (
     calls, comms, dims, funnel, inventory, leases, party_facts, people, screening,
 )
+from leasemart.plans.funnel import party_milestones_frame
+from leasemart.sources.tables import Tables
 
 Job = Callable[[SparkSession, str, RunContext], DataFrame]
 
@@ -67,10 +71,18 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
     stamp = ctx.as_of_utc.strftime("%Y%m%dT%H%M%S")
     run_dir = os.path.join(out_root.rstrip("/"), f"run={stamp}-{uuid.uuid4().hex[:8]}")
     written = []
-    for name, job in tables or REFRESH_ORDER:
-        path = f"{run_dir}/{name}"
-        job(spark, root, ctx).write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+    # party milestones feed most funnel tables and party_facts; persisted once,
+    # Spark's cache manager substitutes them into every later plan that builds
+    # the same frame (one row per party, so the cache stays small)
+    shared = [party_milestones_frame(Tables(spark, root), ctx).persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        for name, job in tables or REFRESH_ORDER:
+            path = f"{run_dir}/{name}"
+            job(spark, root, ctx).write.mode("errorifexists").parquet(path)
+            written.append((name, path))
+    finally:
+        for df in shared:
+            df.unpersist()
     history = inventory.upsert_history(spark, root, history_path, [ctx.as_of], ctx.tenant_zone)
     dates = inventory.dates_from(history)
     dates.write.mode("errorifexists").parquet(f"{run_dir}/snapshot_dates")
