@@ -8,7 +8,7 @@ same rows.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,21 +53,30 @@ def utc_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Shared folder for lineage cuts: the session's ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder that Spark's driver and every executor can read and write.
 
-    ``fallback`` is used (and set) only when the cluster names none, as in
-    local tests.
+    It is the session's ``spark.checkpoint.dir``. A session without one, such
+    as a local test session, gets a folder inside its warehouse, which is
+    shared as well.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(fallback)
-        d = fallback
-    return d
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+    return d.rstrip("/")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder, and read from there.
+
+    Use it for rows that several later steps read: they are computed once, and
+    a lost executor costs a reread, not a replay. Every call writes a folder of
+    its own, which stays until the cluster clears its checkpoint folder.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # The example run used by the command line, tests and examples: a fixed instant,
@@ -76,20 +85,13 @@ DEFAULT_CONTEXT = RunContext(as_of=dt.datetime(2024, 12, 1, 12, 0, 0), tenant_zo
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the cluster's checkpoint folder and cut its lineage.
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
     Iterative jobs call this every round so the plan does not grow with the
     number of rounds, and a lost executor never forces a replay of earlier
-    rounds. The folder comes from the session (``spark.checkpoint.dir``); a
-    local session without one gets a fresh folder of its own.
+    rounds.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
+    sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("spark.checkpoint.dir is not set")
-            d = tempfile.mkdtemp(prefix="leasemart-checkpoints-")
-        sc.setCheckpointDir(d)
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ import zoneinfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.functions import payloads as P
 from leasemart.functions.timecols import local_date, local_time
 from leasemart.operators.lookups import bounded_broadcast, lookup_join, mapping_frame
@@ -134,6 +134,6 @@ def extend_calendar(spark: SparkSession, root: str, path: str,
 def date_dimension(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """The calendar for the tables' span, built into a new table under the
     cluster's checkpoint folder and extended a second time, which adds nothing."""
-    path = os.path.join(checkpoint_root(spark), f"calendar-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_folder(spark), f"calendar-{uuid.uuid4().hex[:12]}")
     extend_calendar(spark, root, path, ctx)
     return extend_calendar(spark, root, path, ctx)

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.functions import payloads as P
 from leasemart.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def write_typed(spark: SparkSession, typed: DataFrame, bad: DataFrame, name: str
     """Write the typed table and its quarantine under ``target`` (or a fresh
     folder in the checkpoint folder) and return the written typed table."""
     if target is None:
-        target = f"{checkpoint_root(spark).rstrip('/')}/ingest-{uuid.uuid4().hex[:12]}"
+        target = f"{shared_folder(spark)}/ingest-{uuid.uuid4().hex[:12]}"
     out = f"{target.rstrip('/')}/{name}"
     typed.write.mode("overwrite").parquet(out)
     bad.write.mode("overwrite").parquet(f"{out}_quarantine")

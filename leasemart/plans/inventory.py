@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.functions.timecols import local_date
 from leasemart.plans import base
 from leasemart.sources.sinks import merge_partitions, publish_swap
@@ -144,7 +144,7 @@ def default_runs(ctx: RunContext) -> list[dt.datetime]:
 
 def history_folder(spark: SparkSession, name: str = "inventory_history") -> str:
     """A new folder for a history under the cluster's shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def inventory_history_upsert(spark: SparkSession, root: str,

@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.plans import (
     calls, comms, dims, funnel, inventory, leases, party_facts, people, screening,
 )
@@ -99,5 +99,5 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
 def tenant_refresh(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """A full refresh of the example run into a new folder under the cluster's
     shared checkpoint folder, with a new inventory history."""
-    base_dir = os.path.join(checkpoint_root(spark), f"tenant-refresh-{uuid.uuid4().hex[:12]}")
+    base_dir = os.path.join(shared_folder(spark), f"tenant-refresh-{uuid.uuid4().hex[:12]}")
     return refresh_tenant(spark, root, f"{base_dir}/tables", f"{base_dir}/inventory_history", ctx)

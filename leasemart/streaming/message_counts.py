@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, checkpoint_root, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.sources.tables import SCHEMAS
 
 LATENESS = "30 days"
@@ -115,7 +115,7 @@ def message_counts_stream(spark: SparkSession, root: str, ctx: RunContext = DEFA
     cluster's checkpoint folder, so each call counts the table from scratch.
     """
     if target is None:
-        target = f"{checkpoint_root(spark).rstrip('/')}/message-counts-{uuid.uuid4().hex[:12]}"
+        target = f"{shared_folder(spark)}/message-counts-{uuid.uuid4().hex[:12]}"
     target = target.rstrip("/")
     q = start_counts(spark, root, f"{target}/counts", f"{target}/checkpoint",
                      pattern="communication_log.parquet")
