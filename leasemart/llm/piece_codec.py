@@ -6,9 +6,9 @@ among equals. Taking a pair joins its symbols and offers the two new pairs at
 its edges. Symbols left over that are not pieces become their UTF-8 bytes.
 
 No piece spans the start of a word, so a text is encoded word by word and each
-worker process remembers the words it has met. In every Arrow batch the words met for
-the first time are also encoded by the sentencepiece library in one call. A
-difference ends the job, so wrong ids are never written.
+worker process remembers the words it has met. In every Arrow batch the words
+met for the first time are also encoded by the sentencepiece library in one
+call. A difference ends the job, so wrong ids are never written.
 
 A null or empty text has no pieces, only the end id. Words of any length are
 encoded whole. An empty table gives an empty result.
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from leasemart.llm.tables import documents
+from leasemart.llm.tables import documents, small
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL = "piece_bpe_32k.model"
@@ -59,6 +59,8 @@ class PieceCodec:
         self.cost = {p.piece: -p.score for _, p in words}
         if any(SPACE in p.lstrip(SPACE) for p in self.id_of):
             raise ValueError("a piece of this model spans the start of a word")
+        self.neighbours = {p[i:i + 2] for p in self.id_of for i in range(len(p) - 1)}
+        self.parts: dict[str, list[int]] = {}  # ids of the parts of words
         self.known: dict[str, tuple[str, int, str]] = {}  # word to ids as text, their count, decoded text
 
     def words(self, text: str) -> list[str]:
@@ -73,9 +75,29 @@ class PieceCodec:
         return [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", marked)]
 
     def encode_word(self, word: str) -> list[int]:
-        """The ids of a space mark and ``word``, by merging from the agenda."""
+        """The ids of a space mark and ``word``.
+
+        No merge joins two letters that are not next to each other in any
+        piece. A last letter of that kind, such as a comma, is encoded alone,
+        so "word" and "word," share the work.
+        """
+        word = SPACE + word
+        if word[-2:] in self.neighbours or len(word) == 1:
+            return self._part(word)
+        return self._part(word[:-1]) + self._part(word[-1])
+
+    def _part(self, part: str) -> list[int]:
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.merge(part)
+            if len(part) <= REMEMBERED_LENGTH:
+                self.parts[part] = ids
+        return ids
+
+    def merge(self, part: str) -> list[int]:
+        """The ids of a part of a word, by merging from the agenda."""
         cost = self.cost.get
-        symbols = [SPACE, *word]
+        symbols = list(part)
         end = len(symbols)
         right = list(range(1, end + 1))
         left = list(range(-1, end))
@@ -150,9 +172,10 @@ def _coded(docs: DataFrame, model_file: str, digests: bool) -> DataFrame:
         def coded(ids):
             return " ".join(map(str, ids)), len(ids), c.decode(ids)
 
-        for batch in batches:
+        for batch in small(batches, 500):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+                c.parts.clear()
             texts = [c.words(t or "") for t in batch.column(1).to_pylist()]
             new = [w for w in set().union(*texts) if w not in known]
             # words that start with a space mark of their own are checked by whole texts in the tests

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.llm.piece_codec import MODEL, SPACE
-from leasemart.llm.tables import documents
+from leasemart.llm.tables import documents, small
 
 REMEMBERED_WORDS = 1_000_000  # per worker process; beyond it the memory starts anew
 
@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches):
         scores = ranked_scores(model_file)
         known = known_counts(model_file)
-        for batch in batches:
+        for batch in small(batches, 2000):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             texts = [(t or "").split() for t in batch.column(1).to_pylist()]

@@ -27,6 +27,7 @@ from leasemart.llm.window_network import Trainer, WindowNetwork, cut
 
 MOST_TRAINING_DOCUMENTS = 1500  # of each label
 THRESHOLD = 0.7  # from this score on, a document counts as toxic
+TEXTS = 200  # scored at once
 STEPS, BATCH = 150, 256  # of each of the two rounds of training
 
 
@@ -42,12 +43,14 @@ def text_words(text: str | None) -> list[bytes]:
 def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     """Texts and labels of a sample of labelled documents that are not held out."""
     labels = labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
-    known = (docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled"))
-             .filter(~held_out(F.col("doc_id")) & F.col("text").isNotNull()))
-    rows = []
-    for kind in (0, 1):
-        rows += (known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-                 .limit(MOST_TRAINING_DOCUMENTS).select("text", "toxic").collect())
+    known = (labels.filter(~held_out(F.col("labelled")))
+             .join(docs.select("doc_id"), F.col("doc_id") == F.col("labelled"), "left_semi"))
+    chosen = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled")
+              .limit(MOST_TRAINING_DOCUMENTS) for kind in (0, 1)]
+    # at most 2 * MOST_TRAINING_DOCUMENTS short rows, so every task can hold them
+    rows = (docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("labelled"))
+            .filter(F.col("text").isNotNull()).select("doc_id", "text", "toxic").collect())
+    rows.sort(key=lambda r: (r.doc_id, r.text))
     return [r.text for r in rows], np.array([r.toxic for r in rows], np.float32)
 
 
@@ -85,7 +88,8 @@ def toxicity_score(net: WindowNetwork | None, text: Column) -> Column:
     def score(texts: pd.Series) -> pd.Series:
         if net is None or not len(texts):
             return pd.Series(np.zeros(len(texts)))
-        return pd.Series(net.score([text_words(t) for t in texts]).astype(float))
+        parts = [net.score([text_words(t) for t in texts[i:i + TEXTS]]) for i in range(0, len(texts), TEXTS)]
+        return pd.Series(np.concatenate(parts).astype(float))
 
     return score(text)
 

@@ -17,7 +17,7 @@ import numpy as np
 WINDOW, STRIDE = 32, 24  # words of a window, and from one window's start to the next
 VECTORS, WIDTH, STATE = 1 << 15, 16, 8
 BLOCK = 2048  # windows scored at once
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,17 +112,18 @@ class WindowNetwork:
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """For each text, given as its words, the highest probability among its windows."""
-        if len(self._rows) > REMEMBERED_WORDS or self._table is None:
-            self._rows, self._table = {}, np.zeros((2, 0, 3 * STATE), np.float32)
         new = list({w for words in texts for w in words if w not in self._rows})
+        if self._table is None or len(self._rows) + len(new) > self._table.shape[1]:
+            new = list({w for words in texts for w in words})
+            self._rows, self._table = {}, np.zeros((2, max(REMEMBERED_WORDS, len(new)), 3 * STATE), np.float32)
+        known = len(self._rows)
         if new:
-            _, rows = self.word_inputs(*word_features(new))
-            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            self._table = np.concatenate([self._table, rows], axis=1)
-        table = self._table if self._rows else np.zeros((2, 1, 3 * STATE), np.float32)
+            self._table[:, known:known + len(new)] = self.word_inputs(*word_features(new))[1]
+            self._rows.update(zip(new, range(known, known + len(new))))
         index, first = cut([np.fromiter(map(self._rows.__getitem__, words), np.int32, len(words))
                             for words in texts])
-        logits = np.concatenate([self.run(table, index[i:i + BLOCK])[0] for i in range(0, len(index), BLOCK)])
+        logits = np.concatenate([self.run(self._table, index[i:i + BLOCK])[0]
+                                 for i in range(0, len(index), BLOCK)])
         return _sigmoid(np.maximum.reduceat(logits, first))
 
 
