@@ -59,8 +59,7 @@ class PieceCodec:
         self.cost = {p.piece: -p.score for _, p in words}
         if any(SPACE in p.lstrip(SPACE) for p in self.id_of):
             raise ValueError("a piece of this model spans the start of a word")
-        self.neighbours = {p[i:i + 2] for p in self.id_of for i in range(len(p) - 1)}
-        self.parts: dict[str, list[int]] = {}  # ids of the parts of words
+        self.texts = [p.replace(SPACE, " ") for p in self.pieces]
         self.known: dict[str, tuple[str, int, str]] = {}  # word to ids as text, their count, decoded text
 
     def words(self, text: str) -> list[str]:
@@ -75,29 +74,9 @@ class PieceCodec:
         return [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", marked)]
 
     def encode_word(self, word: str) -> list[int]:
-        """The ids of a space mark and ``word``.
-
-        No merge joins two letters that are not next to each other in any
-        piece. A last letter of that kind, such as a comma, is encoded alone,
-        so "word" and "word," share the work.
-        """
-        word = SPACE + word
-        if word[-2:] in self.neighbours or len(word) == 1:
-            return self._part(word)
-        return self._part(word[:-1]) + self._part(word[-1])
-
-    def _part(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = self.merge(part)
-            if len(part) <= REMEMBERED_LENGTH:
-                self.parts[part] = ids
-        return ids
-
-    def merge(self, part: str) -> list[int]:
-        """The ids of a part of a word, by merging from the agenda."""
+        """The ids of a space mark and ``word``, by merging from the agenda."""
         cost = self.cost.get
-        symbols = list(part)
+        symbols = [SPACE, *word]
         end = len(symbols)
         right = list(range(1, end + 1))
         left = list(range(-1, end))
@@ -127,12 +106,14 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids`` with the space that starts its first word."""
+        if self.byte_of.keys().isdisjoint(ids):
+            return "".join([self.texts[i] for i in ids if i != self.end])
         out = bytearray()
         for i in ids:
             if i in self.byte_of:
                 out.append(self.byte_of[i])
             elif i != self.end:
-                out += self.pieces[i].replace(SPACE, " ").encode()
+                out += self.texts[i].encode()
         return out.decode(errors="replace")
 
     def check(self, words: list[str], ids: list[list[int]]) -> None:
@@ -175,21 +156,22 @@ def _coded(docs: DataFrame, model_file: str, digests: bool) -> DataFrame:
         for batch in small(batches, 500):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-                c.parts.clear()
             texts = [c.words(t or "") for t in batch.column(1).to_pylist()]
             new = [w for w in set().union(*texts) if w not in known]
             # words that start with a space mark of their own are checked by whole texts in the tests
             ids = [c.encode_word(w) for w in new]
             plain = [k for k, w in enumerate(new) if w]
             c.check([new[k] for k in plain], [ids[k] for k in plain])
-            once = {w: coded(i) for w, i in zip(new, ids) if len(w) > REMEMBERED_LENGTH}
-            known.update((w, coded(i)) for w, i in zip(new, ids) if w not in once)
+            known.update((w, coded(i)) for w, i in zip(new, ids))
             counts, id_texts, decoded = [], [], []
             for words in texts:
-                found = [known.get(w) or once[w] for w in words]
+                found = [known[w] for w in words]
                 id_texts.append(" ".join([*(f[0] for f in found), str(c.end)]))
                 counts.append(sum(f[1] for f in found) + 1)
                 decoded.append("".join([f[2] for f in found])[1:])
+            for w in new:
+                if len(w) > REMEMBERED_LENGTH:
+                    del known[w]
             if digests:
                 id_texts = [hashlib.sha256(x.encode()).hexdigest() for x in id_texts]
                 decoded = [hashlib.sha256(x.encode()).hexdigest() for x in decoded]
