@@ -93,7 +93,5 @@ def is_json_object(text: Column) -> Column:
 
 def mmss_seconds(text: Column) -> Column:
     """'mm:ss' to seconds; NULL when absent or not of that form."""
-    m = F.regexp_extract(text, r"^(\d+):(\d+)$", 1)
-    s = F.regexp_extract(text, r"^(\d+):(\d+)$", 2)
-    ok = text.rlike(r"^\d+:\d+$")
-    return F.when(ok, m.cast("int") * 60 + s.cast("int"))
+    minutes, seconds = (F.regexp_extract(text, r"^(\d{1,9}):(\d{1,9})$", i).try_cast("bigint") for i in (1, 2))
+    return (minutes * 60 + seconds).try_cast("int")

@@ -1,8 +1,7 @@
 """Enrichment from small caller-supplied mapping tables.
 
-A mapping is broadcast only after its row count is checked against a bound;
-a larger mapping falls back to a shuffled join, so a caller passing a big
-table never sends it whole to every executor.
+Spark broadcasts a mapping when its size is under the session's threshold and
+shuffles a larger one, so a big table never goes whole to every executor.
 """
 
 from __future__ import annotations
@@ -12,20 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Mapping rows that may be broadcast; a few thousand short text rows is a
-# few hundred kilobytes per executor.
-MAX_BROADCAST_ROWS = 50_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and returns only a count.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def mapping_frame(spark, rows: Sequence[tuple], columns: Sequence[str]) -> DataFrame:
     """A mapping given as Python rows, all columns text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
@@ -38,5 +23,5 @@ def lookup_join(df: DataFrame, mapping: DataFrame, left_on: str, right_on: str)
     The mapping must hold each key at most once, so every left row stays
     exactly once.
     """
-    m = bounded_broadcast(mapping.withColumnRenamed(right_on, "_lookup_key"))
+    m = mapping.withColumnRenamed(right_on, "_lookup_key")
     return df.join(m, df[left_on] == m["_lookup_key"], "left").drop("_lookup_key")

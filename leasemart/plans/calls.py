@@ -144,7 +144,8 @@ def call_facts_frame(t: Tables, ctx: RunContext) -> DataFrame:
         F.col("transferred_from_comm_id").isNotNull().alias("is_transfer"),
         F.col("user_id").alias("handled_by"),
         F.coalesce(F.col("owner_span_owner"), F.col("party_owner")).alias("owner_at_call"),
-        F.get(F.col("teams"), 0).alias("answering_team"),
+        # an inbound call lists the team it was made to first; nobody answers an outbound one here
+        F.when(F.col("direction") == "in", F.get(F.col("teams"), 0)).alias("answering_team"),
         _outcome_col().alias("outcome"),
         sla.alias("met_sla"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.functions import payloads as P
 from leasemart.functions.timecols import local_date, local_time
-from leasemart.operators.lookups import bounded_broadcast, lookup_join, mapping_frame
+from leasemart.operators.lookups import lookup_join, mapping_frame
 from leasemart.sources.sinks import insert_missing
 from leasemart.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def property_dim(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTE
     UTC offset at the run instant, local lifecycle times and an active label."""
     utc_session(spark)
     p = Tables(spark, root).property_site
-    zones = bounded_broadcast(zone_names(spark))
+    zones = zone_names(spark)
     p = p.join(zones, p["timezone"] == zones["zone_name"], "left_semi")
     now = ctx.as_of_col()
     offset = F.timestamp_diff("SECOND", now, F.from_utc_timestamp(now, F.col("timezone")))

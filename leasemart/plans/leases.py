@@ -27,7 +27,7 @@ DEPOSIT_NAMES = ("unitdeposit", "holddeposit")
 ACCEPTED = "approved"
 FAILING_DECISIONS = ("declined", "further_review", "pending")
 CONDITIONAL_DECISIONS = ("approved_with_cond", "further_review")
-LONGEST_TERM_MONTHS = 18
+LONGEST_AUDITED_TERM = 18  # months; the audit takes longer terms for misread
 
 
 def _missing(c: Column, field: str) -> Column:
@@ -276,10 +276,8 @@ def executed_leases(t: Tables) -> DataFrame:
 
 
 def term_months(text: Column) -> Column:
-    """Leading integer of a lease-term text when 1 to 18 months, else 0."""
-    n = F.regexp_extract(text, r"^(\d+)", 1)
-    v = F.when(n != "", n.cast("bigint"))
-    return F.when(v.between(1, LONGEST_TERM_MONTHS), v).otherwise(0).cast("int")
+    """Leading integer of a lease-term text, 0 when there is none."""
+    return F.coalesce(F.regexp_extract(text, r"^(\d+)", 1).try_cast("int"), F.lit(0))
 
 
 def lease_audit_frame(t: Tables) -> DataFrame:
@@ -291,6 +289,7 @@ def lease_audit_frame(t: Tables) -> DataFrame:
     df = (el.withColumnRenamed("id", "lease_id").join(dec, "lease_id", "left")
           .join(party, "party_id", "left"))
     months = term_months(F.col("lease_term_text"))
+    months = F.when(months <= LONGEST_AUDITED_TERM, months).otherwise(0)
     start = F.to_date(F.col("lease_start_at"))
     expected_end = F.when(months > 0, F.date_sub(F.add_months(start, months), 1))
     increased = F.col("lease_deposit") > F.lit(1.4).cast("decimal(2,1)") * F.col("quote_deposit")

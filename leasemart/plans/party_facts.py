@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
@@ -105,9 +105,18 @@ def party_facts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEX
 def active_lease_party_facts(spark: SparkSession, root: str,
                              ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """party_facts for activeLease parties (residents in their lease), with
-    the first completed tour picked by tour time rather than creation."""
+    the first completed tour picked by tour time rather than creation, and
+    whether a payment plan was activated."""
     utc_session(spark)
-    return party_facts_frame(Tables(spark, root), ctx, ("activeLease",), "tour_start")
+    t = Tables(spark, root)
+    plans = t.leasing_party.select(F.col("id").alias("party_id"), has_payment_plan("metadata"))
+    return party_facts_frame(t, ctx, ("activeLease",), "tour_start").join(plans, "party_id", "left")
+
+
+def has_payment_plan(metadata: str) -> Column:
+    """Whether a party's metadata holds the date on which its payment plan was activated."""
+    date = F.get_json_object(metadata, "$.activatePaymentPlanDate")
+    return F.coalesce(F.trim(date) != "", F.lit(False)).alias("has_payment_plan")
 
 
 def active_lease_by_unit_frame(t: Tables, ctx: RunContext) -> DataFrame:
@@ -127,8 +136,7 @@ def active_lease_by_unit_frame(t: Tables, ctx: RunContext) -> DataFrame:
     df = base.with_zone(latest.join(u, "inventory_id"), t, "property_id", ctx)
     start = local_date(F.col("lease_start_at"), F.col("zone"))
     end = local_date(F.col("lease_end_at"), F.col("zone"))
-    by_term = F.when(F.col("term_months") > 0,
-                     F.date_sub(F.add_months(start, F.col("term_months")), 1))
+    by_term = F.when(F.col("term_months") > 0, F.add_months(start, F.col("term_months")))
     on_notice = F.col("state").isin(*NOTICE_STATES)
     return df.select(
         "inventory_id", "property_id", "unit_name", "party_id", "lease_id",
@@ -145,7 +153,7 @@ def active_lease_by_unit_frame(t: Tables, ctx: RunContext) -> DataFrame:
 def active_lease_by_unit(spark: SparkSession, root: str,
                          ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Per unit, the latest executed lease of an activeLease party: lease start
-    and end (an unreadable end is start plus term, less a day), and, while the
+    and end (an unreadable end is start plus term), and, while the
     unit is on notice, the notice and expected vacate dates."""
     utc_session(spark)
     return active_lease_by_unit_frame(Tables(spark, root), ctx)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from leasemart.context import cut_lineage
-from leasemart.operators.lookups import bounded_broadcast
 
 
 class DuplicateKeyError(ValueError):
@@ -60,12 +59,12 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, keys: Seq
     if _has_table(spark, path):
         old = spark.read.parquet(path)
         touched = batch.select(partition_col).distinct()
-        # the touched days are few; broadcasting them (after a size check)
-        # lets dynamic partition pruning read only those days of the table
-        kept = (old.join(bounded_broadcast(touched), partition_col, "left_semi")
+        # the touched days are few, so Spark broadcasts them by size and
+        # dynamic partition pruning reads only those days of the table
+        kept = (old.join(touched, partition_col, "left_semi")
                 .join(batch.select(*keys), list(keys), "left_anti"))
         merged = batch.unionByName(kept.select(*batch.columns))
-        merged = cut_lineage(merged.repartition(partition_col))
+        merged = cut_lineage(merged.repartition(partition_col, *keys))
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)

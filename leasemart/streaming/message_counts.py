@@ -46,13 +46,14 @@ GROUP BY ALL
 """
 
 
-def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   files_per_batch: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Stream the message-log Parquet files of ``folder`` whose names match
-    ``pattern``, with the declared schema."""
+    ``pattern``, with the declared schema.
+
+    All files present make one batch. Cut into several, a backlog would move
+    the watermark past files that still wait, and their rows would be lost.
+    """
     r = spark.readStream.schema(SCHEMAS["communication_log"]).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", str(files_per_batch))
     return r.parquet(folder)
 
 
@@ -69,7 +70,7 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 
 
 def start_counts(spark: SparkSession, folder: str, sink: str, checkpoint: str,
-                 pattern: str = "*.parquet", files_per_batch: int | None = None,
+                 pattern: str = "*.parquet",
                  available_now: bool = True) -> StreamingQuery:
     """Start the counting stream from ``folder`` into ``sink``.
 
@@ -85,11 +86,12 @@ def start_counts(spark: SparkSession, folder: str, sink: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # a batch holds one row per touched (hour, type, direction): at most
-        # the 30-day window's hours times the channels, so one file suffices
-        (batch.coalesce(1).write.mode("overwrite")
+        # the 30-day window's hours times the channels, so one file suffices;
+        # the shuffle before it leaves the aggregation its own parallelism
+        (batch.repartition(1).write.mode("overwrite")
          .parquet(f"{sink}/batch_id={batch_id}"))
 
-    w = (hourly_counts(message_stream(spark, folder, pattern, files_per_batch))
+    w = (hourly_counts(message_stream(spark, folder, pattern))
          .writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(write_batch))
