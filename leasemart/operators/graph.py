@@ -1,4 +1,6 @@
-"""Following pointer chains to their ends with pointer doubling.
+"""Pointer chains and connected components of tables of links.
+
+Pointer chains are followed to their ends with pointer doubling.
 
 Each row points to at most one other row (a merge, a parent). Walking a chain
 one hop per join would need as many joins as the longest chain. Pointer
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemart.context import cut_lineage
+from leasemart.context import cut_lineage, written
 
 
 def chain_ends(nodes: DataFrame, node: str, pointer: str, max_rounds: int = 64) -> DataFrame:
@@ -51,3 +53,38 @@ def chain_ends(nodes: DataFrame, node: str, pointer: str, max_rounds: int = 64)
         raise RuntimeError("pointer chains did not end; the input may hold a cycle")
     return jumps.select(F.col("x").alias(node), F.col("t").alias("end"),
                         F.col("d").cast("int").alias("hops"))
+
+
+def _digest(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low") % (1 << 31))).first())
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node that each linked node can reach: node and component.
+
+    ``links`` has the columns a and b. Every round first hooks each node's
+    larger neighbours, then its smaller ones, to the smallest node next to it,
+    until each node hangs on its component's smallest. The number of rounds
+    grows with the logarithm of the longest path. Smallest neighbours are
+    found by aggregation and joined back, so no node's neighbours ever gather
+    in one place. Each round's links are written to the shared folder.
+    """
+    links = written(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+                    .filter("high > low").distinct(), "links")
+    state = _digest(links)
+    while True:
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).union(
+            links.select(F.col("low").alias("node"), F.col("high").alias("next")))
+        least = both.groupBy("node").agg(F.least(F.min("next"), "node").alias("least"))
+        larger = (both.filter("next > node").join(least, "node")
+                  .select(F.col("next").alias("high"), F.col("least").alias("low")).distinct())
+        least = larger.groupBy("high").agg(F.min("low").alias("least"))
+        joined = larger.join(least, "high")
+        smaller = (joined.select(F.greatest("low", "least").alias("high"), "least")
+                   .union(joined.select("high", "least"))
+                   .withColumnRenamed("least", "low").filter("high > low").distinct())
+        links = written(smaller, "links")
+        before, state = state, _digest(links)
+        if state == before:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+                links.select("low", F.col("low").alias("component")).distinct())

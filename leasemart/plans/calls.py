@@ -1,27 +1,21 @@
 """Call and message fact tables, and the party owner at the time of each call.
 
-There is no separate log of owner changes in the CRM replica, but every
-message is stamped with the owner of its (first) party when it was written.
-``owner_history`` turns those stamps into ownership spans: a stamp whose owner
-differs from the party's previous stamp starts a span, which lasts until the
-next such change. A call is then placed in the span holding its time by a
-point-in-interval join, which also gives an owner to calls that carry no
-stamp and to the second party of a call linked to two parties.
-
-Everything is keyed by party; the busiest party holds about a tenth of the
-log, so previous-stamp lookups and span placement use the bucketed as-of
-join rather than one window per party. Per-call counters (transfers) are
-aggregates joined back on the call id.
+The owner log has one row per assignment of a party to an owner; an assignment
+lasts until the party's next one. The owner at an instant is therefore the
+latest assignment at or before it, which one bucketed as-of join finds: the
+busiest party holds about a tenth of the message log and is spread over many
+tasks. Per-call counters (transfers) are aggregates joined back on the call id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
 from leasemart.functions.timecols import local_time, seconds_between
-from leasemart.operators.temporal import asof_join, point_in_interval_join
+from leasemart.operators.picks import first_per_key
+from leasemart.operators.temporal import asof_join
 from leasemart.plans import base
 from leasemart.plans.comms import outcome
 from leasemart.sources.tables import Tables
@@ -31,43 +25,63 @@ from leasemart.sources.tables import Tables
 SLA_QUEUE_SECONDS = 90
 
 
-def owner_history_frame(t: Tables) -> DataFrame:
-    """Ownership spans per party: owner, owner team, valid_from, valid_to.
+def party_owners(t: Tables) -> DataFrame:
+    """Per party: creation, current owner and team, and the first assignment, if any."""
+    first = first_per_key(t.party_owner_log, "party_id", ["started_at", "id"],
+                          carry=["id", "user_id", "team_id"])
+    return t.leasing_party.select(
+        F.col("id").alias("party_id"), F.col("created_at").alias("party_created_at"),
+        F.col("user_id").alias("current_owner"), F.col("owner_team").alias("current_team"),
+    ).join(first.select("party_id", F.col("id").alias("first_assignment"),
+                        F.col("user_id").alias("first_owner"), F.col("team_id").alias("first_team")),
+           "party_id", "left")
 
-    valid_to is the start of the party's next span, NULL for the current one.
+
+def with_owner(t: Tables, facts: DataFrame, ts: str) -> DataFrame:
+    """Add who owned the row's ``party_id`` at ``ts``: owner_id, owner_team_id, owner_since.
+
+    The latest assignment at or before ``ts`` decides (the greatest id among
+    those of one instant). The first owner counts from the party's creation
+    on. Before that, and for a party that was never assigned, it is the
+    party's current owner, with owner_since NULL.
     """
-    stamps = (t.where("communication_log", F.col("party_owner").isNotNull())
-              .select(F.col("id").alias("comm_id"), F.get(F.col("parties"), 0).alias("party_id"),
-                      "created_at", F.col("party_owner").alias("owner"),
-                      F.col("party_owner_team").alias("owner_team"))
-              .filter(F.col("party_id").isNotNull()))
-    prev = asof_join(stamps, stamps, key="party_id", left_ts="created_at",
-                     right_ts="created_at", left_id="comm_id", right_id="comm_id",
-                     right_cols=["owner", "owner_team"], prefix="prev_", strict=True)
-    changes = prev.filter(
-        F.col("prev_comm_id").isNull()
-        | ~F.col("owner").eqNullSafe(F.col("prev_owner"))
-        | ~F.col("owner_team").eqNullSafe(F.col("prev_owner_team")))
-    # the span ends where the party's next change starts: a forward as-of
-    # lookup, so a party with many changes is not sorted in one task
-    nxt = asof_join(changes.select("party_id", "comm_id", "created_at", "owner", "owner_team"),
-                    changes.select("party_id", "comm_id", "created_at"),
-                    key="party_id", left_ts="created_at", right_ts="created_at",
-                    left_id="comm_id", right_id="comm_id", right_cols=["created_at"],
-                    prefix="next_", strict=True, forward=True)
-    return nxt.select(
-        "party_id", "owner", "owner_team",
-        F.col("created_at").alias("valid_from"),
-        F.col("next_created_at").alias("valid_to"),
-        F.col("comm_id").alias("first_comm_id"),
+    at = asof_join(facts, t.party_owner_log, key="party_id", left_ts=ts, right_ts="started_at",
+                   left_id=None, right_id="id", right_cols=["user_id", "team_id", "started_at"],
+                   prefix="_log_")
+    df = at.join(party_owners(t), "party_id", "left")
+    assigned = F.col("_log_id").isNotNull()
+    waiting = F.col("first_assignment").isNotNull() & (F.col(ts) >= F.col("party_created_at"))
+
+    def pick(log, first, current):
+        return F.when(assigned, F.col(log)).when(waiting, F.col(first)).otherwise(current)
+
+    return df.select(
+        *facts.columns,
+        pick("_log_user_id", "first_owner", F.col("current_owner")).alias("owner_id"),
+        pick("_log_team_id", "first_team", F.col("current_team")).alias("owner_team_id"),
+        F.when(assigned & (F.col("_log_id") != F.col("first_assignment")), F.col("_log_started_at"))
+        .when(assigned | waiting, F.least("_log_started_at", "party_created_at"))
+        .alias("owner_since"),
     )
 
 
 def owner_history(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Ownership spans per party rebuilt from the owner stamps of the message
-    log: one row per change of owner or owner team."""
+    """Ownership spans per party from the owner log: one row per assignment,
+    which ends when the party's next one starts. The first span starts at the
+    party's creation if that comes earlier."""
     utc_session(spark)
-    return owner_history_frame(Tables(spark, root))
+    t = Tables(spark, root)
+    # a party changes owners a few times in its life, however many messages it has
+    w = Window.partitionBy("party_id").orderBy("started_at", "id")
+    created = t.leasing_party.select(F.col("id").alias("party_id"),
+                                     F.col("created_at").alias("party_created_at"))
+    spans = (t.party_owner_log.withColumn("valid_to", F.lead("started_at").over(w))
+             .withColumn("place", F.row_number().over(w)).join(created, "party_id", "left"))
+    start = F.when(F.col("place") == 1, F.least("started_at", "party_created_at"))
+    return spans.select(
+        F.col("id").alias("assignment_id"), "party_id", F.col("user_id").alias("owner_id"),
+        F.col("team_id").alias("owner_team_id"),
+        F.coalesce(start, "started_at").alias("valid_from"), "valid_to")
 
 
 def _call_links(t: Tables) -> DataFrame:
@@ -76,30 +90,16 @@ def _call_links(t: Tables) -> DataFrame:
     return m.select("*", F.posexplode("parties").alias("position", "party_id"))
 
 
-def owner_at_call_frame(t: Tables, calls: DataFrame | None = None) -> DataFrame:
-    calls = calls if calls is not None else _call_links(t)
-    spans = owner_history_frame(t)
-    return point_in_interval_join(calls, spans, key="party_id", ts="created_at",
-                                  start="valid_from", end="valid_to",
-                                  span_cols=["owner", "owner_team"], prefix="owner_span_")
-
-
 def owner_at_call_time(spark: SparkSession, root: str,
                        ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Per call and linked party: the owner who held the party when the call
-    happened, from the ownership spans, next to the owner stamped on the call."""
+    happened, from the owner log, next to the owner stamped on the call."""
     utc_session(spark)
     t = Tables(spark, root)
-    c = owner_at_call_frame(t, _call_links(t).select(
-        F.col("id").alias("comm_id"), "party_id", "position", "created_at", "direction",
-        F.col("party_owner").alias("stamped_owner")))
-    return c.select(
-        "comm_id", "party_id", F.col("position").cast("int"), "created_at", "direction",
-        F.col("owner_span_owner").alias("owner_at_call"),
-        F.col("owner_span_owner_team").alias("owner_team_at_call"),
-        F.col("owner_span_valid_from").alias("owner_since"),
-        "stamped_owner",
-    )
+    calls = _call_links(t).select(
+        F.col("id").alias("comm_id"), "party_id", F.col("position").cast("int").alias("position"),
+        "created_at", "direction", F.col("party_owner").alias("stamped_owner"))
+    return with_owner(t, calls, "created_at")
 
 
 def _transfers(t: Tables) -> DataFrame:
@@ -124,8 +124,8 @@ def call_facts_frame(t: Tables, ctx: RunContext) -> DataFrame:
     calls = _call_links(t).select(
         "id", "party_id", "type", "direction", "created_at", "duration_seconds", "is_missed",
         "is_voicemail", "dial_status", "queue_stats", "transferred_from_comm_id", "user_id",
-        "party_owner", "teams").join(parties, "party_id")
-    calls = owner_at_call_frame(t, calls)
+        "teams").join(parties, "party_id")
+    calls = with_owner(t, calls, "created_at")
     calls = calls.join(_transfers(t), "id", "left")
     secs = F.coalesce(F.col("duration_seconds"), F.lit(0))
     queue = seconds_between(F.col("queue_stats.entry_time"), F.col("queue_stats.exit_time"))
@@ -143,11 +143,11 @@ def call_facts_frame(t: Tables, ctx: RunContext) -> DataFrame:
         F.coalesce(F.col("transfers"), F.lit(0)).cast("bigint").alias("transfers"),
         F.col("transferred_from_comm_id").isNotNull().alias("is_transfer"),
         F.col("user_id").alias("handled_by"),
-        F.coalesce(F.col("owner_span_owner"), F.col("party_owner")).alias("owner_at_call"),
+        "owner_id",
         # an inbound call lists the team it was made to first; nobody answers an outbound one here
         F.when(F.col("direction") == "in", F.get(F.col("teams"), 0)).alias("answering_team"),
         _outcome_col().alias("outcome"),
-        sla.alias("met_sla"),
+        sla.alias("in_sla"),
     )
 
 

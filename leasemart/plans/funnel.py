@@ -49,9 +49,11 @@ def first_completed_tours(t: Tables, order: str = "created_at") -> DataFrame:
 
 def party_milestones_frame(t: Tables, ctx: RunContext = DEFAULT_CONTEXT,
                            workflows: tuple[str, ...] | None = None,
-                           tour_order: str = "created_at") -> DataFrame:
+                           tour_order: str = "created_at",
+                           carry: tuple[str, ...] = ()) -> DataFrame:
     """Milestones of newLease and renewal parties, or of the parties of
-    ``workflows``; the first tour is picked by ``tour_order``."""
+    ``workflows``; the first tour is picked by ``tour_order``. ``carry`` names
+    further columns of the party to keep."""
     if workflows is None:
         p = base.lease_parties(t, ctx)
     else:
@@ -75,7 +77,7 @@ def party_milestones_frame(t: Tables, ctx: RunContext = DEFAULT_CONTEXT,
         F.col("end_date"), F.col("merged_with"),
         local_time(F.col("tour_end"), F.col("zone")).alias("first_tour_local"),
         local_time(F.col("signed_at"), F.col("zone")).alias("signed_local"),
-        "zone", "close_reason_id", "move_in_time", "cash_available",
+        "zone", "close_reason_id", "move_in_time", "cash_available", *carry,
     )
     reportable = ~(
         F.col("end_date").isNotNull()

@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
+from leasemart.functions.timecols import local_date
 from leasemart.operators.picks import extreme_with_ties, first_per_key, last_per_key
 from leasemart.operators.temporal import asof_join
 from leasemart.plans import base
+from leasemart.plans.funnel import party_milestones_frame
 from leasemart.sources.tables import Tables
 
 MONEY = "decimal(12,2)"
@@ -76,18 +78,23 @@ def open_holds(t: Tables) -> DataFrame:
     return t.unit_hold.filter(F.col("end_date").isNull())
 
 
+def promoted_terms(t: Tables) -> DataFrame:
+    """Per quote, the term length of its latest promotion that was not canceled."""
+    promos = t.quote_promotion.filter(F.col("promotion_status") != "canceled")
+    return last_per_key(promos, "quote_id", ["created_at", "id"], carry=["term_length"]).select(
+        "quote_id", F.col("term_length").alias("promoted_term"))
+
+
 def quote_facts_frame(t: Tables) -> DataFrame:
     q = base.quotes(t)
     hold = (open_holds(t).groupBy("party_id", "inventory_id")
             .agg(F.min("start_date").alias("hold_start")))
-    promos = t.quote_promotion.filter(F.col("promotion_status") != "canceled")
-    promoted = last_per_key(promos, "quote_id", ["created_at", "id"], carry=["term_length"])
     offered = F.coalesce(F.col("lease_terms"), F.array())
     rent = F.transform(offered, lambda x: F.coalesce(x["overwrittenBaseRent"],
                                                      x["originalBaseRent"]))
     df = (q.withColumnRenamed("id", "quote_id")
           .join(hold, ["party_id", "inventory_id"], "left")
-          .join(promoted.withColumnRenamed("term_length", "promoted_term"), "quote_id", "left")
+          .join(promoted_terms(t), "quote_id", "left")
           .join(latest_lease_status(t), "quote_id", "left"))
     promoted_rent = F.get(F.transform(
         F.filter(offered, lambda x: x["termLength"] == F.col("promoted_term")),
@@ -280,7 +287,8 @@ def term_months(text: Column) -> Column:
     return F.coalesce(F.regexp_extract(text, r"^(\d+)", 1).try_cast("int"), F.lit(0))
 
 
-def lease_audit_frame(t: Tables) -> DataFrame:
+def lease_audit_frame(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The audit of every executed lease; ``carry`` names further lease columns to keep."""
     el = executed_leases(t)
     dec = screening_decision_frame(t).select(
         "lease_id", F.col("decision_at_creation").alias("decision"))
@@ -303,7 +311,7 @@ def lease_audit_frame(t: Tables) -> DataFrame:
     return df.select(
         "lease_id", "party_id", months.alias("term_months"), expected_end.alias("expected_end"),
         "decision", "lease_deposit", "quote_deposit", increased.alias("increased_deposit"),
-        "has_guarantor", fails.alias("fails"),
+        "has_guarantor", fails.alias("fails"), *carry,
     )
 
 
@@ -314,6 +322,60 @@ def lease_audit(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEX
     return lease_audit_frame(Tables(spark, root))
 
 
+def lease_noncompliance(spark: SparkSession, root: str,
+                        ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Per executed lease, every reason it breaks policy: a failed screening
+    audit, a deposit below the quoted one, or a rent below the promoted term's
+    base rent. Missing amounts count as 0."""
+    utc_session(spark)
+    t = Tables(spark, root)
+    audit = lease_audit_frame(t, carry=("quote_id", "unit_rent"))
+    quoted = base.quotes(t).select(F.col("id").alias("quote_id"), "lease_terms").join(
+        promoted_terms(t), "quote_id")
+    base_rent = F.get(F.filter("lease_terms", lambda x: x["termLength"] == F.col("promoted_term")),
+                      0)["originalBaseRent"]
+    quoted = quoted.select("quote_id", base_rent.cast(MONEY).alias("quoted_rent"))
+    rent_below = (F.coalesce(F.col("unit_rent").cast(MONEY), F.lit(0))
+                  < F.coalesce("quoted_rent", F.lit(0)))
+    df = audit.join(quoted, "quote_id", "left").select(
+        "lease_id", "party_id", F.col("fails").alias("screening_fails"),
+        (F.col("lease_deposit") < F.col("quote_deposit")).alias("deposit_below_quote"),
+        rent_below.alias("rent_below_quote"))
+    return df.withColumn("any_noncompliance", F.col("screening_fails")
+                         | F.col("deposit_below_quote") | F.col("rent_below_quote"))
+
+
+QUICK_DAYS = 3  # a lease signed this soon after the tour keeps the three-day rule
+ENOUGH_RENT_GAIN = 50  # so does one whose rent is this much above the quote
+
+
+def three_day_compliance(spark: SparkSession, root: str,
+                         ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Per executed lease of a newLease or renewal party, whether it was signed
+    within three days of the tour or at a rent well above the quote's first
+    term. The tour is the first completed one, else the one booked first."""
+    utc_session(spark)
+    t = Tables(spark, root)
+    lc = base.leases(t).filter(F.col("status") == "executed").select(
+        F.col("id").alias("lease_id"), "party_id", "quote_id", "sign_date", "unit_rent")
+    first_term = base.quotes(t).select(
+        F.col("id").alias("quote_id"),
+        F.get("lease_terms", 0)["originalBaseRent"].cast(MONEY).alias("first_rent"))
+    parties = party_milestones_frame(t, ctx).select("party_id", "zone", "first_tour_local")
+    booked = first_per_key(base.tours(t), "party_id", ["created_at", "id"], carry=["tour_start"])
+    df = (lc.join(parties, "party_id").join(first_term, "quote_id", "left")
+          .join(booked.select("party_id", "tour_start"), "party_id", "left"))
+    gain = (F.coalesce(F.col("unit_rent").cast(MONEY), F.lit(0).cast(MONEY))
+            - F.coalesce("first_rent", F.lit(0).cast(MONEY)))
+    tour_day = F.coalesce(F.to_date("first_tour_local"), local_date(F.col("tour_start"), F.col("zone")))
+    df = df.select("lease_id", "party_id", gain.cast(MONEY).alias("rent_gain"),
+                   tour_day.alias("tour_day"),
+                   F.date_diff(local_date(F.col("sign_date"), F.col("zone")), tour_day)
+                   .cast("int").alias("days_to_sign"))
+    return df.withColumn("compliant", (F.col("rent_gain") >= ENOUGH_RENT_GAIN)
+                         | F.coalesce(F.col("days_to_sign") <= QUICK_DAYS, F.lit(False)))
+
+
 def lease_compliance_frame(t: Tables) -> DataFrame:
     el = executed_leases(t)
     req = t.screening_request.filter(F.col("quote_id").isNotNull())

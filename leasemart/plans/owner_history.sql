@@ -1,17 +1,7 @@
--- Ownership spans per party from the owner stamps of the message log: a stamp
--- whose owner or owner team differs from the party's previous stamp starts a
--- span, which lasts until the next one starts.
-WITH c AS (SELECT * FROM communication_log QUALIFY row_number() OVER (PARTITION BY id) = 1),
-s AS (SELECT id AS comm_id, parties[1] AS party_id, created_at, party_owner AS owner,
-             party_owner_team AS owner_team
-      FROM c WHERE party_owner IS NOT NULL AND parties[1] IS NOT NULL),
-p AS (SELECT s.*, lag(comm_id) OVER w AS prev_id, lag(owner) OVER w AS prev_owner,
-             lag(owner_team) OVER w AS prev_team
-      FROM s WINDOW w AS (PARTITION BY party_id ORDER BY created_at, comm_id)),
-ch AS (SELECT * FROM p
-       WHERE prev_id IS NULL OR owner IS DISTINCT FROM prev_owner
-          OR owner_team IS DISTINCT FROM prev_team)
-SELECT party_id, owner, owner_team, created_at AS valid_from,
-       lead(created_at) OVER (PARTITION BY party_id ORDER BY created_at, comm_id) AS valid_to,
-       comm_id AS first_comm_id
-FROM ch
+-- Ownership spans per party: an assignment lasts until the party's next one, and
+-- the first counts from the party's creation on.
+SELECT o.id AS assignment_id, o.party_id, o.user_id AS owner_id, o.team_id AS owner_team_id,
+  CASE WHEN row_number() OVER w = 1 THEN least(o.started_at, p.created_at) ELSE o.started_at END AS valid_from,
+  lead(o.started_at) OVER w AS valid_to
+FROM party_owner_log o LEFT JOIN leasing_party p ON p.id = o.party_id
+WINDOW w AS (PARTITION BY o.party_id ORDER BY o.started_at, o.id)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
+from leasemart.functions import payloads as P
 from leasemart.functions.timecols import boundary_diff, local_date, local_time
+from leasemart.operators.graph import components
 from leasemart.operators.picks import first_per_key, last_per_key
 from leasemart.plans import base
 from leasemart.sources.tables import Tables
@@ -139,6 +141,79 @@ def tour_facts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT
     return tour_facts_frame(Tables(spark, root), ctx).drop("zone")
 
 
+def first_contacts(t: Tables) -> DataFrame:
+    """Per party: the type of its earliest message, and the first agent contact.
+
+    An agent is in contact through a contact event, any outbound message and a
+    call that was neither missed nor left as a voicemail.
+    """
+    flags = P.parse("message", P.MESSAGE)
+    answered = (F.col("type") == "Call") & ~flags["isMissed"] & ~flags["isVoiceMail"]
+    by_agent = ((F.col("type") == "ContactEvent") | answered
+                | ((F.col("direction") == "out") & F.col("type").isin("Call", "Email", "Sms", "Web")))
+    # repeated rows change no minimum, so they need not be dropped first
+    links = t.raw("communication_log").select(
+        "id", "type", "created_at", by_agent.alias("by_agent"), F.explode("parties").alias("party_id"))
+    return links.groupBy("party_id").agg(
+        F.min_by("type", F.struct("created_at", "id")).alias("first_message_type"),
+        F.min(F.when(F.col("by_agent"), F.col("created_at"))).alias("first_agent_contact"))
+
+
+def tour_scores(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Score of every tour of a newLease or renewal party.
+
+    Gold if the party came by a contact event. A tour booked by the second day
+    after the first agent contact is gold when it takes place within 14 days
+    of it, else silver. Of the others, those of parties closed as unable to
+    afford are Unqualified, contacted ones bronze and the rest prospect.
+    """
+    utc_session(spark)
+    t = Tables(spark, root)
+    tours = base.tours(t).select(F.col("id").alias("task_id"), "party_id",
+                                 F.col("created_at").alias("booked_at"), "tour_start")
+    p = base.lease_parties(t, ctx).select(F.col("id").alias("party_id"), "zone", "end_date",
+                                          "close_reason_id")
+    df = tours.join(p, "party_id").join(first_contacts(t), "party_id", "left")
+
+    def day(c):
+        return local_date(F.col(c), F.col("zone"))
+
+    contact = day("first_agent_contact")
+    score = (
+        F.when(F.col("first_message_type") == "ContactEvent", "gold")
+        .when(F.date_diff(day("booked_at"), contact) <= 2,
+              F.when(F.date_diff(day("tour_start"), contact) < 14, "gold").otherwise("silver"))
+        .when(F.col("end_date").isNotNull() & (F.col("close_reason_id") == "CANT_AFFORD"), "Unqualified")
+        .when(contact.isNotNull(), "bronze")
+        .otherwise("prospect"))
+    return df.select("task_id", "party_id", score.alias("tour_score"))
+
+
+def contact_identities(spark: SparkSession, root: str,
+                       ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Which person records are one human: those linked, directly or through
+    others, by an equal email (trimmed, any case) or phone (digits only).
+
+    contact_id is the smallest person_id of the group. Persons are linked to
+    the smallest one that holds the same email or phone, never to each other
+    in pairs, so an address that many records share costs one link for each.
+    """
+    utc_session(spark)
+    members = Tables(spark, root).party_member.filter(F.col("person_id").isNotNull())
+    email = F.lower(F.trim("email"))
+    phone = F.regexp_replace("phone", "[^0-9]", "")
+    keys = F.array(F.when(email != "", F.concat(F.lit("email "), email)),
+                   F.when(phone != "", F.concat(F.lit("phone "), phone)))
+    held = members.select("person_id", F.explode(F.array_compact(keys)).alias("held")).distinct()
+    least = held.groupBy("held").agg(F.min("person_id").alias("least"))
+    links = held.join(least, "held").select(F.col("person_id").alias("a"), F.col("least").alias("b"))
+    found = components(links).withColumnRenamed("node", "person_id")
+    df = (members.select("person_id").distinct().join(found, "person_id", "left")
+          .select("person_id", F.coalesce("component", "person_id").alias("contact_id")))
+    sizes = df.groupBy("contact_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return df.join(sizes, "contact_id").select("person_id", "contact_id", "group_size")
+
+
 def audience_tours(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """One row per tour and person with an email, for open parties with a tour
     on a local day from three days before to two days after the run day."""

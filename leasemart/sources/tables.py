@@ -91,6 +91,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("external_id", S), ("criteria_result", S), ("recommendations", S),
         ("raw_response", S), ("created_at", TS),
     ),
+    "crm_user": _schema(
+        ("id", S), ("full_name", S), ("preferred_name", S), ("email", S), ("created_at", TS),
+    ),
+    "party_owner_log": _schema(
+        ("id", S), ("party_id", S), ("user_id", S), ("team_id", S), ("started_at", TS),
+    ),
+    "marketing_spend_upload": _schema(
+        ("line_id", S), ("property", S), ("source", S), ("valid_source", S),
+        ("reporting_month", S), ("budget", S), ("actual", S), ("budget_event", S), ("notes", S),
+    ),
 }
 
 # Tables whose rows may repeat exactly (same id, same values).

@@ -35,7 +35,7 @@ def test_call_facts_seconds_split(spark, root):
     df = calls.call_facts(spark, root)
     bad = df.filter((F.col("talk_seconds") > 0) & (F.col("voicemail_seconds") > 0)).count()
     assert bad == 0
-    assert df.filter(F.col("met_sla") & (F.col("direction") != "in")).count() == 0
+    assert df.filter(F.col("in_sla") & (F.col("direction") != "in")).count() == 0
 
 
 def test_communication_facts_one_row_per_link(spark, root):

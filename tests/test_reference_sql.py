@@ -38,6 +38,10 @@ JOBS = {
     "key_checks": "quality", "ingest_communications": "ingest", "ingest_parties": "ingest",
     "property_dim": "dims", "owner_history": "calls", "owner_at_call_time": "calls",
     "screening_turnaround": "screening", "date_dimension": "dims",
+    "import_marketing_spend": "marketing", "marketing_spend_monthly": "marketing",
+    "marketing_roi": "marketing", "agent_scorecard": "agents", "tour_scores": "people",
+    "contact_identities": "people", "lease_noncompliance": "leases",
+    "three_day_compliance": "leases",
 }
 
 
