@@ -27,36 +27,69 @@ from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.plans import (
-    calls, comms, dims, funnel, inventory, leases, party_facts, people, screening,
+    agents, calls, comms, dims, funnel, inventory, leases, marketing, party_facts, people, screening,
 )
 from leasemart.plans.funnel import party_milestones_frame
 from leasemart.sources.tables import Tables
 
 Job = Callable[[SparkSession, str, RunContext], DataFrame]
 
-# Tables of one refresh, in the order they are built.
+# Tables of one refresh, in the order they are built. Those drawn from the
+# inventory history follow once the day has been merged into it.
 REFRESH_ORDER: list[tuple[str, Job]] = [
     ("property_dim", dims.property_dim),
+    ("date_dimension", dims.date_dimension),
     ("owner_history", calls.owner_history),
     ("party_milestones", funnel.party_milestones),
     ("lead_scores", funnel.lead_scores),
     ("communication_facts", calls.communication_facts),
     ("call_facts", calls.call_facts),
+    ("owner_at_call_time", calls.owner_at_call_time),
     ("response_times", comms.response_times),
+    ("latest_comm_by_group", comms.latest_comm_by_group),
+    ("party_channel_mix", comms.party_channel_mix),
     ("tour_facts", people.tour_facts),
+    ("tour_scores", people.tour_scores),
     ("task_facts", people.task_facts),
     ("person_contacts", people.person_contacts),
+    ("contact_identities", people.contact_identities),
+    ("quote_terms", leases.quote_terms),
     ("quote_facts", leases.quote_facts),
+    ("open_hold_per_unit", leases.open_hold_per_unit),
+    ("recurring_charges", leases.recurring_charges),
+    ("one_time_charges", leases.one_time_charges),
+    ("concessions", leases.concessions),
+    ("lease_charge_lookup", leases.lease_charge_lookup),
+    ("screening_decision_asof", leases.screening_decision_asof),
+    ("lease_audit", leases.lease_audit),
+    ("lease_compliance", leases.lease_compliance),
+    ("lease_noncompliance", leases.lease_noncompliance),
+    ("three_day_compliance", leases.three_day_compliance),
     ("lease_facts", leases.lease_facts),
     ("screening_details", screening.screening_details),
+    ("screening_latest", screening.screening_latest),
+    ("screening_applicants", screening.screening_applicants),
+    ("applicant_types", screening.applicant_types),
+    ("person_screening_history", screening.person_screening_history),
     ("screening_turnaround", screening.screening_turnaround),
     ("party_facts", party_facts.party_facts),
+    ("active_lease_party_facts", party_facts.active_lease_party_facts),
     ("active_lease_by_unit", party_facts.active_lease_by_unit),
+    ("tour_event_export", party_facts.tour_event_export),
+    ("audience_new_comm", people.audience_new_comm),
+    ("audience_no_response", people.audience_no_response),
+    ("audience_open_future_move_in", people.audience_open_future_move_in),
+    ("audience_tours", people.audience_tours),
     ("inventory_facts", inventory.inventory_facts),
     ("funnel_daily", funnel.funnel_daily),
     ("funnel_monthly", funnel.funnel_monthly),
     ("conversion_rates", funnel.conversion_rates),
     ("sales_cycle", funnel.sales_cycle),
+    ("sales_stages", funnel.sales_stages),
+    ("reporting_months", funnel.reporting_months),
+    ("marketing_spend_monthly", marketing.marketing_spend_monthly),
+    ("marketing_roi", marketing.marketing_roi),
+    ("agent_scorecard", agents.agent_scorecard),
 ]
 
 
@@ -65,8 +98,8 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
                    tables: list[tuple[str, Job]] | None = None) -> DataFrame:
     """Build every table of ``tables`` (default: all) from the raw tables at
     ``root`` into a new run folder under ``out_root``, merge the run day's
-    inventory snapshot into the history at ``history_path``, and return one
-    row per table written: name, path and row count."""
+    inventory snapshot into the history at ``history_path``, write the reports
+    drawn from the history, and return one row per table written: name, path and row count."""
     utc_session(spark)
     stamp = ctx.as_of_utc.strftime("%Y%m%dT%H%M%S")
     run_dir = os.path.join(out_root.rstrip("/"), f"run={stamp}-{uuid.uuid4().hex[:8]}")
@@ -84,9 +117,19 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
         for df in shared:
             df.unpersist()
     history = inventory.upsert_history(spark, root, history_path, [ctx.as_of], ctx.tenant_zone)
-    dates = inventory.dates_from(history)
-    dates.write.mode("errorifexists").parquet(f"{run_dir}/snapshot_dates")
-    written += [("inventory_history", history_path), ("snapshot_dates", f"{run_dir}/snapshot_dates")]
+    written.append(("inventory_history", history_path))
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        written.append((name, path))
+        return spark.read.schema(df.schema).parquet(path)
+
+    write("snapshot_dates", inventory.dates_from(history))
+    daily = write("daily_unit_stats",
+                  inventory.daily_stats_from(history, Tables(spark, root).unit_inventory, ctx))
+    write("monthly_unit_stats", inventory.monthly_stats_from(daily))
+    write("daily_occupancy", inventory.occupancy_from(daily))
     counts = [spark.read.parquet(p).groupBy().count().select(
         F.lit(n).alias("table_name"), F.lit(p).alias("path"), F.col("count").alias("row_count"))
         for n, p in written]

@@ -53,8 +53,8 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, keys: Seq
     cluster's checkpoint folder first, so the overwrite never reads the files
     it replaces, and rerunning the same batch gives the same table.
     """
+    batch = cut_lineage(batch)  # computed once, for the check and the merge
     assert_unique(batch, list(keys))
-    batch = cut_lineage(batch)
     merged = batch
     if _has_table(spark, path):
         old = spark.read.parquet(path)

@@ -8,7 +8,7 @@ import tempfile
 
 from leasemart.context import DEFAULT_CONTEXT
 from leasemart.plans import dims, funnel
-from leasemart.plans.refresh import REFRESH_ORDER, refresh_tenant
+from leasemart.plans.refresh import REFRESH_ORDER, refresh_tenant, tenant_refresh
 
 
 def test_refresh_writes_each_table_once(spark, sf001):
@@ -33,3 +33,13 @@ def test_refresh_order_builds_inputs_first():
     assert len(names) == len(set(names))
     assert names.index("party_milestones") < names.index("funnel_daily") < names.index("funnel_monthly")
     assert names.index("party_facts") > names.index("lead_scores")
+
+
+def test_full_refresh_writes_every_table(spark, data_dir):
+    rows = {r.table_name: r.row_count for r in
+            tenant_refresh(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    from_history = {"inventory_history", "snapshot_dates", "daily_unit_stats", "monthly_unit_stats",
+                    "daily_occupancy"}
+    assert set(rows) == {n for n, _ in REFRESH_ORDER} | from_history
+    assert rows["party_facts"] == rows["party_milestones"] > 0
+    assert rows["daily_unit_stats"] == rows["daily_occupancy"] > 0
