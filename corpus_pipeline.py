@@ -17,11 +17,6 @@ from leasemart.context import written
 from leasemart.llm import exact_copies, mixture, near_copies, piece_codec, tables, toxicity
 
 
-def _with_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` with or without a partner in ``ids``, whose column is ``of_doc``."""
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("of_doc")), how)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the threshold of toxicity."""
     net = toxicity.train(*toxicity.training_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
@@ -29,22 +24,46 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; rows that repeat a doc_id count once."""
-    dropped = exact_copies.exact_copies(docs).filter("NOT kept").select(F.col("doc_id").alias("of_doc"))
-    return _with_id(docs, dropped, "left_anti").dropDuplicates(["doc_id"])
+    """One document of each group of equal texts.
+
+    A document is known by its id and its text, so different texts stay even
+    if they have the same id or none.
+    """
+    dropped = (exact_copies.exact_copies(docs).filter("NOT kept")
+               .select(F.col("doc_id").alias("of_doc"), F.col("text_sha256").alias("of_text")).distinct())
+    digest = F.sha2(tables.ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    return (docs.withColumn("of_digest", digest)
+            .join(dropped, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("of_digest") == F.col("of_text")),
+                  "left_anti")
+            .dropDuplicates(["doc_id", "of_digest"]).drop("of_digest"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = near_copies.near_copies(docs).filter("NOT kept").select(F.col("doc_id").alias("of_doc"))
-    return _with_id(docs, dropped, "left_anti")
+    """The document with the smallest id of each group of near copies.
+
+    Rows are numbered and compared by number, as ids may be missing or repeat.
+    """
+    rows = written(docs.withColumn("of_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies.near_copies(rows.select(F.col("of_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("of_row"), F.col("component_id").alias("of_group"))
+    members = written(rows.select("of_row", "doc_id").join(groups, "of_row"), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "of_row")).alias("first")
+    kept = members.groupBy("of_group").agg(first).select(F.col("first.of_row").alias("of_row"))
+    dropped = members.join(kept, "of_row", "left_anti").select("of_row")
+    return rows.join(dropped, "of_row", "left_anti").drop("of_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    copies = (mixture.mix(docs).filter("copies > 0").dropDuplicates(["doc_id"])
-              .select(F.col("doc_id").alias("of_doc"), F.sequence(F.lit(1), "copies").alias("of_copies")))
-    return (_with_id(docs, copies, "inner").withColumn("of_copies", F.explode("of_copies"))
+    """Documents as often as the mix of sources takes them.
+
+    Each is drawn by a hash of its id, source and text, so those without an id
+    are not all taken or left together.
+    """
+    keyed = docs.withColumn("of_key", F.xxhash64("doc_id", "source", "text"))
+    copies = (mixture.mix(keyed.select(F.col("of_key").alias("doc_id"), "source", "text")).filter("copies > 0")
+              .dropDuplicates(["doc_id"])
+              .select(F.col("doc_id").alias("of_key"), F.sequence(F.lit(1), "copies").alias("of_copies")))
+    return (keyed.join(copies, "of_key").withColumn("of_copies", F.explode("of_copies"))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 

@@ -88,6 +88,32 @@ def test_stages_keep_clean_documents_and_their_columns(spark, odd_docs):
     assert docs.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
 
+def test_texts_stay_when_ids_are_missing_or_repeat(spark):
+    def text(k, n=40):  # made-up words, so that no two of these texts are alike
+        return " ".join(f"t{k}w{i}" for i in range(n))
+
+    rows = [(7, text(1)), (7, text(2)), (9, text(1)), (None, text(3)), (None, text(4)), (None, text(4)), (None, text(1)),
+            (8, text(5)), (8, text(5)), (8, text(6)), (None, text(6) + " end"), (None, text(7)), (None, text(7) + " end")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    want = Counter({(9, text(1)): 1, (7, text(2)): 1, (None, text(3)): 1, (None, text(4)): 1, (8, text(5)): 1,
+                    (8, text(6)): 1, (None, text(6) + " end"): 1, (None, text(7)): 1, (None, text(7) + " end"): 1})
+    assert Counter((r.doc_id, r.text) for r in exact.collect()) == want
+    near = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, exact, "").collect()]
+    assert Counter(near) == Counter([(9, text(1)), (7, text(2)), (None, text(3)), (None, text(4)), (8, text(5)),
+                                     (8, text(6)), (None, text(7))])
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"a{i} b c", "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    times = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    taken = {x: Counter(times[t] for _, t, s in rows if s == x) for x in "abc"}
+    assert taken["a"] == {2: 200}
+    assert set(taken["b"]) == {0, 1} and set(taken["c"]) == {1, 2}
+    assert abs(sum(times.values()) - 900) <= 2  # 1.5 words of the mix for each of the corpus
+
+
 def test_pipeline_runs_on_a_whole_table(spark):
     got = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert got.count() > 50
