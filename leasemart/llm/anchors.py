@@ -6,11 +6,12 @@ its own letters only, so two texts choose the same stretches wherever they
 agree. These anchors keep their place, which shows whether shared passages
 stand in the same order.
 
-A fingerprint holds the anchors with the smallest hashes, so its length is
-bounded for texts of any length, and each anchor's place. Equal texts have
-equal fingerprints. Two fingerprints are as alike as the share of anchors,
-among the smallest of both, that they have in common at the most frequent
-shift between the texts.
+A fingerprint holds each anchor whose hash is at most a fixed bound, and its
+place. It grows with the text, so a passage that two texts share leaves common
+anchors in both, however long they are. Short texts, with few hashes up to the
+bound, keep their smallest ones. Equal texts have equal fingerprints. Two
+fingerprints are as alike as the share of anchors, among those that both would
+hold, that they have in common at the most frequent shift between the texts.
 
 A null text counts as empty. Texts without an anchor, being shorter than k
 letters, have one made of all their letters, so empty texts are alike and
@@ -21,6 +22,7 @@ the one before it. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,7 +34,8 @@ from pyspark.sql import functions as F
 from leasemart.llm.tables import documents
 
 K, S = 24, 8  # letters of an anchor and of its inner parts
-ANCHORS = 48  # kept in a fingerprint
+ANCHORS = 48  # kept in a fingerprint at least, if the text has as many
+BOUND = (1 << 30) - 1  # hashes up to this one, a quarter of all, are always kept
 SHIFT_TOLERANCE = 64  # letters by which a common shift may vary
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,12 +72,12 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
     return places, (_mixed(whole) >> np.uint64(32)).astype(np.uint32)
 
 
-def smallest(places: np.ndarray, hashes: np.ndarray) -> dict[int, int]:
-    """The anchors of a fingerprint: the smallest hashes, each at its first place."""
-    if len(hashes) > 4 * ANCHORS:  # every hash up to this bound, so repeats crowd nothing out
-        distinct = np.unique(hashes)
-        near = hashes <= distinct[min(ANCHORS, len(distinct)) - 1]
-        places, hashes = places[near], hashes[near]
+def chosen(places: np.ndarray, hashes: np.ndarray) -> dict[int, int]:
+    """The anchors of a fingerprint, by hash, each at its first place."""
+    low = hashes <= BOUND
+    found, first = np.unique(hashes[low], return_index=True)
+    if len(found) >= ANCHORS:
+        return dict(zip(found.tolist(), places[low][first].tolist()))
     found, first = np.unique(hashes, return_index=True)
     return dict(zip(found[:ANCHORS].tolist(), places[first[:ANCHORS]].tolist()))
 
@@ -85,7 +88,7 @@ def fingerprint(text: str, found: tuple[np.ndarray, np.ndarray] | None = None) -
     if not len(places):
         digest = hashlib.sha256(text.encode(errors="surrogatepass")).digest()
         return {int.from_bytes(digest[:4], "big"): 0}
-    return smallest(places, hashes)
+    return chosen(places, hashes)
 
 
 def as_text(anchors: dict[int, int]) -> str:
@@ -94,8 +97,13 @@ def as_text(anchors: dict[int, int]) -> str:
 
 
 def likeness(a: dict[int, int], b: dict[int, int]) -> float:
-    """Share of the smallest anchors of both that stand in both at the most frequent shift."""
-    both = sorted(a.keys() | b.keys())[:ANCHORS]
+    """Share of the anchors of both that stand in both at the most frequent shift.
+
+    Above the bound, only the smallest hashes of both are sure to be in the
+    fingerprint of each text that has them.
+    """
+    both = sorted(a.keys() | b.keys())
+    both = both[:max(ANCHORS, bisect_right(both, BOUND))]
     shifts = [b[h] - a[h] for h in both if h in a and h in b]
     if not shifts:
         return 0.0

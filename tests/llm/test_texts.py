@@ -70,6 +70,22 @@ def test_anchors_are_the_same_wherever_texts_agree():
     assert anchors.likeness(anchors.fingerprint(a), anchors.fingerprint(a)) == 1.0
 
 
+def test_long_texts_show_a_short_passage_they_share():
+    r = random.Random(6)
+
+    def text(n):
+        return " ".join("".join(r.choices("abcdefghijklmnop", k=5)) for _ in range(n))
+
+    for _ in range(10):
+        passage = text(50)
+        a, b = (f"{text(n)} {passage} {text(20_000 - n)}" for n in (4_000, 15_000))
+        prints = anchors.fingerprint(a), anchors.fingerprint(b)
+        shifts = {prints[1][h] - prints[0][h] for h in prints[0].keys() & prints[1].keys()}
+        assert b.index(passage) - a.index(passage) in shifts
+        assert anchors.likeness(*prints) > 0
+    assert anchors.likeness(anchors.fingerprint(text(20_000)), anchors.fingerprint(passage)) < 0.01
+
+
 def test_fingerprints_and_edits_follow_the_order_of_ids(spark, no_docs):
     r = random.Random(4)
     rows = [(i * 7, "".join(r.choices("abcdefgh ", k=r.choice([0, 3, 40, 700])))) for i in range(60)] + [(1000, None)]
