@@ -161,15 +161,15 @@ def active_lease_by_unit(spark: SparkSession, root: str,
 
 def tour_event_export_frame(t: Tables, ctx: RunContext) -> DataFrame:
     tours = base.tours(t).select(
-        F.col("id").alias("first_tour_id"), "completion_date", "tour_type",
-        F.get(F.col("user_ids"), 0).alias("agent_id"), "inventories")
+        F.col("id").alias("first_tour_id"), "completion_date", "tour_type", "inventories")
     first = first_completed_tours(t).select("party_id", "first_tour_id").join(tours, "first_tour_id")
     parties = base.parties(t)
     close_reason = F.when(F.col("end_date").isNotNull(),
                           F.coalesce(F.col("archive_reason_id"), F.col("close_reason_id")))
     p = (parties.filter(~F.coalesce(close_reason.isin(*EXPORT_DROPPED_REASONS), F.lit(False)))
          .select(F.col("id").alias("party_id"),
-                 F.col("assigned_property_id").alias("property_id")))
+                 F.col("assigned_property_id").alias("property_id"),
+                 F.col("user_id").alias("agent_id")))
     members = first_per_key(
         t.party_member.filter(F.col("end_date").isNull())
         .withColumn("member_name", F.regexp_replace(F.trim(F.col("full_name")), r"\s+", " ")),
@@ -205,7 +205,7 @@ def tour_event_export(spark: SparkSession, root: str,
                       ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Each party's first completed tour, when it was completed on the run
     day (in the property's zone), as eight name/value pairs per party (with
-    the first current member's name) after two header rows naming the export
+    the first current member's name and the party's own agent) after two header rows naming the export
     and the run date (in the tenant zone).
     Parties closed as non-reportable or not for leasing are left out."""
     utc_session(spark)

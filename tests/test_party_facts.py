@@ -69,6 +69,13 @@ def test_tour_export_pairs(spark, sf001):
     assert all(r.value.startswith("2023-05-22") for r in body if r.name == "completed_local")
 
 
+def test_tour_export_names_the_party_agent(spark, sf001):
+    ctx = RunContext(as_of=dt.datetime(2023, 5, 22, 23), tenant_zone="America/Chicago")
+    got = {r.record: r.value for r in pf.tour_event_export(spark, sf001, ctx).filter("name = 'agent_id'").collect()}
+    agents = dict(duck(sf001).execute("SELECT CAST(id AS VARCHAR), user_id FROM leasing_party").fetchall())
+    assert got and got == {party: agents[party] for party in got}
+
+
 def test_active_lease_party_facts_cover_active_parties(spark, root):
     df = pf.active_lease_party_facts(spark, root)
     n = duck(root).execute("SELECT count(*) FROM leasing_party WHERE workflow_name = 'activeLease'"
