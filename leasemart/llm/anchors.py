@@ -6,23 +6,23 @@ its own letters only, so two texts choose the same stretches wherever they
 agree. These anchors keep their place, which shows whether shared passages
 stand in the same order.
 
-A fingerprint holds each anchor whose hash is at most a fixed bound, and its
-place. It grows with the text, so a passage that two texts share leaves common
-anchors in both, however long they are. Short texts, with few hashes up to the
-bound, keep their smallest ones. Equal texts have equal fingerprints. Two
-fingerprints are as alike as the share of anchors, among those that both would
-hold, that they have in common at the most frequent shift between the texts.
+A fingerprint holds every anchor and its first place. It grows with the text, so
+a passage that two texts share leaves common anchors in both, however long they
+are. Equal texts have equal fingerprints. Two fingerprints are as alike as the
+share of the anchors of both that they have in common at the most frequent shift
+between the texts.
 
 A null text counts as empty. Texts without an anchor, being shorter than k
 letters, have one made of all their letters, so empty texts are alike and
-differ from all others. A text never needs more than one row in memory, besides
-the one before it. An empty table gives an empty result.
+differ from all others. Documents without an id come before all others, and
+those that share an id follow each other by a hash of their text. A text never
+needs more than one row in memory, besides the one before it. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,8 +34,6 @@ from pyspark.sql import functions as F
 from leasemart.llm.tables import documents
 
 K, S = 24, 8  # letters of an anchor and of its inner parts
-ANCHORS = 48  # kept in a fingerprint at least, if the text has as many
-BOUND = (1 << 30) - 1  # hashes up to this one, a quarter of all, are always kept
 SHIFT_TOLERANCE = 64  # letters by which a common shift may vary
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,23 +70,14 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
     return places, (_mixed(whole) >> np.uint64(32)).astype(np.uint32)
 
 
-def chosen(places: np.ndarray, hashes: np.ndarray) -> dict[int, int]:
-    """The anchors of a fingerprint, by hash, each at its first place."""
-    low = hashes <= BOUND
-    found, first = np.unique(hashes[low], return_index=True)
-    if len(found) >= ANCHORS:
-        return dict(zip(found.tolist(), places[low][first].tolist()))
-    found, first = np.unique(hashes, return_index=True)
-    return dict(zip(found[:ANCHORS].tolist(), places[first[:ANCHORS]].tolist()))
-
-
 def fingerprint(text: str, found: tuple[np.ndarray, np.ndarray] | None = None) -> dict[int, int]:
     """Hash and place of a text's anchors. ``found``: its syncmers, if known."""
     places, hashes = syncmers(text) if found is None else found
     if not len(places):
         digest = hashlib.sha256(text.encode(errors="surrogatepass")).digest()
         return {int.from_bytes(digest[:4], "big"): 0}
-    return chosen(places, hashes)
+    kept, first = np.unique(hashes, return_index=True)
+    return dict(zip(kept.tolist(), places[first].tolist()))
 
 
 def as_text(anchors: dict[int, int]) -> str:
@@ -97,29 +86,23 @@ def as_text(anchors: dict[int, int]) -> str:
 
 
 def likeness(a: dict[int, int], b: dict[int, int]) -> float:
-    """Share of the anchors of both that stand in both at the most frequent shift.
-
-    Above the bound, only the smallest hashes of both are sure to be in the
-    fingerprint of each text that has them.
-    """
-    both = sorted(a.keys() | b.keys())
-    both = both[:max(ANCHORS, bisect_right(both, BOUND))]
-    shifts = [b[h] - a[h] for h in both if h in a and h in b]
+    """Share of the anchors of both that stand in both at the most frequent shift."""
+    shifts = [b[h] - a[h] for h in a.keys() & b.keys()]
     if not shifts:
         return 0.0
     common = Counter(s // SHIFT_TOLERANCE for s in shifts)
     agreeing = max(n + common.get(s + 1, 0) for s, n in common.items())
-    return agreeing / len(both)
+    return agreeing / (len(a) + len(b) - len(shifts))
 
 
 def _slice_of(bounds: list[int]) -> Column:
-    """How many of the ascending ``bounds`` are at most doc_id, by halving."""
+    """How many of the ascending ``bounds`` are at most the column place, by halving."""
     if not bounds:
         return F.lit(0)
     steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
     array = F.array(*map(F.lit, bounds))
     return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
-        (at + step <= len(bounds)) & (F.try_element_at(array, at + step) <= F.col("doc_id")), at + step).otherwise(at))
+        (at + step <= len(bounds)) & (F.try_element_at(array, at + step) <= F.col("place")), at + step).otherwise(at))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -132,24 +115,25 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("place"),
+                       F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     at = [i / slices for i in range(1, slices)] or [0.5]
-    cuts = docs.select(F.percentile_approx("doc_id", at, 100 * slices)).first()[0] or []
+    cuts = docs.select(F.percentile_approx("place", at, 100 * slices)).first()[0] or []
     dealt = docs.withColumn("slice", _slice_of(sorted(set(cuts))))
-    firsts = sorted(dealt.groupBy("slice").agg(F.min("doc_id")).collect())
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts) if first is not None}
+    firsts = sorted(dealt.groupBy("slice").agg(F.min("place")).collect())
+    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
     own = F.struct("slice", F.lit(False).alias("extra"))
     if before:
         lookup = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-        previous = F.try_element_at(lookup, "doc_id")
+        previous = F.try_element_at(lookup, "place")
         places = F.when(previous.isNotNull(), F.array(own, F.struct(previous.alias("slice"), F.lit(True).alias("extra")))
                         ).otherwise(F.array(own))
     else:
         places = F.array(own)
     return (dealt.withColumn("to", F.explode(places))
-            .select(F.col("to.slice").alias("slice"), F.col("to.extra").alias("extra"), "doc_id", "text")
+            .select(F.col("to.slice").alias("slice"), F.col("to.extra").alias("extra"), "doc_id", "text", "place")
             .repartitionById(slices, "slice")
-            .sortWithinPartitions("slice", "extra", F.col("doc_id").asc_nulls_first()))
+            .sortWithinPartitions("slice", "extra", "place", F.xxhash64("text"), "text"))
 
 
 def edited(text: str, after: str) -> tuple[str, int]:

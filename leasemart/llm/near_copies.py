@@ -313,7 +313,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     copies = (first.join(parts, F.col("doc_id") == F.col("node"), "left").filter("n > 1 OR node IS NOT NULL")
               .select("words", F.coalesce("component", "doc_id").alias("component")))
     found = described.join(copies, "words", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"))
+        "doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("component")).alias("component"))
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
                         F.col("doc_id").eqNullSafe(F.coalesce("component", "doc_id")).alias("kept"))
 

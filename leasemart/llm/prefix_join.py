@@ -98,13 +98,14 @@ def _part_of(node: str, links: DataFrame, name: str) -> Callable[[DataFrame], Da
         name, F.coalesce(name, node)).drop("linked_node")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Those texts that share enough runs of their prefix, in order of hashes, with others: node."""
-    listed = texts.select("node", "size", F.explode("runs").alias("run"))
+def _candidates(described: DataFrame) -> DataFrame:
+    """Digests of the texts that share enough runs of their prefix, in order of hashes, with other rows."""
+    listed = described.select("row", F.explode("runs").alias("run"))
     again = listed.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
-    return (listed.join(again, "run").groupBy("node").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-            # a linked text may be smaller, and share SHARED percent of its own runs only
-            .filter(F.col("n") > F.floor(F.col("size") * (SHARED * PERCENT) / 10_000)).select("node"))
+    shared = listed.join(again, "run").groupBy("row").agg(F.count("*").alias("n"))
+    # a linked text may be smaller, and share SHARED percent of its own runs only
+    return (described.select("row", "digest", "size").join(shared, "row")
+            .filter(F.col("n") > F.floor(F.col("size") * (SHARED * PERCENT) / 10_000)).select("digest").distinct())
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -174,13 +175,13 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.substring(F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256), 1, 32))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"), "text")
-    texts = written(_runs(keyed, True).groupBy("digest").agg(
-        F.min("doc_id").alias("least"), F.first("size").alias("size"), F.first("runs").alias("runs"))
-        .withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
+    described = written(_runs(keyed, True).withColumn("row", F.monotonically_increasing_id()), "first-runs")
+    texts = written(described.groupBy("digest").agg(F.min("doc_id").alias("least"), F.max("size").alias("size"))
+                    .withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    wanted = (texts.join(_candidates(texts), "node").select("node", F.col("digest").alias("same"), "least"))
-    sets = written(_runs(keyed.join(wanted, (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("least")))
-                         .dropDuplicates(["node"]).select("node", "text"), False), "sets-of-runs")
+    wanted = texts.join(_candidates(described), "digest").select("node", F.col("digest").alias("same"), "least")
+    one = (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("least"))
+    sets = written(_runs(keyed.join(wanted, one).dropDuplicates(["node"]).select("node", "text"), False), "sets-of-runs")
 
     prefixes = written(_prefixes(sets), "prefixes")
     groups = written(prefixes.groupBy("size", "runs").agg(F.min("node").alias("node"), F.count("*").alias("members")),
@@ -197,10 +198,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     parts = components(compared.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b")))
 
     classes = texts.join(parts.withColumnRenamed("node", "other"), F.col("node") == F.col("other"), "left").select(
-        F.col("digest").alias("same"), "size", "least", F.coalesce("component", "node").alias("component"))
+        "digest", "least", F.coalesce("component", "node").alias("component"))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = classes.join(least, "component").select("same", "size", "component_id")
-    return keyed.select("doc_id", "digest").join(found, F.col("digest") == F.col("same")).select(
+    return described.join(classes.join(least, "component").select("digest", "component_id"), "digest").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 

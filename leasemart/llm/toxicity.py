@@ -17,11 +17,15 @@ scores are 0. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasemart.context import written
 from leasemart.llm.tables import documents
 from leasemart.llm.window_network import Trainer, WindowNetwork, cut
 
@@ -40,18 +44,36 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode(errors="replace").lower().split()
 
 
-def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Texts and labels of a sample of labelled documents that are not held out."""
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A sample of labelled documents that are not held out: labelled (their id), text and toxic.
+
+    Of rows that share an id, the first text in order counts.
+    """
+    docs = docs.select("doc_id", "text")
     labels = labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
-    known = (labels.filter(~held_out(F.col("labelled")))
+    known = (labels.filter(~held_out(F.col("labelled"))).groupBy("labelled").agg(F.max("toxic").alias("toxic"))
              .join(docs.select("doc_id"), F.col("doc_id") == F.col("labelled"), "left_semi"))
     chosen = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled")
               .limit(MOST_TRAINING_DOCUMENTS) for kind in (0, 1)]
     # at most 2 * MOST_TRAINING_DOCUMENTS short rows, so every task can hold them
-    rows = (docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("labelled"))
-            .filter(F.col("text").isNotNull()).select("doc_id", "text", "toxic").collect())
-    rows.sort(key=lambda r: (r.doc_id, r.text))
-    return [r.text for r in rows], np.array([r.toxic for r in rows], np.float32)
+    return (docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("labelled"))
+            .filter(F.col("text").isNotNull()).groupBy("labelled").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
+
+
+def trained(docs: DataFrame, labels: DataFrame) -> WindowNetwork | None:
+    """A network fitted to a sample of labelled documents, in a task of its own.
+
+    The weights are written to the shared folder. Only they reach Spark's driver.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        net = train([text for _, text, _ in rows], np.array([toxic for *_, toxic in rows], np.float32))
+        yield pa.RecordBatch.from_pydict({"weights": pa.array([net.saved()] if net else [], pa.binary())})
+
+    sample = training_texts(docs, labels).select("labelled", "text", "toxic").repartition(1)
+    weights = written(sample.mapInArrow(fit, "weights binary"), "toxicity-network").first()
+    return WindowNetwork.restored(weights.weights) if weights else None
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> WindowNetwork | None:
@@ -96,7 +118,7 @@ def toxicity_score(net: WindowNetwork | None, text: Column) -> Column:
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from the threshold on) of every document."""
-    net = train(*training_texts(docs, labels))
+    net = trained(docs, labels)
     return (docs.select(F.col("doc_id").cast("long"), toxicity_score(net, F.col("text")).alias("score"))
             .select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))

@@ -29,7 +29,7 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 import pyarrow.fs
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import shared_folder, written
@@ -38,6 +38,7 @@ LEAST_REVISIT_BYTES = 100  # payloads under this size are stored each time
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20  # records from which a file's dictionary is built
 ARCHIVE_BYTES = 64 << 20  # uncompressed bytes after which a new file starts
+MOST_READERS = 20_000  # tasks that read archives; beyond that, each reads several
 DICTIONARY_FRAME = 0x184D2A5D  # magic number of the skippable frame that holds the dictionary
 NO_DATE = "1970-01-01T00:00:00Z"  # the table of pages has no time of the visit
 
@@ -145,15 +146,18 @@ def read_archive(source: BinaryIO) -> Iterator[bytes]:
         yield b"".join(out)
 
 
+def _payload_digest() -> Column:
+    return F.unhex(F.sha2(F.encode(F.coalesce("html", F.lit("")), "UTF-8"), 256))
+
+
 def repeated_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose payload a page with a smaller page_id has: page_id and refers_to."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    seen = written(pages.select("page_id", F.octet_length(payload).alias("size"),
-                                F.unhex(F.sha2(payload, 256)).alias("digest"))
-                   .filter(F.col("size") >= LEAST_REVISIT_BYTES), "page-digests")
+    """Pages whose payload a page with a smaller page_id has: page_id, digest of the payload and refers_to."""
+    size = F.octet_length(F.coalesce("html", F.lit("")))
+    seen = written(pages.filter(size >= LEAST_REVISIT_BYTES).select("page_id", _payload_digest().alias("digest")),
+                   "page-digests")
     groups = (seen.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
-    return seen.join(groups, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return seen.join(groups, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -171,8 +175,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": [n]})
 
     repeats = repeated_pages(pages).withColumnRenamed("page_id", "repeat_id")
-    rows = (pages.select("page_id", "url", "html")
-            .join(repeats, F.col("page_id") == F.col("repeat_id"), "left")
+    # pages that share an id may differ in their payload
+    same = (F.col("page_id") == F.col("repeat_id")) & (_payload_digest() == F.col("digest"))
+    rows = (pages.select("page_id", "url", "html").join(repeats, same, "left")
             .select("page_id", "url", "html", "refers_to"))
     return written(rows.mapInArrow(write, "path string, n_records long"), "archive-files")
 
@@ -195,7 +200,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
-    return files.repartitionByRange(max(1, files.count()), "path").select("path").mapInArrow(
+    return files.repartitionByRange(min(max(1, files.count()), MOST_READERS), "path").select("path").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -9,8 +9,9 @@ states, and a logistic unit scores the weighted mean.
 
 from __future__ import annotations
 
+import io
 import zlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 import numpy as np
 
@@ -24,8 +25,9 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of all words in a row, and where each word's features start."""
     text = np.frombuffer(b"^" + b"^".join(words) + b"^", np.uint8).astype(np.uint32)
     whole = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
-    marks = np.flatnonzero(text == 94)
-    word_of = np.cumsum(text == 94) - 1
+    # words may hold the mark themselves, so their borders follow from their lengths
+    marks = np.cumsum(np.r_[0, np.fromiter(map(len, words), np.int64, len(words)) + 1])
+    word_of = np.searchsorted(marks, np.arange(len(text)), "right") - 1
     found, owner = [whole], [np.arange(len(words))]
     for n in (3, 4):
         h = np.full(max(0, len(text) - n + 1), n, np.uint32)
@@ -80,6 +82,16 @@ class WindowNetwork:
         return cls(made(VECTORS, WIDTH), made(2, WIDTH + 1, 3 * STATE), made(2, STATE, 2 * STATE),
                    made(2, STATE, STATE), made(2 * STATE), made(2 * STATE + 1))
 
+    def saved(self) -> bytes:
+        """The weights as bytes, for ``restored``."""
+        out = io.BytesIO()
+        np.savez(out, **{f.name: getattr(self, f.name) for f in fields(self) if f.init and not f.name.startswith("_")})
+        return out.getvalue()
+
+    @classmethod
+    def restored(cls, saved: bytes) -> WindowNetwork:
+        return cls(**np.load(io.BytesIO(saved)))
+
     def word_inputs(self, features: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mean vector of each word (with a 1 for the bias), and its part of the gates' inputs."""
         sizes = np.diff(np.r_[starts, len(features)])[:, None]

@@ -66,6 +66,15 @@ def test_pages_come_back_from_archives(spark):
     assert warc.read_archives(warc.write_archives(table.limit(0), shared_folder(spark) + "/none")).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    one, two = "<p>" + "x" * 200, "<p>" + "y" * 300
+    rows = [(1, "u", one), (2, "u", one), (2, "u", two), (3, "u", two)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    got = warc.read_archives(warc.write_archives(table, f"{shared_folder(spark)}/shared-ids-{os.getpid()}")).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in got) == [
+        (1, 203, 0), (2, 203, 1), (2, 303, 0), (3, 303, 2)]
+
+
 def test_archive_starts_with_its_dictionary():
     records = [warc.build_record(i, "u", f"<html>page {i} of many pages</html>".encode() * 9, None) for i in range(500)]
     out = io.BytesIO()
@@ -104,6 +113,16 @@ def test_texts_stay_when_ids_are_missing_or_repeat(spark):
                                      (8, text(6)), (None, text(7))])
 
 
+def test_stages_leave_columns_of_any_name_alone(spark):
+    extra = {x: x for x in ("doc", "row", "key", "copies", "digest", "of_doc", "toxic", "group", "copy")}
+    docs = spark.createDataFrame([(i, f"text {i} " * 30, "s") for i in range(9)], "doc_id long, text string, source string")
+    docs = docs.selectExpr("*", *(f"'{x}' AS `{x}`" for x in extra))
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, root)
+        assert {tuple(r[x] for x in extra) for r in docs.collect()} == {tuple(extra.values())}, name
+
+
 def test_documents_without_ids_are_drawn_one_by_one(spark):
     rows = [(None, f"a{i} b c", "abc"[i % 3]) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)

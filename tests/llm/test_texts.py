@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from leasemart.llm import anchors, licenses, personal_data, toxicity
+from leasemart.llm.window_network import Trainer, WindowNetwork, cut, word_features
 
 # Made up for the tests; none of these belongs to anyone.
 PRIVATE = [
@@ -102,6 +103,50 @@ def test_fingerprints_and_edits_follow_the_order_of_ids(spark, no_docs):
     assert anchors.compare_fingerprints(no_docs).count() == 0
 
 
+def test_fingerprints_of_rows_with_missing_and_shared_ids(spark):
+    rows = [(None, f"no id {i} " * 9) for i in range(4)] + [(5, "five " * 20), (5, "other five " * 20), (6, None)]
+    for part in (rows, rows[:4], rows[:1]):
+        docs = spark.createDataFrame(part, "doc_id long, text string").repartition(3)
+        got = anchors.compare_fingerprints(docs.selectExpr("*", "'a' AS place", "1 AS slice")).collect()
+        assert sorted((r.doc_id or 0, r.n_chars) for r in got) == sorted((i or 0, len(t or "")) for i, t in part)
+
+
+def test_word_features_do_not_depend_on_neighbours():
+    words = [b"plain", b"a^b", b"^", b"^^x^", b"last"]
+    features, starts = word_features(words)
+    ends = [*starts[1:], len(features)]
+    for word, a, b in zip(words, starts, ends):
+        assert features[a:b].tolist() == word_features([word])[0].tolist()
+
+
+def test_gradients_agree_with_small_changes_of_the_weights():
+    net = WindowNetwork.new(3)
+    words = [f"w{i}".encode() for i in range(40)]
+    index, _ = cut([np.arange(40, dtype=np.int32), np.arange(7, dtype=np.int32)])
+    labels = np.array([1, 0, 1][:len(index)], np.float32)
+
+    def loss():
+        z = Trainer(net, words).logits(index).astype(float)
+        return np.mean(np.log1p(np.exp(z)) - labels * z)
+
+    class Recorder(Trainer):
+        def _move(self, weights, squares, grad, at):
+            found.append((weights, grad, at))
+
+    found = []
+    Recorder(net, words).step(index, labels)
+    for weights, grad, at in found:
+        place = np.unravel_index(np.abs(grad).argmax(), grad.shape)
+        full = (at[place[0]], *place[1:]) if at is not ... else place
+        before, step = weights[full], np.float32(0.01)
+        weights[full] = before + step
+        up = loss()
+        weights[full] = before - step
+        down = loss()
+        weights[full] = before
+        assert np.isclose((up - down) / (2 * step), grad[place], rtol=0.05, atol=2e-4)
+
+
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     r = random.Random(2)
     plain = ["".join(r.choices("aeioulnrst", k=r.randint(2, 8))) for _ in range(400)]
@@ -117,6 +162,9 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     toxic = {i: t for i, _, t in rows}
     assert len(got) > 100
     assert np.mean([g.predicted == toxic[g.doc_id] for g in got]) > 0.95
+    clashing = table.selectExpr("doc_id", "text", "'a' AS toxic", "'b' AS labelled", "'c' AS weights")
+    again = toxicity.score_documents(clashing, table.select("doc_id", "toxic")).filter("held_out").collect()
+    assert {r.doc_id: r.score for r in again} == {r.doc_id: r.score for r in got}
     labels = table.select("doc_id", F.lit(0).alias("toxic"))
     assert {x.score for x in toxicity.score_documents(odd_docs, labels).collect()} == {0.0}
     assert toxicity.score_documents(no_docs, labels).count() == 0
