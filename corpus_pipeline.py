@@ -19,7 +19,7 @@ from leasemart.llm import exact_copies, mixture, near_copies, piece_codec, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the threshold of toxicity."""
-    net = toxicity.train(*toxicity.training_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    net = toxicity.trained(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.filter(toxicity.toxicity_score(net, F.col("text")) < toxicity.THRESHOLD)
 
 
@@ -30,12 +30,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if they have the same id or none.
     """
     dropped = (exact_copies.exact_copies(docs).filter("NOT kept")
-               .select(F.col("doc_id").alias("of_doc"), F.col("text_sha256").alias("of_text")).distinct())
-    digest = F.sha2(tables.ascii_lower(F.coalesce("text", F.lit(""))), 256)
-    return (docs.withColumn("of_digest", digest)
-            .join(dropped, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("of_digest") == F.col("of_text")),
-                  "left_anti")
-            .dropDuplicates(["doc_id", "of_digest"]).drop("of_digest"))
+               .select(F.col("doc_id").alias("copy"), F.col("text_sha256").alias("copied")).distinct())
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id",
+                         F.sha2(tables.ascii_lower(F.coalesce("text", F.lit(""))), 256).alias("digest"))
+    return (packed.join(dropped, F.col("doc_id").eqNullSafe(F.col("copy")) & (F.col("digest") == F.col("copied")),
+                        "left_anti").dropDuplicates(["doc_id", "digest"]).select("doc.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +42,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are numbered and compared by number, as ids may be missing or repeat.
     """
-    rows = written(docs.withColumn("of_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_copies.near_copies(rows.select(F.col("of_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("of_row"), F.col("component_id").alias("of_group"))
-    members = written(rows.select("of_row", "doc_id").join(groups, "of_row"), "near-groups")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "of_row")).alias("first")
-    kept = members.groupBy("of_group").agg(first).select(F.col("first.of_row").alias("of_row"))
-    dropped = members.join(kept, "of_row", "left_anti").select("of_row")
-    return rows.join(dropped, "of_row", "left_anti").drop("of_row")
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                   "numbered-documents")
+    groups = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    members = written(rows.select("row", "doc.doc_id").join(groups, "row"), "near-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = members.groupBy("group").agg(first).select(F.col("first.row").alias("row"))
+    dropped = members.join(kept, "row", "left_anti").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +59,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each is drawn by a hash of its id, source and text, so those without an id
     are not all taken or left together.
     """
-    keyed = docs.withColumn("of_key", F.xxhash64("doc_id", "source", "text"))
-    copies = (mixture.mix(keyed.select(F.col("of_key").alias("doc_id"), "source", "text")).filter("copies > 0")
-              .dropDuplicates(["doc_id"])
-              .select(F.col("doc_id").alias("of_key"), F.sequence(F.lit(1), "copies").alias("of_copies")))
-    return (keyed.join(copies, "of_key").withColumn("of_copies", F.explode("of_copies"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "source", "text").alias("key"))
+    copies = (mixture.mix(keyed.select(F.col("key").alias("doc_id"), "doc.source", "doc.text")).filter("copies > 0")
+              .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), F.sequence(F.lit(1), "copies").alias("copies")))
+    return keyed.join(copies, "key").select("doc", F.explode("copies")).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
