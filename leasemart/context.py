@@ -72,11 +72,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Use it for rows that several later steps read: they are computed once, and
     a lost executor costs a reread, not a replay. Every call writes a folder of
-    its own, which stays until the cluster clears its checkpoint folder.
+    its own, which stays until the cluster clears its checkpoint folder. The
+    shuffle files behind it are dropped at once, as nothing reads them again.
     """
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    dropped = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(dropped)
+    spark.conf.set(dropped, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(dropped, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # The example run used by the command line, tests and examples: a fixed instant,
