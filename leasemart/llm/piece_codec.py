@@ -60,7 +60,8 @@ class PieceCodec:
         if any(SPACE in p.lstrip(SPACE) for p in self.id_of):
             raise ValueError("a piece of this model spans the start of a word")
         self.texts = [p.replace(SPACE, " ") for p in self.pieces]
-        self.known: dict[str, tuple[str, int, str]] = {}  # word to ids as text, their count, decoded text
+        self.known: dict[str, str] = {}  # word to its ids as text
+        self.changed: dict[str, str] = {}  # known words that don't decode to themselves, to what they do
 
     def words(self, text: str) -> list[str]:
         """The words of a text without the space mark that starts each of them.
@@ -148,30 +149,29 @@ def _coded(docs: DataFrame, model_file: str, digests: bool) -> DataFrame:
 
     def run(batches):
         c = codec(model_file)
-        known = c.known
-
-        def coded(ids):
-            return " ".join(map(str, ids)), len(ids), c.decode(ids)
-
+        known, changed = c.known, c.changed
         for batch in small(batches, 500):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+                changed.clear()
             texts = [c.words(t or "") for t in batch.column(1).to_pylist()]
             new = [w for w in set().union(*texts) if w not in known]
             # words that start with a space mark of their own are checked by whole texts in the tests
             ids = [c.encode_word(w) for w in new]
             plain = [k for k, w in enumerate(new) if w]
             c.check([new[k] for k in plain], [ids[k] for k in plain])
-            known.update((w, coded(i)) for w, i in zip(new, ids))
+            known.update((w, " ".join(map(str, i))) for w, i in zip(new, ids))
+            changed.update((w, d) for w, i in zip(new, ids) if (d := c.decode(i)) != " " + w)
             counts, id_texts, decoded = [], [], []
             for words in texts:
-                found = [known[w] for w in words]
-                id_texts.append(" ".join([*(f[0] for f in found), str(c.end)]))
-                counts.append(sum(f[1] for f in found) + 1)
-                decoded.append("".join([f[2] for f in found])[1:])
+                id_texts.append(" ".join([*map(known.__getitem__, words), str(c.end)]))
+                counts.append(id_texts[-1].count(" ") + 1)
+                decoded.append(" ".join(words) if changed.keys().isdisjoint(words)
+                               else "".join([changed.get(w, " " + w) for w in words])[1:])
             for w in new:
                 if len(w) > REMEMBERED_LENGTH:
                     del known[w]
+                    changed.pop(w, None)
             if digests:
                 id_texts = [hashlib.sha256(x.encode()).hexdigest() for x in id_texts]
                 decoded = [hashlib.sha256(x.encode()).hexdigest() for x in decoded]

@@ -80,9 +80,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> WindowNetwork |
     """A network fitted to labelled texts; None unless both labels occur."""
     if len(set(toxic.tolist())) < 2:
         return None
-    words = [text_words(t) for t in texts]
-    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
-    numbered = [np.array([numbers[w] for w in ws], np.int32) for ws in words]
+    numbers: dict[bytes, int] = {}
+    numbered = [np.array([numbers.setdefault(w, len(numbers)) for w in text_words(t)], np.int32) for t in texts]
     index, first = cut(numbered)
     windows_of = np.diff(np.r_[first, len(index)])
     labels = np.repeat(toxic, windows_of)
