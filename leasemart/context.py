@@ -21,10 +21,12 @@ class RunContext:
 
     as_of: the run instant (timezone-aware or naive UTC).
     tenant_zone: IANA zone used where a property has no zone of its own.
+    admin_email: the account that sees everything and owns nothing, if there is one.
     """
 
     as_of: dt.datetime
     tenant_zone: str = "America/Chicago"
+    admin_email: str | None = None
 
     @property
     def as_of_utc(self) -> dt.datetime:
@@ -89,7 +91,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 # The example run used by the command line, tests and examples: a fixed instant,
 # so reruns over the same tables give the same rows.
-DEFAULT_CONTEXT = RunContext(as_of=dt.datetime(2024, 12, 1, 12, 0, 0), tenant_zone="America/Chicago")
+DEFAULT_CONTEXT = RunContext(as_of=dt.datetime(2024, 12, 1, 12, 0, 0), tenant_zone="America/Chicago",
+                             admin_email="admin@staff.example.org")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ tables (registered as views under their names), what the job of that name
 returns. Where a job rewrites a naive form (a minute grid, a self anti-join,
 an OR join), the SQL keeps the naive form so that it checks the rewrite.
 
-Templates: ``{{as_of}}`` and ``{{tenant_zone}}`` become literals of the run
-context; ``{{other_name}}`` inlines another reference query as a subquery.
+Templates: ``{{as_of}}``, ``{{tenant_zone}}`` and ``{{admin_email}}`` become
+literals of the run context; ``{{other_name}}`` inlines another reference query as a subquery.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ def _render(name: str, ctx: RunContext, extra: dict[str, str] | None = None,
     values = {
         "as_of": f"TIMESTAMPTZ '{ctx.as_of_utc.isoformat(sep=' ')}+00'",
         "tenant_zone": "'" + ctx.tenant_zone.replace("'", "''") + "'",
+        "admin_email": "'" + (ctx.admin_email or "").replace("'", "''") + "'",
         "funnel_extra": "",
     }
     values.update(extra or {})

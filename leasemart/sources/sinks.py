@@ -86,8 +86,51 @@ def insert_missing(spark: SparkSession, rows: DataFrame, path: str, keys: Sequen
     cut_lineage(new).write.mode("append").parquet(path)
 
 
-# Catalog tables this process built for publish_swap; only these may be dropped.
-_BUILT_HERE: set[str] = set()
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` in buckets of ``key``, sorted by it, as the catalog table ``table``.
+
+    Joins and groupings on the key then need no shuffle among tables with as
+    many buckets; by default, that is the session's number of shuffle
+    partitions. A bucket is one file, written by one task, so keep this for
+    tables in which no key has more than a few rows.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
+_PUBLISHED_AS = "leasemart.published_as"  # property of a version's table: the view it was built for
+_BUILT_BY = "leasemart.built_by"  # property of a version's table: the process that built it
+_THIS_PROCESS = uuid.uuid4().hex
+
+
+def versions(spark: SparkSession, name: str) -> dict[str, str]:
+    """The tables that hold versions of the published view ``name``, each with the process that built it."""
+    folder, _, view = name.rpartition(".")
+    found = {}
+    for row in spark.sql(f"SHOW TABLES {'IN ' + folder if folder else ''} LIKE '{view}__v*'").collect():
+        table = f"{folder}.{row.tableName}" if folder else row.tableName
+        properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        if properties.get(_PUBLISHED_AS) == name:
+            found[table] = properties[_BUILT_BY]
+    return found
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The table that the published view ``name`` reads now."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return next((r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r.key == "leasemart.version"), None)
+
+
+def superseded(spark: SparkSession, name: str) -> list[str]:
+    """Versions of the view ``name`` that it no longer reads, whoever built them.
+
+    Publishing drops only those of its own process. What earlier processes left
+    is listed here, for whoever owns the catalog to drop.
+    """
+    return sorted(set(versions(spark, name)) - {current_version(spark, name)})
 
 
 def publish_swap(df: DataFrame, name: str) -> DataFrame:
@@ -95,22 +138,16 @@ def publish_swap(df: DataFrame, name: str) -> DataFrame:
 
     The rows are first written in full to a fresh versioned table; only then
     is the view repointed to it in one catalog call. A reader sees the old
-    version or the new one, never a missing or half-written table. The version
-    it replaces is dropped only if this process built it.
+    version or the new one, never a missing or half-written table. The tables
+    themselves record which view they were built for and by which process, so
+    versions are known in later processes, too (see :func:`superseded`).
     """
     spark = df.sparkSession
     version = f"{name}__v{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").saveAsTable(version)
-    _BUILT_HERE.add(version)
-    previous = None
-    if spark.catalog.tableExists(name):
-        rows = spark.sql(f"SHOW CREATE TABLE {name}").first()
-        text = rows[0] if rows else ""
-        for built in _BUILT_HERE:
-            if built != version and built in text:
-                previous = built
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
-    if previous is not None:
-        spark.sql(f"DROP TABLE IF EXISTS {previous}")
-        _BUILT_HERE.discard(previous)
+    spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ('{_PUBLISHED_AS}'='{name}', '{_BUILT_BY}'='{_THIS_PROCESS}')")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('leasemart.version'='{version}') AS SELECT * FROM {version}")
+    for table, built_by in versions(spark, name).items():
+        if table != version and built_by == _THIS_PROCESS:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.table(name)

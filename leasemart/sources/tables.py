@@ -25,6 +25,11 @@ QUEUE_STATS = _schema(
     ("call_back_time", TS), ("hang_up", B), ("transferred_to_voicemail", B),
 )
 
+MEMBERSHIP = _schema(
+    ("id", S), ("team_id", S), ("main_roles", ARR), ("functional_roles", ARR), ("inactive", B),
+)
+TEAM_PROGRAM = _schema(("id", S), ("property_id", S), ("comm_direction", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "property_site": _schema(
         ("id", S), ("name", S), ("display_name", S), ("legal_name", S), ("timezone", S),
@@ -92,7 +97,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("raw_response", S), ("created_at", TS),
     ),
     "crm_user": _schema(
-        ("id", S), ("full_name", S), ("preferred_name", S), ("email", S), ("created_at", TS),
+        ("id", S), ("full_name", S), ("preferred_name", S), ("email", S), ("display_email", S),
+        ("display_phone", S), ("business_title", S), ("created_at", TS),
+        ("memberships", T.ArrayType(MEMBERSHIP)),
+    ),
+    "team": _schema(
+        ("id", S), ("name", S), ("display_name", S), ("module", S), ("time_zone", S),
+        ("property_ids", ARR), ("programs", T.ArrayType(TEAM_PROGRAM)),
     ),
     "party_owner_log": _schema(
         ("id", S), ("party_id", S), ("user_id", S), ("team_id", S), ("started_at", TS),
