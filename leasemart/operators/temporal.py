@@ -1,4 +1,4 @@
-"""Temporal joins: as-of join and point-in-interval join.
+"""Temporal joins: as-of join, previous row, point in interval and overlapping spans.
 
 Spark has no native as-of join. Joining each left row to every earlier right
 row of its key and ranking would emit all pairs within a key, and one window
@@ -15,16 +15,19 @@ into one task. The as-of join here works in two levels instead:
    the rows -- carried forward the same way, and joined back on
    (key, bucket), which matches the partitioning of level 1.
 
-A hot key is thus spread over as many tasks as it has buckets.
+A hot key is thus spread over as many tasks as it has buckets. The groups of
+level 1 are written once, and both levels read them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasemart.context import written
+
 DAY_SECONDS = 86400
 
 
@@ -96,13 +99,12 @@ def asof_join(
     w = (Window.partitionBy("_k", "_b")
          .orderBy(t_col, *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    windowed = (l_side.unionByName(r_side)
-                .withColumn("_m", F.last("_r", ignorenulls=True).over(w)))
+    windowed = written(l_side.unionByName(r_side)
+                       .withColumn("_m", F.last("_r", ignorenulls=True).over(w)), "asof-groups")
     inner = windowed.filter(F.col("_side") == l_side_no)
 
     # level 2: per (key, bucket), the bucket's last right row (forward: its
-    # first) and whether it holds left rows. This aggregates the same
-    # shuffled rows as level 1, so the inputs are read and shuffled once.
+    # first) and whether it holds left rows
     is_right = F.col("_side") == r_side_no
     order_key = F.when(is_right, F.struct("_t", "_rid"))
     pick = F.min_by if forward else F.max_by
@@ -155,3 +157,63 @@ def point_in_interval_join(
         *facts.columns,
         *[F.when(inside, F.col(tmp + c)).alias(prefix + c) for c in cols],
     )
+
+
+def previous_in_key(rows: DataFrame, key: str, ts: str, row_id: str, cols: Sequence[str],
+                    prefix: str = "prev_", bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """``rows`` with the columns ``cols`` of the row before each, by ``ts`` and ``row_id`` within ``key``.
+
+    Rows look back within their (key, time bucket) group, and the groups are
+    written once. Only the first row of each group then needs the last row of an
+    earlier group, which a summary of one row per group tells. The first row of
+    a key gets NULLs.
+    """
+    group = Window.partitionBy(key, "_bucket").orderBy(ts, row_id)
+    kept = written(rows.withColumn("_bucket", _bucket(ts, bucket_seconds))
+                   .withColumn("_previous", F.lag(F.struct(*cols)).over(group)), "previous-rows")
+    last = kept.groupBy(key, "_bucket").agg(F.max_by(F.struct(*cols), F.struct(ts, row_id)).alias("_last"))
+    carried = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carried"))
+    first = kept.filter("_previous IS NULL").join(carried, [key, "_bucket"], "left").withColumn("_previous", F.col("_carried"))
+    return kept.filter("_previous IS NOT NULL").unionByName(first.drop("_carried")).select(
+        *rows.columns, *(F.col(f"_previous.{c}").alias(prefix + c) for c in cols))
+
+
+SPAN_LEVELS = 17  # the longest block of days is 2 ** 16 days, so spans may reach from 1970 to 2149
+
+
+def _blocks(first: Column, last: Column) -> Column:
+    """The fewest blocks that cover the days from ``first`` to ``last``: an array of level and block.
+
+    A block of level k is a run of 2 ** k days that starts at a multiple of its
+    length. Any span needs two of each level at most.
+    """
+    found = []
+    for level in range(SPAN_LEVELS):
+        # what shorter blocks leave over: from start on, and before end
+        start, end = F.ceil(first / (1 << level)), F.floor((last + 1) / (1 << level))
+        inner = start + F.pmod(start, F.lit(2))
+        found += [F.struct(F.lit(level).alias("level"), F.when(fits, block).alias("block")) for fits, block in (
+            ((start < end) & (inner > start), start), ((inner < end) & (F.pmod(end, F.lit(2)) == 1), end - 1))]
+    return F.filter(F.array(*found), lambda x: x["block"].isNotNull())
+
+
+def spans_at(points: DataFrame, spans: DataFrame, key: str, ts: str, start: str, end: str) -> DataFrame:
+    """Each point with every span of its key that holds it: start <= ts < end.
+
+    Spans of a key may overlap; a NULL end is open, and a span that ends at or
+    before its start holds nothing. Every span is filed under a few blocks of
+    days that cover it, and every point under the blocks of each length that hold
+    its day. They meet in the one block that both have, so no other pairs are
+    formed but those that the first and the last day of a span rule out. A key
+    with many spans is dealt out by block. Points without a span, a key or a time
+    give no row. The columns of both must differ but for ``key``.
+    """
+    last_day = F.lit((1 << SPAN_LEVELS - 1) - 1)
+    day = F.least(_bucket(ts, DAY_SECONDS), last_day)
+    until = F.least(F.coalesce(_bucket(end, DAY_SECONDS), last_day), last_day)
+    filed = spans.filter(F.col(end).isNull() | (F.col(end) > F.col(start))).select(
+        "*", F.inline(_blocks(_bucket(start, DAY_SECONDS), until)))
+    levels = [F.struct(F.lit(k).alias("level"), F.floor(day / (1 << k)).alias("block")) for k in range(SPAN_LEVELS)]
+    asked = points.filter(F.col(ts).isNotNull()).select("*", F.inline(F.array(*levels)))
+    return asked.join(filed, [key, "level", "block"]).drop("level", "block").filter(
+        (F.col(start) <= F.col(ts)) & (F.col(end).isNull() | (F.col(ts) < F.col(end))))

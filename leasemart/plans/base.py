@@ -87,11 +87,16 @@ def tours(t: Tables) -> DataFrame:
 
 def messages(t: Tables, where: Column | None = None) -> DataFrame:
     """Distinct messages (those satisfying ``where``, if given) with the
-    message payload parsed."""
-    c = t.communication_log if where is None else t.where("communication_log", where)
+    message payload parsed.
+
+    Payloads are parsed before repeated rows are dropped, so the shuffle moves
+    the few values that a job uses and not the raw text.
+    """
+    c = t.raw("communication_log")
+    c = c if where is None else c.filter(where)
     m = P.parse("message", P.MESSAGE)
     return c.select(
-        "*",
+        *(x for x in c.columns if x != "message"),
         F.coalesce(m["isMissed"], F.lit(False)).alias("is_missed"),
         F.coalesce(m["isVoiceMail"], F.lit(False)).alias("is_voicemail"),
         m["isMissed"].alias("is_missed_raw"),
@@ -102,7 +107,7 @@ def messages(t: Tables, where: Column | None = None) -> DataFrame:
         m["text"].alias("text"),
         m["campaignData"]["source"].alias("campaign_source"),
         m["campaignData"]["campaignId"].alias("campaign_id"),
-    )
+    ).dropDuplicates(["id"])
 
 
 def message_links(t: Tables, cols: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session, written
 from leasemart.functions.timecols import (
     dhms_text,
     local_time,
@@ -21,7 +21,7 @@ from leasemart.functions.timecols import (
     zone_or,
 )
 from leasemart.operators.picks import extreme_with_ties
-from leasemart.operators.temporal import asof_join
+from leasemart.operators.temporal import asof_join, previous_in_key
 from leasemart.plans import base
 from leasemart.sources.tables import Tables
 
@@ -74,7 +74,7 @@ def call_duration_seconds(spark: SparkSession, root: str,
     """Per call: 'mm:ss' duration in seconds, and queue wait in seconds and as
     'D days HH:MM:SS'."""
     utc_session(spark)
-    m = base.messages(Tables(spark, root)).filter(F.col("type") == "Call")
+    m = base.messages(Tables(spark, root), F.col("type") == "Call")
     q = seconds_between(F.col("queue_stats.entry_time"), F.col("queue_stats.exit_time"))
     return m.select(F.col("id").alias("comm_id"),
                     F.col("duration_seconds").cast("int").alias("duration_seconds"),
@@ -144,17 +144,15 @@ def previous_message_gap(spark: SparkSession, root: str,
     """For every message of a party, the party's previous message (by time,
     then id) and the whole seconds between them.
 
-    The previous message is a strict as-of self-join bucketed by day, so the
-    party that owns a large share of the log is sorted in many small groups
-    rather than in one task.
+    Messages look back within their party and day, so the party that owns a
+    large share of the log is sorted in many small groups rather than in one
+    task, and the log is read once.
     """
     utc_session(spark)
     c = Tables(spark, root).communication_log
     links = c.select(F.col("id").alias("comm_id"), "direction", "created_at",
                      F.explode("parties").alias("party_id")).dropDuplicates(["party_id", "comm_id"])
-    prev = asof_join(links, links, key="party_id", left_ts="created_at", right_ts="created_at",
-                     left_id="comm_id", right_id="comm_id",
-                     right_cols=["created_at", "direction"], prefix="prev_", strict=True)
+    prev = previous_in_key(links, "party_id", "created_at", "comm_id", ["comm_id", "created_at", "direction"])
     return prev.select(
         "party_id", "comm_id", "created_at",
         F.col("prev_comm_id").alias("prev_id"), "prev_direction",
@@ -194,8 +192,9 @@ def _message_rows_with_zone(t: Tables, ctx: RunContext) -> DataFrame:
 
 def response_times_frame(t: Tables, ctx: RunContext) -> DataFrame:
     df = _message_rows_with_zone(t, ctx)
-    rows = df.select("party_id", "assigned_property_id", "id", "created_at", "waiting",
-                     "is_missed", local_time(F.col("created_at"), F.col("zone")).alias("t_local"))
+    rows = written(df.select("party_id", "assigned_property_id", "id", "created_at", "waiting",
+                             "is_missed", local_time(F.col("created_at"), F.col("zone")).alias("t_local")),
+                   "messages-by-party")
     # every waiting row of a run has the same next non-waiting row of its
     # party, and that row answers the run; so a forward as-of lookup from the
     # waiting rows to the others, grouped by the answer, gives each answered

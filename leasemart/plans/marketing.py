@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
 from leasemart.functions.timecols import month_start
 from leasemart.plans.funnel import party_milestones_frame
+from leasemart.plans import base
 from leasemart.sources.tables import Tables
 
 MONEY = "decimal(14,2)"
@@ -78,3 +79,21 @@ def marketing_roi(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONT
         F.sum("signing").alias("signings"))
     cost = F.round(F.col("spend") / F.when(F.col("signings") > 0, F.col("signings")), 2)
     return df.withColumn("cost_per_signing", cost.cast(MONEY))
+
+
+def source_list(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """The marketing sources that parties or messages name, with how many of each do.
+
+    Spellings that differ in case or outer spaces are one source; the most
+    frequent one is shown. The raw tables have no list of sources, so their
+    types are left out.
+    """
+    utc_session(spark)
+    t = Tables(spark, root)
+    named = base.parties(t).select("source", F.lit(1).alias("party"), F.lit(0).alias("message")).union(
+        base.messages(t).select("campaign_source", F.lit(0), F.lit(1)))
+    spelled = (named.select(F.trim("source").alias("spelling"), "party", "message").filter("spelling != ''")
+               .groupBy("spelling").agg(F.sum("party").alias("p"), F.sum("message").alias("m")))
+    return spelled.groupBy(F.lower("spelling").alias("source_name")).agg(
+        F.max_by("spelling", F.struct(F.col("p") + F.col("m"), "spelling")).alias("display_name"),
+        F.sum("p").alias("n_parties"), F.sum("m").alias("n_messages"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
 from leasemart.functions.timecols import local_date, local_time
+from leasemart.operators.ordering import numbered
 from leasemart.operators.picks import first_per_key, last_per_key
 from leasemart.plans import base
 from leasemart.plans.comms import channel_mix_frame
@@ -27,6 +28,7 @@ from leasemart.plans.funnel import (
     NON_REPORTABLE_REASONS, first_completed_tours, lead_score_frame, party_milestones_frame,
 )
 from leasemart.plans.leases import term_months
+from leasemart.plans.people import first_contacts
 from leasemart.plans.screening import responses
 from leasemart.sources.tables import Tables
 
@@ -34,17 +36,32 @@ from leasemart.sources.tables import Tables
 # party non-reportable, plus parties closed as not for leasing.
 EXPORT_DROPPED_REASONS = NON_REPORTABLE_REASONS + ("NOT_FOR_LEASING",)
 
+# What a party's first contact channel is called in reports; all others are digital.
+CHANNEL_LABELS = {"ContactEvent": "Walk-In", "Walk-in": "Walk-In", "Sms": "Phone", "Call": "Phone"}
+
+# Bedrooms that a party may have asked for, as they stand in its answers.
+BEDROOMS = ("STUDIO", "ONE", "TWO", "THREE", "FOUR")
+
+# Answers to the question about the move-in time that give one.
+MOVE_IN_TIMES = ("NEXT_4_WEEKS", "NEXT_2_MONTHS", "NEXT_4_MONTHS", "BEYOND_4_MONTHS")
+
+# A party counts less in the sales forecast the more days have passed since its
+# first contact: (days, weight if more have passed), most days first.
+FORECAST_WEIGHTS = ((20, 0.25), (15, 0.5), (10, 0.75))
+
 # Unit states that mean the resident has given notice.
 NOTICE_STATES = ("occupiedNotice", "occupiedNoticeReserved")
 
 
 def hold_counts(t: Tables) -> DataFrame:
-    """Per party: holds ever placed, holds still open, and the latest hold's unit."""
+    """Per party: holds ever placed, holds still open, the latest hold's unit,
+    and whether a hold was ever placed by hand or automatically."""
     h = t.unit_hold
     counts = h.groupBy("party_id").agg(
         F.count(F.lit(1)).alias("n_holds"),
         F.sum(F.col("end_date").isNull().cast("long")).alias("open_holds"),
         F.max_by("inventory_id", F.struct("start_date", "id")).alias("last_held_unit"),
+        *(F.max(F.col("reason") == kind).alias(f"held_{kind}") for kind in ("manual", "automatic")),
     )
     return counts
 
@@ -61,6 +78,43 @@ def latest_screening(t: Tables) -> DataFrame:
         F.col("credit_score"), F.col("created_at").alias("screened_at"))
 
 
+def sales_facts(ctx: RunContext) -> dict[str, Column]:
+    """How far along a party is: channel, forecast weight, answers and days between steps.
+
+    A party is fully qualified once it has answered all questions: cash at hand
+    or not, a move-in time, who will live there, and the number of bedrooms.
+    Days count the calendar days between two steps, where both took place.
+    """
+    label = F.col("first_contact_channel")
+    for raw, name in CHANNEL_LABELS.items():
+        label = F.when(F.col("first_contact_channel") == raw, name).otherwise(label)
+    known = F.col("first_contact_channel").isin(*CHANNEL_LABELS)
+    days = F.date_diff(local_date(ctx.as_of_col(), F.col("zone")), F.to_date("created_local"))
+    weight = F.lit(1.0)
+    for least, value in reversed(FORECAST_WEIGHTS):
+        weight = F.when(days > least, value).otherwise(weight)
+    answered = F.size("bedrooms") > 0
+    qualified = (F.col("cash_available").isin("YES", "NO") & F.col("move_in_time").isin(*MOVE_IN_TIMES)
+                 & (F.coalesce("group_profile", F.lit("")) != "") & (F.col("group_profile") != "NOT_YET_DETERMINED")
+                 & answered)
+    toured, signed = F.to_date("first_tour_local"), F.to_date("signed_local")
+    applied = local_date(F.col("applied_at"), F.col("zone"))
+    return {
+        "initial_channel": F.when(known, label).otherwise("Digital"),
+        "forecast_weight": F.when(days.isNotNull(), weight),
+        "fully_qualified": F.coalesce(qualified, F.lit(False)),
+        **{f"wants_{b.lower()}": F.array_contains("bedrooms", b) for b in BEDROOMS},
+        "wants_unknown": ~answered,
+        "first_agent_contact_local": local_time(F.col("first_agent_contact"), F.col("zone")),
+        "applied_local": local_time(F.col("applied_at"), F.col("zone")),
+        "days_tour_to_application": F.date_diff(applied, toured),
+        "days_application_to_signing": F.date_diff(signed, applied),
+        "days_tour_to_signing": F.date_diff(signed, toured),
+        "held_manually": F.coalesce("held_manual", F.lit(False)),
+        "held_automatically": F.coalesce("held_automatic", F.lit(False)),
+    }
+
+
 def party_facts_frame(t: Tables, ctx: RunContext, workflows: tuple[str, ...] | None = None,
                       tour_order: str = "created_at") -> DataFrame:
     m = party_milestones_frame(t, ctx, workflows, tour_order)
@@ -69,14 +123,18 @@ def party_facts_frame(t: Tables, ctx: RunContext, workflows: tuple[str, ...] | N
         F.col("user_id").alias("owner"), "owner_team",
         F.trim(F.col("source")).alias("source"), "campaign_id", "first_contact_channel",
         "creation_type", F.col("team_property_program_id").alias("program_id"),
-        "group_profile", F.array_join(F.col("num_bedrooms"), ", ").alias("num_bedrooms"))
+        "group_profile", F.col("num_bedrooms").alias("bedrooms"),
+        F.array_join(F.col("num_bedrooms"), ", ").alias("num_bedrooms"))
     mix = channel_mix_frame(t, m.select("party_id"))
     holds = hold_counts(t)
+    applied = t.screening_request.groupBy("party_id").agg(F.min("created_at").alias("applied_at"))
     df = (m.join(p, "party_id")
           .join(lead_score_frame(m), "party_id")
           .join(mix, "party_id", "left")
           .join(holds, "party_id", "left")
-          .join(latest_screening(t), "party_id", "left"))
+          .join(latest_screening(t), "party_id", "left")
+          .join(applied, "party_id", "left")
+          .join(first_contacts(t).select("party_id", "first_agent_contact"), "party_id", "left"))
     return df.select(
         "party_id", "property_id", "workflow_name", "state", "workflow_state",
         "party_group_id", "owner", "owner_team",
@@ -92,12 +150,14 @@ def party_facts_frame(t: Tables, ctx: RunContext, workflows: tuple[str, ...] | N
         "last_held_unit",
         "screening_decision", "credit_score",
         local_time(F.col("screened_at"), F.col("zone")).alias("screened_local"),
+        *(value.alias(name) for name, value in sales_facts(ctx).items()),
     )
 
 
 def party_facts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Per newLease or renewal party: milestones, attribution, lead score,
-    qualification, channel mix, holds and latest screening result."""
+    qualification, channel mix, holds and latest screening result, with the
+    forecast weight and the days from tour to application to signing."""
     utc_session(spark)
     return party_facts_frame(Tables(spark, root), ctx)
 
@@ -198,7 +258,8 @@ def tour_event_export_frame(t: Tables, ctx: RunContext) -> DataFrame:
     header = t.spark.createDataFrame(
         [("#header", 0, "export", "first_completed_tours"), ("#header", 1, "run_date", day)],
         "record string, seq int, name string, value string")
-    return header.unionByName(body.select("record", F.col("seq").cast("int"), "name", "value"))
+    lines = header.unionByName(body.select("record", F.col("seq").cast("int"), "name", "value"))
+    return numbered(lines, [F.desc(F.col("record") == "#header"), F.col("record"), F.col("seq")], "line").orderBy("line")
 
 
 def tour_event_export(spark: SparkSession, root: str,
@@ -206,7 +267,8 @@ def tour_event_export(spark: SparkSession, root: str,
     """Each party's first completed tour, when it was completed on the run
     day (in the property's zone), as eight name/value pairs per party (with
     the first current member's name and the party's own agent) after two header rows naming the export
-    and the run date (in the tenant zone).
+    and the run date (in the tenant zone). The rows are in the order of the
+    file, which ``line`` counts, so its parts follow each other when written.
     Parties closed as non-reportable or not for leasing are left out."""
     utc_session(spark)
     return tour_event_export_frame(Tables(spark, root), ctx)

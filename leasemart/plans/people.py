@@ -17,6 +17,7 @@ from leasemart.functions import payloads as P
 from leasemart.functions.timecols import boundary_diff, local_date, local_time
 from leasemart.operators.graph import components
 from leasemart.operators.picks import first_per_key, last_per_key
+from leasemart.operators.temporal import spans_at
 from leasemart.plans import base
 from leasemart.sources.tables import Tables
 
@@ -45,9 +46,9 @@ def person_contacts_frame(t: Tables) -> DataFrame:
     rows = rows.join(inbound, "person_id", "left")
     return rows.select(
         "person_id", "party_id", full.alias("full_name"),
-        F.split_part(full, F.lit(" "), F.lit(1)).alias("first_name"),
-        F.split_part(full, F.lit(" "), F.lit(2)).alias("middle_name"),
-        F.split_part(full, F.lit(" "), F.lit(3)).alias("last_name"),
+        F.coalesce(F.split_part(full, F.lit(" "), F.lit(1)), F.lit("")).alias("first_name"),
+        F.coalesce(F.split_part(full, F.lit(" "), F.lit(2)), F.lit("")).alias("middle_name"),
+        F.coalesce(F.split_part(full, F.lit(" "), F.lit(3)), F.lit("")).alias("last_name"),
         "email", "phone",
         F.coalesce(F.col("last_inbound"), F.lit(NO_INBOUND).cast("timestamp")).alias("last_inbound"),
     )
@@ -280,3 +281,20 @@ def boundary_differences(spark: SparkSession, root: str,
                     boundary_diff("minute", a, b).alias("minutes"),
                     boundary_diff("hour", a, b).alias("hours"),
                     boundary_diff("day", a, b).alias("days"))
+
+
+def tour_open_holds(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Every hold that was open on a toured unit when the tour began, so that agents don't show units that are taken.
+
+    One row per tour, unit and hold; a unit may be held several times at once.
+    own_hold tells whether the tour's own party holds it.
+    """
+    utc_session(spark)
+    t = Tables(spark, root)
+    tours = base.tours(t).select(F.col("id").alias("task_id"), "party_id", "tour_start",
+                                 F.explode(F.array_distinct("inventories")).alias("inventory_id"))
+    holds = t.unit_hold.select(F.col("id").alias("hold_id"), F.col("party_id").alias("hold_party_id"), "inventory_id",
+                               "reason", "start_date", "end_date")
+    found = spans_at(tours, holds, key="inventory_id", ts="tour_start", start="start_date", end="end_date")
+    return found.select("task_id", "inventory_id", "hold_id", "tour_start", "hold_party_id", "reason",
+                        (F.col("hold_party_id") == F.col("party_id")).alias("own_hold"))

@@ -21,7 +21,8 @@ inb AS (
 ),
 n AS (SELECT r.*, trim(regexp_replace(r.full_name, ' +', ' ', 'g')) AS fn FROM rows r)
 SELECT n.person_id, n.party_id, n.fn AS full_name,
-  split_part(n.fn, ' ', 1) AS first_name, split_part(n.fn, ' ', 2) AS middle_name,
-  split_part(n.fn, ' ', 3) AS last_name, n.email, n.phone,
+  coalesce(split_part(n.fn, ' ', 1), '') AS first_name,
+  coalesce(split_part(n.fn, ' ', 2), '') AS middle_name,
+  coalesce(split_part(n.fn, ' ', 3), '') AS last_name, n.email, n.phone,
   coalesce(i.last_inbound, TIMESTAMPTZ '1900-01-01 00:00:00+00') AS last_inbound
 FROM n LEFT JOIN inb i ON i.person_id = n.person_id

@@ -1,16 +1,17 @@
 """Data-quality report over the raw tables: row counts, NULL keys, repeated
 keys, fully repeated rows and keys whose rows disagree.
 
-Each table is grouped once by all of its columns (map-side combining folds
-exact copies before the shuffle), then the distinct rows are grouped by id.
-Only one small row per table ever leaves the executors.
+Each table is grouped once by id and by a digest of all its columns (map-side
+combining folds exact copies before the shuffle), then the distinct rows are
+grouped by id. No text is moved, and only one small row per table ever leaves
+the executors.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
@@ -23,6 +24,18 @@ CHECKED_TABLES = (
 )
 
 
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that together tell the rows of ``df`` apart.
+
+    Hashing skips NULLs, so the pattern of NULLs is hashed as well, and nested
+    columns are hashed as JSON text, in which their NULLs show.
+    """
+    nested = ("array", "struct", "map")
+    values = [F.to_json(F.col(f"`{c}`")) if kind.startswith(nested) else F.col(f"`{c}`") for c, kind in df.dtypes]
+    missing = [v.isNull() for v in values]
+    return [F.xxhash64(F.lit(seed), *values, *missing).alias(f"_digest_{seed}") for seed in (1, 2)]
+
+
 def table_key_checks(df: DataFrame, name: str, key: str = "id") -> DataFrame:
     """One row of key statistics for ``df`` keyed by ``key``.
 
@@ -30,7 +43,7 @@ def table_key_checks(df: DataFrame, name: str, key: str = "id") -> DataFrame:
     non-NULL keys on more than one row; repeated_rows: rows minus distinct
     whole rows; conflicting_keys: distinct non-NULL keys whose rows differ.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    whole = df.select(key, *row_digest(df)).groupBy(key, "_digest_1", "_digest_2").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = whole.groupBy(key).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(

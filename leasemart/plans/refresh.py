@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.plans import (
-    agents, calls, comms, dims, funnel, inventory, leases, marketing, party_facts, people, screening,
+    access, agents, calls, comms, dims, funnel, inventory, leases, marketing, party_facts, people, screening,
 )
 from leasemart.plans.funnel import party_milestones_frame
+from leasemart.sources.sinks import write_bucketed
 from leasemart.sources.tables import Tables
 
 Job = Callable[[SparkSession, str, RunContext], DataFrame]
@@ -39,6 +40,12 @@ Job = Callable[[SparkSession, str, RunContext], DataFrame]
 REFRESH_ORDER: list[tuple[str, Job]] = [
     ("property_dim", dims.property_dim),
     ("date_dimension", dims.date_dimension),
+    ("user_roles", access.user_roles),
+    ("team_dim", access.team_dim),
+    ("user_dim", access.user_dim),
+    ("user_property_access", access.user_property_access),
+    ("team_property_campaigns", access.team_property_campaigns),
+    ("source_list", marketing.source_list),
     ("owner_history", calls.owner_history),
     ("party_milestones", funnel.party_milestones),
     ("lead_scores", funnel.lead_scores),
@@ -50,6 +57,7 @@ REFRESH_ORDER: list[tuple[str, Job]] = [
     ("party_channel_mix", comms.party_channel_mix),
     ("tour_facts", people.tour_facts),
     ("tour_scores", people.tour_scores),
+    ("tour_open_holds", people.tour_open_holds),
     ("task_facts", people.task_facts),
     ("person_contacts", people.person_contacts),
     ("contact_identities", people.contact_identities),
@@ -72,6 +80,7 @@ REFRESH_ORDER: list[tuple[str, Job]] = [
     ("applicant_types", screening.applicant_types),
     ("person_screening_history", screening.person_screening_history),
     ("screening_turnaround", screening.screening_turnaround),
+    ("person_applications", screening.person_applications),
     ("party_facts", party_facts.party_facts),
     ("active_lease_party_facts", party_facts.active_lease_party_facts),
     ("active_lease_by_unit", party_facts.active_lease_by_unit),
@@ -87,31 +96,52 @@ REFRESH_ORDER: list[tuple[str, Job]] = [
     ("sales_cycle", funnel.sales_cycle),
     ("sales_stages", funnel.sales_stages),
     ("reporting_months", funnel.reporting_months),
+    ("import_marketing_spend", marketing.import_marketing_spend),
     ("marketing_spend_monthly", marketing.marketing_spend_monthly),
     ("marketing_roi", marketing.marketing_roi),
     ("agent_scorecard", agents.agent_scorecard),
 ]
 
+# Tables with one row per party. They are bucketed by it, so reports that join
+# them shuffle nothing.
+PARTY_TABLES = ("party_milestones", "lead_scores", "party_channel_mix", "party_facts", "active_lease_party_facts")
+
 
 def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path: str,
                    ctx: RunContext = DEFAULT_CONTEXT,
-                   tables: list[tuple[str, Job]] | None = None) -> DataFrame:
+                   tables: list[tuple[str, Job]] | None = None,
+                   regions: DataFrame | None = None, sources: DataFrame | None = None) -> DataFrame:
     """Build every table of ``tables`` (default: all) from the raw tables at
     ``root`` into a new run folder under ``out_root``, merge the run day's
     inventory snapshot into the history at ``history_path``, write the reports
-    drawn from the history, and return one row per table written: name, path and row count."""
+    drawn from the history, and return one row per table written: name, path and row count.
+
+    ``regions`` (name, legal_name, region) and ``sources`` (source, category)
+    are the tenant's own mappings; with them, property_regions and
+    source_translation are written, too. The tables of PARTY_TABLES are also
+    catalog tables, named <table>__<run>.
+    """
     utc_session(spark)
     stamp = ctx.as_of_utc.strftime("%Y%m%dT%H%M%S")
-    run_dir = os.path.join(out_root.rstrip("/"), f"run={stamp}-{uuid.uuid4().hex[:8]}")
+    run = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    run_dir = os.path.join(out_root.rstrip("/"), f"run={run}")
+    tables = list(tables or REFRESH_ORDER)
+    if regions is not None:
+        tables.append(("property_regions", lambda s, r, c: dims.property_regions(s, r, regions, c)))
+    if sources is not None:
+        tables.append(("source_translation", lambda s, r, c: dims.source_translation(s, r, sources, c)))
     written = []
     # party milestones feed most funnel tables and party_facts; persisted once,
     # Spark's cache manager substitutes them into every later plan that builds
     # the same frame (one row per party, so the cache stays small)
     shared = [party_milestones_frame(Tables(spark, root), ctx).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        for name, job in tables or REFRESH_ORDER:
+        for name, job in tables:
             path = f"{run_dir}/{name}"
-            job(spark, root, ctx).write.mode("errorifexists").parquet(path)
+            if name in PARTY_TABLES:
+                write_bucketed(job(spark, root, ctx), path, f"{name}__{run.replace('-', '_')}", "party_id")
+            else:
+                job(spark, root, ctx).write.mode("errorifexists").parquet(path)
             written.append((name, path))
     finally:
         for df in shared:
@@ -139,8 +169,10 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
     return out.withColumn("run_at", F.lit(ctx.as_of_utc).cast("timestamp"))
 
 
-def tenant_refresh(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+def tenant_refresh(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT,
+                   regions: DataFrame | None = None, sources: DataFrame | None = None) -> DataFrame:
     """A full refresh of the example run into a new folder under the cluster's
     shared checkpoint folder, with a new inventory history."""
     base_dir = os.path.join(shared_folder(spark), f"tenant-refresh-{uuid.uuid4().hex[:12]}")
-    return refresh_tenant(spark, root, f"{base_dir}/tables", f"{base_dir}/inventory_history", ctx)
+    return refresh_tenant(spark, root, f"{base_dir}/tables", f"{base_dir}/inventory_history", ctx,
+                          regions=regions, sources=sources)

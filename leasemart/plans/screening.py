@@ -53,9 +53,11 @@ def responses(t: Tables, where: Column | None = None) -> DataFrame:
     with criteria parsed and the credit score.
 
     The score is the vendor's number; text (such as no credit file), absence
-    or no raw response give 0.
+    or no raw response give 0. The raw response is parsed before repeated rows
+    are dropped, so it is never shuffled.
     """
-    s = t.screening_response if where is None else t.where("screening_response", where)
+    s = t.raw("screening_response")
+    s = s if where is None else s.filter(where)
     v = F.try_parse_json(F.col("raw_response"))
     score = F.try_variant_get(v, "$.ApplicantScreening.CreditScore", "variant")
     kind = F.schema_of_variant(score)
@@ -64,10 +66,10 @@ def responses(t: Tables, where: Column | None = None) -> DataFrame:
                | kind.startswith("SMALLINT") | kind.startswith("TINYINT"))
     credit = F.when(numeric, F.try_variant_get(score, "$", "double"))
     return s.select(
-        "*",
+        *(c for c in s.columns if c not in ("raw_response", "criteria_result")),
         P.parse("criteria_result", P.CRITERIA).alias("criteria"),
         F.coalesce(F.floor(credit).cast("int"), F.lit(0)).alias("credit_score"),
-    )
+    ).dropDuplicates(["id"])
 
 
 def recent(df: DataFrame, ctx: RunContext) -> DataFrame:
@@ -103,7 +105,7 @@ def screening_details(spark: SparkSession, root: str,
     utc_session(spark)
     t = Tables(spark, root)
     req = recent(requests(t), ctx)
-    resp = responses(t)
+    resp = responses(t).select("id", "submission_request_id", "status", "application_decision", "created_at", "criteria")
     complete = resp.filter(F.col("status") == "Complete")
     first_complete = first_per_key(complete, "submission_request_id", ["created_at", "id"])
     kept = resp.filter(F.col("status") != "Complete").unionByName(
@@ -251,6 +253,33 @@ def applicant_member_match(spark: SparkSession, root: str,
         "request_id", "applicant_id", "member_id", "person_id")
 
 
+def person_applications(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Per current party member that a screening request names: type and income
+    in the latest such request, and the credit score of the latest complete
+    response (0 without a numeric score, NULL without a response).
+
+    Members are matched by name within the party, as in applicant_member_match.
+    Employers, disclosures and documents are not among the raw tables.
+    """
+    utc_session(spark)
+    t = Tables(spark, root)
+    a = F.col("a")
+    named = requests(t).select("id", "party_id", "party_application_id", "created_at", F.explode("applicants").alias("a")).select(
+        F.col("id").alias("request_id"), "party_id", "party_application_id", "created_at", a["type"].alias("applicant_type"),
+        a["grossIncome"].cast("double").alias("gross_income"),
+        _no_spaces(F.concat_ws("", a["firstName"], a["middleName"], a["lastName"])).alias("name_key"))
+    members = t.party_member.filter("end_date IS NULL AND full_name IS NOT NULL").select(
+        F.col("id").alias("member_id"), "person_id", "party_id", _no_spaces(F.col("full_name")).alias("name_key"))
+    scores = responses(t, F.col("status") == "Complete").groupBy(F.col("submission_request_id").alias("request_id")).agg(
+        F.max(F.struct("created_at", "id", "credit_score")).alias("scored"))
+    rows = named.join(members, ["party_id", "name_key"]).join(scores, "request_id", "left")
+    latest = F.struct("party_application_id", "applicant_type", "gross_income")
+    return (rows.groupBy("member_id", "person_id", "party_id")
+            .agg(F.max_by(latest, F.struct("created_at", "request_id")).alias("latest"), F.max("scored").alias("scored"))
+            .select("member_id", "person_id", "party_id", "latest.*", "scored.credit_score",
+                    F.col("scored.created_at").alias("scored_at")))
+
+
 def screening_criteria_results(spark: SparkSession, root: str,
                                ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """One row per response and criterion code with pass/fail and denial class."""

@@ -12,7 +12,7 @@ TABLES = (
     "property_site", "leasing_party", "party_member", "party_task", "communication_log",
     "unit_inventory", "unit_hold", "lease_quote", "quote_promotion", "lease_contract",
     "screening_request", "screening_response", "crm_user", "party_owner_log",
-    "marketing_spend_upload",
+    "marketing_spend_upload", "team",
 )
 
 

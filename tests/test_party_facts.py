@@ -82,3 +82,40 @@ def test_active_lease_party_facts_cover_active_parties(spark, root):
                            ).fetchone()[0]
     assert df.count() == n == df.select("party_id").distinct().count()
     assert df.filter(F.col("workflow_name") != "activeLease").count() == 0
+
+
+def test_party_facts_sales_columns_match_sql(spark, root):
+    columns = ["party_id", "initial_channel", "forecast_weight", "fully_qualified", "wants_studio", "wants_two", "wants_unknown",
+               "applied_local", "days_tour_to_application", "days_application_to_signing", "days_tour_to_signing",
+               "held_manually", "held_automatically", "first_agent_contact_local"]
+    got = rows_of_spark(pf.party_facts(spark, root).select(*columns))
+    as_of = f"TIMESTAMPTZ '{DEFAULT_CONTEXT.as_of_utc}+00'"
+    sql = f"""
+    WITH z AS (SELECT l.*, coalesce(s.timezone, '{DEFAULT_CONTEXT.tenant_zone}') AS zone,
+                 qualification_questions AS q, coalesce(json_array_length(qualification_questions, '$.numBedrooms'), 0) AS beds
+               FROM leasing_party l LEFT JOIN property_site s ON s.id = l.assigned_property_id),
+    a AS (SELECT party_id, min(created_at) AS applied FROM screening_request GROUP BY 1),
+    h AS (SELECT party_id, bool_or(reason = 'manual') AS manual, bool_or(reason = 'automatic') AS auto FROM unit_hold GROUP BY 1),
+    c AS (SELECT p AS party_id, min(created_at) AS first FROM (SELECT *, unnest(parties) AS p FROM communication_log)
+          WHERE type = 'ContactEvent' OR (direction = 'out' AND type IN ('Call', 'Email', 'Sms', 'Web'))
+            OR (type = 'Call' AND NOT CAST(message->>'$.isMissed' AS BOOLEAN) AND NOT CAST(message->>'$.isVoiceMail' AS BOOLEAN))
+          GROUP BY 1),
+    x AS (SELECT m.*, z.zone, z.q, z.beds, z.metadata->>'$.firstContactChannel' AS channel, timezone(z.zone, a.applied) AS applied,
+            h.manual, h.auto, timezone(z.zone, c.first) AS first_contact,
+            date_diff('day', CAST(m.created_local AS DATE), CAST(timezone(z.zone, {as_of}) AS DATE)) AS age
+          FROM ({reference_sql('party_milestones', DEFAULT_CONTEXT)}) m JOIN z ON z.id = m.party_id
+          LEFT JOIN a ON a.party_id = m.party_id LEFT JOIN h ON h.party_id = m.party_id LEFT JOIN c ON c.party_id = m.party_id)
+    SELECT party_id,
+      CASE WHEN channel IN ('ContactEvent', 'Walk-in') THEN 'Walk-In' WHEN channel IN ('Sms', 'Call') THEN 'Phone' ELSE 'Digital' END,
+      CASE WHEN age > 20 THEN 0.25 WHEN age > 15 THEN 0.5 WHEN age > 10 THEN 0.75 WHEN age <= 10 THEN 1 END,
+      coalesce(q->>'$.cashAvailable' IN ('YES', 'NO')
+        AND q->>'$.moveInTime' IN ('NEXT_4_WEEKS', 'NEXT_2_MONTHS', 'NEXT_4_MONTHS', 'BEYOND_4_MONTHS')
+        AND q->>'$.groupProfile' NOT IN ('', 'NOT_YET_DETERMINED') AND beds > 0, false),
+      coalesce(list_contains(CAST(q->'$.numBedrooms' AS VARCHAR[]), 'STUDIO'), false),
+      coalesce(list_contains(CAST(q->'$.numBedrooms' AS VARCHAR[]), 'TWO'), false), beds = 0, applied,
+      date_diff('day', CAST(first_tour_local AS DATE), CAST(applied AS DATE)),
+      date_diff('day', CAST(applied AS DATE), CAST(signed_local AS DATE)),
+      date_diff('day', CAST(first_tour_local AS DATE), CAST(signed_local AS DATE)),
+      coalesce(manual, false), coalesce(auto, false), first_contact
+    FROM x"""
+    assert got == rows_of_sql(duck(root), sql)

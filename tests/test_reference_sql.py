@@ -41,7 +41,9 @@ JOBS = {
     "import_marketing_spend": "marketing", "marketing_spend_monthly": "marketing",
     "marketing_roi": "marketing", "agent_scorecard": "agents", "tour_scores": "people",
     "contact_identities": "people", "lease_noncompliance": "leases",
-    "three_day_compliance": "leases",
+    "three_day_compliance": "leases", "tour_open_holds": "people", "user_roles": "access",
+    "team_dim": "access", "user_dim": "access", "user_property_access": "access",
+    "team_property_campaigns": "access", "source_list": "marketing", "person_applications": "screening",
 }
 
 

@@ -35,11 +35,27 @@ def test_refresh_order_builds_inputs_first():
     assert names.index("party_facts") > names.index("lead_scores")
 
 
+def test_refresh_writes_the_mapped_tables_and_buckets_party_tables(spark, data_dir):
+    root, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="refresh-")
+    regions = spark.createDataFrame([("x", "X", "North")], "name string, legal_name string, region string")
+    sources = spark.createDataFrame([("Zillow", "Internet")], "source string, category string")
+    jobs = [("party_milestones", funnel.party_milestones), ("lead_scores", funnel.lead_scores)]
+    rows = {r.table_name: r for r in refresh_tenant(
+        spark, root, out, os.path.join(out, "history"), DEFAULT_CONTEXT, jobs, regions, sources).collect()}
+    assert rows["property_regions"].row_count == dims.property_regions(spark, root, regions).count() > 0
+    assert rows["source_translation"].row_count > 0
+    run = os.path.basename(os.path.dirname(rows["lead_scores"].path)).removeprefix("run=").replace("-", "_")
+    both = spark.table(f"party_milestones__{run}").hint("merge").join(spark.table(f"lead_scores__{run}"), "party_id")
+    assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+    assert both.count() == rows["lead_scores"].row_count
+
+
 def test_full_refresh_writes_every_table(spark, data_dir):
     rows = {r.table_name: r.row_count for r in
             tenant_refresh(spark, os.path.join(data_dir, "sf0.001")).collect()}
     from_history = {"inventory_history", "snapshot_dates", "daily_unit_stats", "monthly_unit_stats",
                     "daily_occupancy"}
     assert set(rows) == {n for n, _ in REFRESH_ORDER} | from_history
+    assert not {"property_regions", "source_translation"} & set(rows)  # no mappings were given
     assert rows["party_facts"] == rows["party_milestones"] > 0
     assert rows["daily_unit_stats"] == rows["daily_occupancy"] > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from leasemart.operators.temporal import asof_join, point_in_interval_join
+from leasemart.operators.temporal import asof_join, point_in_interval_join, previous_in_key, spans_at
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -123,3 +123,36 @@ def test_strict_forward_self_asof_gives_next_row(spark):
         best = min(later) if later else (None, None, None)
         expected.append((rid, k, t, v, best[1], best[2]))
     assert out == sorted(expected, key=repr)
+
+
+def test_previous_row_matches_brute_force(spark):
+    for seed in range(2):
+        rows = [r for r in _rows(150, 0, seed)[0] if r[1] and r[2]]
+        df = spark.createDataFrame(rows, "id string, k string, t timestamp").repartition(4)
+        for bucket in (3600 * 5, 86400 * 30):
+            got = {r.id: r.prev_id for r in previous_in_key(df, "k", "t", "id", ["id", "t"], bucket_seconds=bucket).collect()}
+            want = {}
+            for key in {r[1] for r in rows}:
+                own = [i for _, i in sorted((t, i) for i, k, t in rows if k == key)]
+                want |= dict(zip(own, [None, *own]))
+            assert got == want
+
+
+def test_overlapping_spans_match_brute_force(spark):
+    rnd = random.Random(11)
+
+    def when():  # some before 1970, and often the same instants
+        return dt.datetime(1969, 12, 20) + dt.timedelta(hours=12 * rnd.choice([rnd.randrange(60), rnd.randrange(40_000)]))
+
+    points = [(i, rnd.choice(["hot", "hot", "a", None]), when() if i % 9 else None) for i in range(150)]
+    spans = []
+    for i in range(150):
+        start = when()
+        length = dt.timedelta(hours=rnd.choice([-12, 0, 1, 12, 36, 24 * 45, 24 * 3000]))
+        spans.append((i, rnd.choice(["hot", "hot", "a", None]), start, None if i % 7 == 0 else start + length))
+    got = spans_at(spark.createDataFrame(points, "p int, k string, t timestamp"),
+                   spark.createDataFrame(spans, "s int, k string, since timestamp, until timestamp"), "k", "t", "since", "until")
+    want = {(p, s) for p, k, t in points for s, key, since, until in spans
+            if t and k and k == key and since <= t and (until is None or t < until)}
+    found = [(r.p, r.s) for r in got.collect()]
+    assert want and sorted(found) == sorted(want)
