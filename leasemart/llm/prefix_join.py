@@ -10,16 +10,16 @@ in one order, linked texts have a common run among the first fifth of their own.
    tenths. Only texts with that many runs that occur elsewhere go on.
 3. Their runs are counted and put in order of rarity, which keeps common
    passages out of the first fifth.
-4. Texts of equal size with the same prefix form a group, listed once for each
-   run of its prefix. The place of a run bounds how much may follow it in
-   common, and so how large a partner may be. Groups without a partner of such
-   a size leave the list.
-5. Each list compares its groups with one of them. Large sets of near copies
-   are joined by that, one comparison for each. Only groups that are still apart
-   from their list's largest part are then compared with the others.
-6. Groups stand for their members: members are compared with the first one of
-   their group, and groups whose first members are not linked are expanded to
-   compare the others.
+4. Texts of equal size with the same prefix that are linked with the first of
+   them form a group, listed once for each run of its prefix. The place of a run
+   bounds how much may follow it in common, and so how large a partner may be.
+   Groups without a partner of such a size leave the list.
+5. Each list compares its groups with one of them, then those still apart from
+   the list's largest part with a few more, and so on; only what is apart after
+   that is compared with all others. Large sets of near copies are thus joined
+   by a few comparisons for each.
+6. A group is compared by its first member. Groups that are still apart after
+   that are expanded to compare the others.
 
 All comparisons count the common runs of both whole sets. Nothing is left out
 at any size, and no list is ever held by one task.
@@ -46,6 +46,7 @@ from leasemart.llm.tables import ascii_lower, documents
 from leasemart.operators.graph import components
 
 PERCENT = 80  # of all runs of two linked texts are common to both
+HUBS = (4, 32)  # entries of a list that others are compared with, round by round, before all are
 SHARED = 10  # percent of a text's runs that the first filter wants to find elsewhere
 
 
@@ -129,41 +130,50 @@ def _compared(listed: DataFrame, sets: DataFrame) -> DataFrame:
     """Comparisons within lists, until every link is found or joins what is joined already.
 
     ``listed`` has a row for each list and node: list and entry, which holds
-    node, size and largest. Returns nodes a and b, kind (of the list) and linked.
+    node, size and largest. Returns nodes a and b, and linked.
     """
     least = listed.groupBy("list").agg(F.min("entry.size").alias("least"), F.count("*").alias("n")).filter("n > 1")
     listed = written(listed.join(least, "list").filter("entry.largest >= least").select("list", "entry"), "lists")
 
     def pairs(rows: DataFrame) -> DataFrame:
         a, b = F.col("a.node"), F.col("b.node")
-        return rows.filter(_may_link("a", "b")).select(
-            F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.col("list.kind").alias("kind")).distinct()
+        return rows.filter(_may_link("a", "b")).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
     hubs = listed.groupBy("list").agg(F.min("entry").alias("a"))
     found = written(_linked(pairs(listed.withColumnRenamed("entry", "b").join(hubs, "list").filter("a.node != b.node")),
                             sets), "compared")
-    placed = _part_of("entry.node", found.filter("linked"), "part")(listed)
-    placed = written(placed, "placed-groups")
-    parts = placed.groupBy("list", "part").agg(F.count("*").alias("n"))
-    main = (parts.groupBy("list").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-            .filter("parts > 1").select("list", F.col("top.part").alias("main")))
-    mixed = placed.join(main, "list")
-    others = mixed.filter("part != main").select("list", F.col("entry").alias("a"), F.col("part").alias("part_a"))
-    rest = pairs(others.join(mixed.withColumnRenamed("entry", "b"), "list").filter("part_a != part"))
-    rest = rest.join(found.select("a", "b"), ["a", "b"], "left_anti")
-    return found.union(written(_linked(rest, sets), "compared"))
+    chance = F.pmod(F.xxhash64("b.node"), F.lit(1 << 30)) / (1 << 30)
+    for hubs in (*HUBS, None):
+        placed = written(_part_of("entry.node", found.filter("linked"), "part")(listed), "placed-groups")
+        parts = placed.groupBy("list", "part").agg(F.count("*").alias("n"))
+        main = (parts.groupBy("list").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"),
+                                          F.sum("n").alias("entries"))
+                .filter("parts > 1").select("list", F.col("top.part").alias("main"), "entries"))
+        mixed = placed.join(main, "list")
+        others = mixed.filter("part != main").select("list", F.col("entry").alias("a"), F.col("part").alias("part_a"))
+        met = mixed.withColumnRenamed("entry", "b")
+        met = met if hubs is None else met.filter(chance * F.col("entries") < hubs)
+        rest = pairs(others.join(met, "list").filter("part_a != part"))
+        rest = rest.join(found.select("a", "b"), ["a", "b"], "left_anti")
+        found = found.union(written(_linked(rest, sets), "compared"))
+    return found
 
 
 def _expanded(compared: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of members, in different components, of groups whose first members are not linked."""
-    part = _part_of("node", compared.filter("linked"), "part")
-    apart = compared.filter("kind = 1 AND NOT linked").select("a", "b")
-    alone = apart.select(F.explode(F.array("a", "b")).alias("group")).distinct().join(members, "group", "left_anti")
-    placed = written(part(members.select("group", "node").union(alone.select("group", F.col("group").alias("node")))),
-                     "members")
-    a, b = (placed.select(F.col("group").alias(x), F.col("node").alias(f"node_{x}"), F.col("part").alias(f"part_{x}"))
-            for x in "ab")
-    return (apart.join(a, "a").join(b, "b").filter("part_a != part_b AND (node_a != a OR node_b != b)")
+    """Pairs of members of groups that are still apart after their first members were compared.
+
+    ``members`` has a row for each member but the first: group (the node of the first) and node.
+    """
+    large = members.select("group").distinct()
+    apart = compared.filter("NOT linked").select("a", "b")
+    # one of both must have more members than the first
+    apart = apart.join(large.select(F.col("group").alias("a")), "a", "left_semi").union(
+        apart.join(large.select(F.col("group").alias("b")), "b", "left_semi").select("a", "b")).distinct()
+    apart = written(_part_of("a", compared.filter("linked"), "part_a")(
+        _part_of("b", compared.filter("linked"), "part_b")(apart)).filter("part_a != part_b").select("a", "b"), "groups-apart")
+    first = apart.select(F.explode(F.array("a", "b")).alias("group")).distinct().withColumn("node", F.col("group"))
+    a, b = (members.union(first).select(F.col("group").alias(x), F.col("node").alias(f"node_{x}")) for x in "ab")
+    return (apart.join(a, "a").join(b, "b").filter("node_a != a OR node_b != b")
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
@@ -179,23 +189,22 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     texts = written(described.groupBy("digest").agg(F.min("doc_id").alias("least"), F.max("size").alias("size"))
                     .withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    wanted = texts.join(_candidates(described), "digest").select("node", F.col("digest").alias("same"), "least")
+    wanted = written(texts.join(_candidates(described), "digest").select("node", F.col("digest").alias("same"), "least"),
+                     "candidates")
     one = (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("least"))
     sets = written(_runs(keyed.join(wanted, one).dropDuplicates(["node"]).select("node", "text"), False), "sets-of-runs")
 
     prefixes = written(_prefixes(sets), "prefixes")
-    groups = written(prefixes.groupBy("size", "runs").agg(F.min("node").alias("node"), F.count("*").alias("members")),
-                     "groups")
-    members = written(prefixes.join(groups.filter("members > 1").withColumnRenamed("node", "group"), ["size", "runs"])
-                      .select("group", "node", "size"), "members")
-    within = members.select(F.struct(F.lit(0).alias("kind"), F.col("group").alias("key")).alias("list"), F.struct(
-        "node", "size", F.lit((1 << 63) - 1).alias("largest")).alias("entry"))
-    between = groups.select("node", "size", F.inline("runs")).select(
-        F.struct(F.lit(1).alias("kind"), F.col("run").alias("key")).alias("list"),
-        F.struct("node", "size", "largest").alias("entry"))
-    compared = written(_compared(within.union(between), sets), "compared")
-    more = written(_linked(_expanded(compared, members), sets), "compared")
-    parts = components(compared.filter("linked").select("a", "b").union(more.filter("linked").select("a", "b")))
+    first = prefixes.groupBy("size", "runs").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    alike = prefixes.join(first, ["size", "runs"]).filter("node != a").select("a", F.col("node").alias("b"))
+    alike = written(_linked(alike, sets).filter("linked").select("a", "b"), "members")
+    groups = prefixes.join(alike.select(F.col("b").alias("node")), "node", "left_anti")
+    listed = groups.select("node", "size", F.inline("runs")).select(
+        F.col("run").alias("list"), F.struct("node", "size", "largest").alias("entry"))
+    compared = written(_compared(listed, sets), "compared")
+    members = alike.select(F.col("a").alias("group"), F.col("b").alias("node"))
+    more = written(_linked(_expanded(compared, members), sets).filter("linked"), "compared")
+    parts = components(alike.union(compared.filter("linked").select("a", "b")).union(more.select("a", "b")))
 
     classes = texts.join(parts.withColumnRenamed("node", "other"), F.col("node") == F.col("other"), "left").select(
         "digest", "least", F.coalesce("component", "node").alias("component"))
