@@ -150,6 +150,7 @@ def leases(t: Tables) -> DataFrame:
         b["quote"]["recurrenceCount"].alias("recurrence_count"),
         b["quote"]["moveInDate"].alias("move_in_text"),
         pub["unitRent"].alias("unit_rent"),
+        pub["leaseStartDate"].alias("lease_start_text"),
         P.iso_instant(pub["leaseStartDate"]).alias("lease_start_at"),
         pub["leaseEndDate"].alias("lease_end_text"),
         P.iso_instant(pub["leaseEndDate"]).alias("lease_end_at"),

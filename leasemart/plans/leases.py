@@ -287,6 +287,18 @@ def term_months(text: Column) -> Column:
     return F.coalesce(F.regexp_extract(text, r"^(\d+)", 1).try_cast("int"), F.lit(0))
 
 
+def audited_months() -> Column:
+    """A lease's term in months, 0 if it has none or one that no lease can have."""
+    months = term_months(F.col("lease_term_text"))
+    return F.when(months <= LONGEST_AUDITED_TERM, months).otherwise(0)
+
+
+def expected_end() -> Column:
+    """The last day of a lease by its start and term; NULL without a term."""
+    months = audited_months()
+    return F.when(months > 0, F.date_sub(F.add_months(F.to_date("lease_start_at"), months), 1))
+
+
 def lease_audit_frame(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
     """The audit of every executed lease; ``carry`` names further lease columns to keep."""
     el = executed_leases(t)
@@ -296,10 +308,6 @@ def lease_audit_frame(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
                                    "workflow_name")
     df = (el.withColumnRenamed("id", "lease_id").join(dec, "lease_id", "left")
           .join(party, "party_id", "left"))
-    months = term_months(F.col("lease_term_text"))
-    months = F.when(months <= LONGEST_AUDITED_TERM, months).otherwise(0)
-    start = F.to_date(F.col("lease_start_at"))
-    expected_end = F.when(months > 0, F.date_sub(F.add_months(start, months), 1))
     increased = F.col("lease_deposit") > F.lit(1.4).cast("decimal(2,1)") * F.col("quote_deposit")
     d = F.col("decision")
     exempt = (F.coalesce(F.col("is_transfer_lease"), F.lit(False))
@@ -309,7 +317,7 @@ def lease_audit_frame(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
              | F.coalesce(d.isin(*FAILING_DECISIONS), F.lit(False))
              | (d.isNull() & ~exempt))
     return df.select(
-        "lease_id", "party_id", months.alias("term_months"), expected_end.alias("expected_end"),
+        "lease_id", "party_id", audited_months().alias("term_months"), expected_end().alias("expected_end"),
         "decision", "lease_deposit", "quote_deposit", increased.alias("increased_deposit"),
         "has_guarantor", fails.alias("fails"), *carry,
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
@@ -27,14 +27,16 @@ NO_INBOUND = dt.datetime(1900, 1, 1)
 NO_TOUR_TYPE = "[No Tour Type Selected]"
 
 
-def last_inbound_by_person(t: Tables) -> DataFrame:
-    """Latest inbound message time per person id (any party)."""
-    c = t.where("communication_log", F.col("direction") == "in")
+def last_inbound_by_person(t: Tables, since: Column | None = None) -> DataFrame:
+    """Latest inbound message time per person id (any party), from ``since`` on if given."""
+    # repeated rows change no maximum, so they need not be dropped first
+    c = t.raw("communication_log").filter(F.col("direction") == "in")
+    c = c if since is None else c.filter(F.col("created_at") >= since)
     return (c.select("created_at", F.explode(F.array_distinct("persons")).alias("person_id"))
             .groupBy("person_id").agg(F.max("created_at").alias("last_inbound")))
 
 
-def person_contacts_frame(t: Tables) -> DataFrame:
+def person_contacts_frame(t: Tables, since: Column | None = None) -> DataFrame:
     pm = t.party_member
     current = last_per_key(pm.filter(F.col("end_date").isNull()), ["person_id", "party_id"],
                            ["created_at", "id"])
@@ -42,7 +44,7 @@ def person_contacts_frame(t: Tables) -> DataFrame:
     no_current = latest_any.join(current.select("person_id").distinct(), "person_id", "left_anti")
     rows = current.unionByName(no_current.withColumn("party_id", F.lit(None).cast("string")))
     full = F.trim(F.regexp_replace(F.col("full_name"), " +", " "))
-    inbound = last_inbound_by_person(t)
+    inbound = last_inbound_by_person(t, since)
     rows = rows.join(inbound, "person_id", "left")
     return rows.select(
         "person_id", "party_id", full.alias("full_name"),
@@ -62,8 +64,10 @@ def person_contacts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CO
     return person_contacts_frame(Tables(spark, root))
 
 
-def _audience_base(t: Tables) -> DataFrame:
-    pc = person_contacts_frame(t).filter(F.col("party_id").isNotNull())
+def _audience_base(t: Tables, since: Column | None = None) -> DataFrame:
+    """Current contacts with an email and their party. With ``since``, messages
+    before it are not read, and count as none."""
+    pc = person_contacts_frame(t, since).filter(F.col("party_id").isNotNull())
     pc = pc.filter(F.col("email").isNotNull() & (F.trim(F.col("email")) != ""))
     p = base.parties(t).select(F.col("id").alias("party_id"), "end_date", "close_reason_id",
                                "assigned_property_id")
@@ -82,9 +86,10 @@ def audience_new_comm(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_
     """People with an email in open or lost parties whose last inbound
     message fell within the two days up to the run time."""
     utc_session(spark)
-    a = _audience_base(Tables(spark, root))
     now = ctx.as_of_col()
-    keep = (F.col("last_inbound").between(now - F.expr("INTERVAL 2 DAYS"), now)
+    since = now - F.expr("INTERVAL 2 DAYS")
+    a = _audience_base(Tables(spark, root), since)
+    keep = (F.col("last_inbound").between(since, now)
             & (F.col("end_date").isNull() | _lost()))
     return a.filter(keep).select(*AUDIENCE_COLUMNS)
 
@@ -103,11 +108,12 @@ def audience_open_future_move_in(spark: SparkSession, root: str,
     message was 7 to 14 days before the run time."""
     utc_session(spark)
     t = Tables(spark, root)
-    a = _audience_base(t)
-    signed = t.lease_contract.filter(F.col("status") == "executed").select("party_id").distinct()
     now = ctx.as_of_col()
+    since = now - F.expr("INTERVAL 14 DAYS")
+    a = _audience_base(t, since)
+    signed = t.lease_contract.filter(F.col("status") == "executed").select("party_id").distinct()
     a = a.filter(F.col("end_date").isNull() & F.col("last_inbound").between(
-        now - F.expr("INTERVAL 14 DAYS"), now - F.expr("INTERVAL 7 DAYS")))
+        since, now - F.expr("INTERVAL 7 DAYS")))
     return a.join(signed, "party_id", "left_anti").select(*AUDIENCE_COLUMNS)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.plans import (
-    access, agents, calls, comms, dims, funnel, inventory, leases, marketing, party_facts, people, screening,
+    access, agents, calls, comms, dims, funnel, inventory, leases, marketing, party_facts, people, rents, screening,
 )
 from leasemart.plans.funnel import party_milestones_frame
 from leasemart.sources.sinks import write_bucketed
@@ -90,6 +90,7 @@ REFRESH_ORDER: list[tuple[str, Job]] = [
     ("audience_open_future_move_in", people.audience_open_future_move_in),
     ("audience_tours", people.audience_tours),
     ("inventory_facts", inventory.inventory_facts),
+    ("rent_roll", rents.rent_roll),
     ("funnel_daily", funnel.funnel_daily),
     ("funnel_monthly", funnel.funnel_monthly),
     ("conversion_rates", funnel.conversion_rates),

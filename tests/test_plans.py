@@ -9,7 +9,7 @@ import pytest
 
 from leasemart.context import written
 from leasemart.operators import temporal
-from leasemart.plans import calls, comms, quality
+from leasemart.plans import calls, comms, people, quality
 
 
 def _plan(df) -> str:
@@ -65,3 +65,8 @@ def test_message_scan_reads_only_used_columns(spark, sf001):
     schemas = [line.split("ReadSchema: ")[-1] for line in plan.splitlines()
                if "communication_log" in line and "ReadSchema: " in line]
     assert schemas and all("parties" in s and "message" not in s for s in schemas)
+
+
+def test_audiences_scan_only_the_days_they_need(spark, sf001, plans):
+    for job in (people.audience_new_comm, people.audience_open_future_move_in):
+        assert all("GreaterThanOrEqual(created_a" in line for line in scans(plans(job, spark, sf001), "communication_log"))
