@@ -1,12 +1,14 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-A source's target divided by its size says how many copies each of its
-documents should give on average. The whole part is certain: every document is
-taken that often. For the rest each document has an inclusion odds, and a
-random odds drawn from its id. Documents are ranked by random odds divided by
-inclusion odds and taken in this order until the source reaches its target.
-The result is a sample of fixed size, in words, in which documents with higher
-inclusion odds come first.
+A source's target says how many words its documents should give together. Long
+documents hold more connected text, so they are wanted more often than short
+ones: the copies wanted of a document grow with its length by LENGTH_POWER, up
+to the most that a document may give, and add up to the target. The whole part
+of that number is certain. For the rest each document has its own inclusion
+odds, and random odds drawn from its id. Documents are ranked by random odds
+divided by inclusion odds and taken in this order until the source reaches its
+target. The result is a sample of fixed size, in words, with unequal
+probabilities.
 
 The place where a source's sample ends is found in two steps, so no task ranks
 a whole source: sizes are added up in narrow ranges of the rank, and only the
@@ -32,6 +34,7 @@ from leasemart.llm.tables import documents
 WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in order of their names, repeating
 TOTAL_SHARE = 1.5  # words of the mix for each word of the corpus
 MOST_COPIES = 2  # no source and no document gives more than this times its size
+LENGTH_POWER = 0.25  # documents 16 times as long are wanted twice as often
 RANGES = 1 << 14  # parts of the rank in which sizes are added up
 
 
@@ -66,6 +69,31 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     )
 
 
+def _length_class(size: Column) -> Column:
+    """Documents of one class are at most twice as long as each other."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def wanted_copies(words: DataFrame, most_copies: float) -> DataFrame:
+    """Copies wanted of each document, by source and class of length.
+
+    ``words`` has of, length, words and the source's target. As among sources, what
+    long documents cannot give falls to shorter ones: classes are filled up from
+    the longest on, so one pass over a few rows for each source finds the level
+    of the others.
+    """
+    order = Window.partitionBy("of").orderBy(F.desc("length"))
+    rest = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    wish = F.pow(F.lit(2.0), F.col("length") * LENGTH_POWER)
+    left = F.col("target") - F.coalesce(F.sum(F.col("words") * float(most_copies)).over(before), F.lit(0.0))
+    level = F.try_divide(left, F.sum(F.col("words") * F.col("wish")).over(rest))  # NULL if only empty texts are left
+    return (words.withColumn("wish", wish).withColumn("level", level)
+            .withColumn("level", F.max("level").over(Window.partitionBy("of")))
+            .select("of", "length", F.coalesce(F.least(F.lit(float(most_copies)), F.col("level") * F.col("wish")),
+                                               F.lit(0.0)).alias("copies")))
+
+
 def _rank(copies: Column, seed: int) -> Column:
     """Random odds over inclusion odds, brought to the range from 0 to 1."""
     random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
@@ -84,25 +112,32 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     sized = written(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
                                 words.cast("long").alias("size")), "document-sizes")
-    targets = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                     weights, total_share, most_copies)
-                      .withColumn("copies", F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)))
-                      .withColumnRenamed("source", "of"), "source-targets")
-    ranked = (sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    sized = sized.withColumn("length", _length_class(F.col("size")))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
+                             weights, total_share, most_copies).withColumnRenamed("source", "of")
+    words = (sized.groupBy("source", "length").agg(F.sum("size").alias("words"))
+             .join(targets, F.col("source").eqNullSafe(F.col("of"))))
+    copies = wanted_copies(words, most_copies).withColumnsRenamed({"of": "among", "length": "long"})
+    certain = F.sum(F.col("words") * F.floor("copies")).over(Window.partitionBy("of"))
+    # a few rows for each source
+    targets = written(words.join(copies, F.col("of").eqNullSafe(F.col("among")) & (F.col("length") == F.col("long")))
+                      .select("of", "long", "source_size", "target", "copies", (F.col("target") - certain).alias("wanted")),
+                      "wanted-copies")
+    ranked = (sized.join(targets, F.col("source").eqNullSafe(F.col("of")) & (F.col("length") == F.col("long")))
               .withColumn("rank", _rank(F.col("copies"), seed))
               .withColumn("range", F.floor(F.col("rank") * RANGES)))
 
-    # words still wanted after the whole copies, and the range of the rank where they are reached
+    # the range of the rank where the words wanted besides the whole copies are reached
     upto = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = F.first("target") - F.floor(F.first("copies")) * F.first("source_size")
-    filled = (ranked.groupBy("of", "range").agg(F.sum("size").alias("words"), wanted.alias("wanted"))
+    open_ = ranked.filter(F.col("copies") < most_copies)  # the others have given all they may
+    filled = (open_.groupBy("of", "range").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
               .withColumn("before", F.coalesce(F.sum("words").over(upto), F.lit(0)))
               .filter((F.col("before") < F.col("wanted")) & (F.col("before") + F.col("words") >= F.col("wanted")))
-              .select(F.col("of").alias("ending"), F.col("range").alias("last_range"), "before", "wanted"))
+              .select(F.col("of").alias("ending"), F.col("range").alias("last_range"), "before"))
     # in that range, a document is taken if at least half of it fits
     within = (Window.partitionBy("of").orderBy("rank", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    ends = (ranked.join(filled, F.col("of").eqNullSafe(F.col("ending")) & (F.col("range") == F.col("last_range")))
+    ends = (open_.join(filled, F.col("of").eqNullSafe(F.col("ending")) & (F.col("range") == F.col("last_range")))
             .withColumn("taken_before", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
             .groupBy("of").agg(F.min(F.when(F.col("taken_before") + F.col("size") / 2 > F.col("wanted"),
                                             F.struct("rank", "doc_id"))).alias("first_out"),
@@ -114,7 +149,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     fits = F.coalesce(F.struct("rank", "doc_id") < F.col("first_out"),  # null: the whole last range fits
                       F.col("range") <= F.col("last_range"),
                       F.lit(False))
-    copies = F.floor("copies") + fits.cast("int")
+    copies = F.floor("copies") + (fits & (F.col("copies") < most_copies)).cast("int")
     return out.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
                       copies.cast("int").alias("copies"))
 

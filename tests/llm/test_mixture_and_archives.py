@@ -5,6 +5,8 @@ import io
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
+
 import corpus_pipeline
 from leasemart.context import shared_folder
 from leasemart.llm import mixture, warc
@@ -42,6 +44,24 @@ def test_sources_reach_their_targets(spark, no_docs):
     assert mixture.mix(no_docs).count() == 0
 
 
+def test_long_documents_are_taken_more_often(spark):
+    """The ranking against a plain version: whole copies first, then random odds over each document's own odds."""
+    rows = [(i, "w " * (4, 70, 1100)[i % 3], "a" if i % 5 else "b") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = mixture.mix(docs, weights=(1.0,), total_share=0.7).collect()
+    for source in ("a", "b"):
+        own = [r for r in got if rows[r.doc_id][2] == source]
+        times = {n: [r.copies for r in own if r.size == n] for n in (4, 70, 1100)}
+        share = {n: sum(c) / len(c) for n, c in times.items()}
+        # classes of length start at 4, 64 and 1024 words, so each is wanted 2 ** (4 * LENGTH_POWER) times as often
+        level = own[0].target / sum(n * len(c) * 2 ** (k * 4 * mixture.LENGTH_POWER) for k, (n, c) in enumerate(times.items()))
+        want = [level * 2 ** (k * 4 * mixture.LENGTH_POWER) for k in range(3)]
+        if max(want) < 2:
+            assert np.allclose(list(share.values()), want, atol=0.13)
+        assert share[4] < share[70] < share[1100]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 550
+
+
 def test_mix_of_odd_documents(odd_docs, odd_rows):
     got = mixture.mix(odd_docs).collect()
     assert len(got) == len(odd_rows)
