@@ -33,7 +33,7 @@ from leasemart.llm.tables import documents, small
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 1_500_000  # per worker process; beyond it the memory starts anew
+REMEMBERED_WORDS = 690_000  # per worker process; beyond it the memory starts anew, as most words occur once
 REMEMBERED_LENGTH = 100  # longer words are encoded each time
 
 
