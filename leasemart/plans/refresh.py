@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
 from leasemart.plans import (
-    access, agents, calls, comms, dims, funnel, inventory, leases, marketing, party_facts, people, rents, screening,
+    access, agents, calls, comms, dims, forecast, funnel, inventory, leases, marketing, party_facts, people, rents,
+    screening,
 )
 from leasemart.plans.funnel import party_milestones_frame
 from leasemart.sources.sinks import write_bucketed
@@ -101,6 +102,7 @@ REFRESH_ORDER: list[tuple[str, Job]] = [
     ("marketing_spend_monthly", marketing.marketing_spend_monthly),
     ("marketing_roi", marketing.marketing_roi),
     ("agent_scorecard", agents.agent_scorecard),
+    ("signing_forecast", forecast.signing_forecast),
 ]
 
 # Tables with one row per party. They are bucketed by it, so reports that join
