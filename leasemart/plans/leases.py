@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session, written
 from leasemart.functions.timecols import local_date
 from leasemart.operators.picks import extreme_with_ties, first_per_key, last_per_key
 from leasemart.operators.temporal import asof_join
@@ -85,6 +85,13 @@ def promoted_terms(t: Tables) -> DataFrame:
         "quote_id", F.col("term_length").alias("promoted_term"))
 
 
+def promoted_rent(offered: Column) -> Column:
+    """The rent of the promoted term among the ``offered`` ones."""
+    return F.get(F.transform(
+        F.filter(offered, lambda x: x["termLength"] == F.col("promoted_term")),
+        lambda x: F.coalesce(x["overwrittenBaseRent"], x["originalBaseRent"])), 0).cast(MONEY)
+
+
 def quote_facts_frame(t: Tables) -> DataFrame:
     q = base.quotes(t)
     hold = (open_holds(t).groupBy("party_id", "inventory_id")
@@ -96,15 +103,12 @@ def quote_facts_frame(t: Tables) -> DataFrame:
           .join(hold, ["party_id", "inventory_id"], "left")
           .join(promoted_terms(t), "quote_id", "left")
           .join(latest_lease_status(t), "quote_id", "left"))
-    promoted_rent = F.get(F.transform(
-        F.filter(offered, lambda x: x["termLength"] == F.col("promoted_term")),
-        lambda x: F.coalesce(x["overwrittenBaseRent"], x["originalBaseRent"])), 0)
     return df.select(
         "quote_id", "party_id", "inventory_id",
         F.size(offered).cast("int").alias("n_terms"),
         F.array_min(rent).cast(MONEY).alias("min_rent"),
         "hold_start", F.col("promoted_term").cast("int"),
-        promoted_rent.cast(MONEY).alias("promoted_rent"), "lease_status",
+        promoted_rent(offered).alias("promoted_rent"), "lease_status",
     )
 
 
@@ -156,10 +160,9 @@ def recurring_charges(spark: SparkSession, root: str,
     )
 
 
-def lease_one_time_charges(t: Tables) -> DataFrame:
+def lease_one_time_charges(leases: DataFrame) -> DataFrame:
     """One row per lease and key of its published one-time charges."""
-    lc = base.leases(t)
-    return lc.select(F.col("id").alias("lease_id"), "quote_id", "party_id",
+    return leases.select(F.col("id").alias("lease_id"), "quote_id", "party_id",
                      F.explode("one_time_charges").alias("fee_id", "c"))
 
 
@@ -167,7 +170,7 @@ def one_time_charges(spark: SparkSession, root: str,
                      ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """One row per lease and named one-time charge, deposits excluded."""
     utc_session(spark)
-    df = lease_one_time_charges(Tables(spark, root))
+    df = lease_one_time_charges(base.leases(Tables(spark, root)))
     name = F.col("c.name")
     df = df.filter(name.isNotNull() & ~F.lower(name).isin(*DEPOSIT_NAMES))
     return df.select(
@@ -211,7 +214,7 @@ def lease_charge_lookup(spark: SparkSession, root: str,
     lease's quote and the difference."""
     utc_session(spark)
     t = Tables(spark, root)
-    df = lease_one_time_charges(t).join(quote_charge_amounts(t), ["quote_id", "fee_id"], "left")
+    df = lease_one_time_charges(base.leases(t)).join(quote_charge_amounts(t), ["quote_id", "fee_id"], "left")
     lease_amount = F.col("c.amount").cast(MONEY)
     return df.select(
         "lease_id", "fee_id", lease_amount.alias("lease_amount"), "quoted_amount",
@@ -228,9 +231,9 @@ def complete_responses_by_quote(t: Tables) -> DataFrame:
     return resp.join(req, "submission_request_id").filter(F.col("quote_id").isNotNull())
 
 
-def screening_decision_frame(t: Tables) -> DataFrame:
-    leases = t.lease_contract.select(F.col("id").alias("lease_id"), "quote_id", "created_at")
-    cand = complete_responses_by_quote(t)
+def screening_decision_frame(leases: DataFrame, cand: DataFrame) -> DataFrame:
+    """Per lease, the decision among ``cand`` when it was created, and now."""
+    leases = leases.select(F.col("id").alias("lease_id"), "quote_id", "created_at")
     at = asof_join(leases, cand, key="quote_id", left_ts="created_at", right_ts="response_at",
                    left_id="lease_id", right_id="response_id",
                    right_cols=["application_decision"], prefix="c_")
@@ -251,12 +254,13 @@ def screening_decision_asof(spark: SparkSession, root: str,
     """Per lease, the latest complete screening response of its quote at or
     before the lease was created, and the latest one overall."""
     utc_session(spark)
-    return screening_decision_frame(Tables(spark, root))
+    t = Tables(spark, root)
+    return screening_decision_frame(t.lease_contract, complete_responses_by_quote(t))
 
 
-def deposits(t: Tables) -> DataFrame:
+def deposits(t: Tables, leases: DataFrame) -> DataFrame:
     """Per lease: unit deposit on the lease and the quoted amount of those fees."""
-    ch = lease_one_time_charges(t).filter(F.lower(F.col("c.name")) == "unitdeposit")
+    ch = lease_one_time_charges(leases).filter(F.lower(F.col("c.name")) == "unitdeposit")
     quoted = quote_charge_amounts(t)
     df = ch.join(quoted, ["quote_id", "fee_id"], "left")
     return df.groupBy("lease_id").agg(
@@ -271,10 +275,10 @@ def guarantor_parties(t: Tables) -> DataFrame:
             .select("party_id").distinct().withColumn("has_guarantor", F.lit(True)))
 
 
-def executed_leases(t: Tables) -> DataFrame:
-    """Executed leases with deposits (0 when none) and the party's guarantor flag."""
-    lc = base.leases(t).filter(F.col("status") == "executed")
-    dep = deposits(t)
+def executed_leases(t: Tables, leases: DataFrame) -> DataFrame:
+    """The executed ones of ``leases``, with deposits (0 when none) and the party's guarantor flag."""
+    lc = leases.filter(F.col("status") == "executed")
+    dep = deposits(t, lc)
     df = (lc.join(dep, lc["id"] == dep["lease_id"], "left").drop("lease_id")
           .join(guarantor_parties(t), "party_id", "left"))
     return (df.withColumn("lease_deposit", F.coalesce("lease_deposit", F.lit(0)).cast(MONEY))
@@ -301,9 +305,13 @@ def expected_end() -> Column:
 
 def lease_audit_frame(t: Tables, carry: tuple[str, ...] = ()) -> DataFrame:
     """The audit of every executed lease; ``carry`` names further lease columns to keep."""
-    el = executed_leases(t)
-    dec = screening_decision_frame(t).select(
-        "lease_id", F.col("decision_at_creation").alias("decision"))
+    return audited(t, executed_leases(t, base.leases(t)),
+                   screening_decision_frame(t.lease_contract, complete_responses_by_quote(t)), carry)
+
+
+def audited(t: Tables, el: DataFrame, decisions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The audit of the executed leases ``el`` by the screening ``decisions`` on them."""
+    dec = decisions.select("lease_id", F.col("decision_at_creation").alias("decision"))
     party = t.leasing_party.select(F.col("id").alias("party_id"), "is_transfer_lease",
                                    "workflow_name")
     df = (el.withColumnRenamed("id", "lease_id").join(dec, "lease_id", "left")
@@ -384,8 +392,8 @@ def three_day_compliance(spark: SparkSession, root: str,
                          | F.coalesce(F.col("days_to_sign") <= QUICK_DAYS, F.lit(False)))
 
 
-def lease_compliance_frame(t: Tables) -> DataFrame:
-    el = executed_leases(t)
+def lease_compliance_frame(t: Tables, el: DataFrame) -> DataFrame:
+    """Whether the first screening of each of the executed leases ``el`` was met."""
     req = t.screening_request.filter(F.col("quote_id").isNotNull())
     first_req = first_per_key(req, "quote_id", ["created_at", "id"], carry=["id"]).select(
         "quote_id", F.col("id").alias("request_id"))
@@ -418,23 +426,31 @@ def lease_compliance(spark: SparkSession, root: str,
     """Per executed lease, whether the first screening of its quote was met:
     approved, a guarantor present, or the advised extra deposit taken."""
     utc_session(spark)
-    return lease_compliance_frame(Tables(spark, root))
+    t = Tables(spark, root)
+    return lease_compliance_frame(t, executed_leases(t, base.leases(t)))
 
 
 def lease_facts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Lease fact table: one row per lease with its quote, unit, promoted term
     and rent, unit rent, deposits, start and computed end, screening decision
-    at creation and now, and the compliance flags of executed leases."""
+    at creation and now, and the compliance flags of executed leases.
+
+    Parsed leases, the executed ones with their deposits and complete screening
+    responses each feed several columns. They are written once and read from there.
+    """
     utc_session(spark)
     t = Tables(spark, root)
-    lc = base.leases(t)
-    qf = quote_facts_frame(t).select("quote_id", "inventory_id", "promoted_term",
-                                     "promoted_rent")
-    dec = screening_decision_frame(t).drop("quote_id")
-    audit = lease_audit_frame(t).select("lease_id", "term_months", "expected_end",
-                                        "lease_deposit", "quote_deposit",
-                                        "increased_deposit", "has_guarantor", "fails")
-    comp = lease_compliance_frame(t).select("lease_id", "passes")
+    lc = written(base.leases(t).select(
+        "id", "party_id", "quote_id", "status", "created_at", "sign_date", "unit_rent", "lease_term_text",
+        "lease_start_at", "lease_end_at", "one_time_charges"), "leases")
+    el = written(executed_leases(t, lc).drop("one_time_charges"), "executed-leases")
+    responses = written(complete_responses_by_quote(t), "complete-responses")
+    decisions = written(screening_decision_frame(lc, responses), "screening-decisions")
+    audit = audited(t, el, decisions).select(
+        "lease_id", "lease_deposit", "quote_deposit", "increased_deposit", "has_guarantor", "fails")
+    quotes = base.quotes(t).withColumnRenamed("id", "quote_id").join(promoted_terms(t), "quote_id", "left").select(
+        "quote_id", "inventory_id", F.col("promoted_term").cast("int"),
+        promoted_rent(F.col("lease_terms")).alias("promoted_rent"))
     months = term_months(F.col("lease_term_text"))
     start = F.to_date("lease_start_at")
     computed_end = F.coalesce(
@@ -444,7 +460,11 @@ def lease_facts(spark: SparkSession, root: str, ctx: RunContext = DEFAULT_CONTEX
                     "created_at", "sign_date", F.col("unit_rent").cast(MONEY).alias("unit_rent"),
                     months.alias("lease_term_months"), start.alias("lease_start"),
                     computed_end.alias("lease_end"))
-          .join(qf, "quote_id", "left").join(dec, "lease_id", "left")
-          .join(audit.drop("term_months", "expected_end"), "lease_id", "left")
-          .join(comp, "lease_id", "left"))
-    return df
+          .join(quotes, "quote_id", "left").join(decisions.drop("quote_id"), "lease_id", "left")
+          .join(audit, "lease_id", "left")
+          .join(lease_compliance_frame(t, el).select("lease_id", "passes"), "lease_id", "left"))
+    return df.select(
+        "lease_id", "party_id", "quote_id", "inventory_id", "status", "created_at", "sign_date", "unit_rent",
+        "lease_term_months", "lease_start", "lease_end", "promoted_term", "promoted_rent",
+        "response_at_creation", "decision_at_creation", "response_now", "decision_now",
+        "lease_deposit", "quote_deposit", "increased_deposit", "has_guarantor", "fails", "passes")

@@ -9,7 +9,7 @@ import pytest
 
 from leasemart.context import written
 from leasemart.operators import temporal
-from leasemart.plans import calls, comms, people, quality
+from leasemart.plans import calls, comms, forecast, leases, people, quality
 
 
 def _plan(df) -> str:
@@ -25,7 +25,7 @@ def plans(monkeypatch):
         seen.append(_plan(df))
         return written(df, name)
 
-    for module in (temporal, comms):
+    for module in (temporal, comms, forecast, leases):
         monkeypatch.setattr(module, "written", noted)
 
     def of(job, *args):
@@ -50,6 +50,16 @@ def test_previous_messages_and_response_times_read_the_log_once(spark, sf001, pl
     assert len(scans(plans(comms.response_times, spark, sf001), "communication_log")) == 1
 
 
+def test_lease_facts_parse_leases_once(spark, sf001, plans):
+    seen = plans(leases.lease_facts, spark, sf001)
+    assert len(scans(seen, "lease_contract")) == 1
+    assert all(1 <= len(scans(seen, name)) <= 2 for name in ("lease_quote", "screening_request", "screening_response"))
+
+
+def test_forecast_reads_the_log_once(spark, sf001, plans):
+    assert len(scans(plans(forecast.signing_forecast, spark, sf001), "communication_log")) == 1
+
+
 def test_raw_message_text_is_never_shuffled(spark, sf001, plans):
     """Below every exchange, the payload is parsed already."""
     for job in (comms.call_outcomes, comms.call_duration_seconds, comms.latest_comm_by_group, comms.response_times,

@@ -44,7 +44,7 @@ JOBS = {
     "three_day_compliance": "leases", "tour_open_holds": "people", "user_roles": "access",
     "team_dim": "access", "user_dim": "access", "user_property_access": "access",
     "team_property_campaigns": "access", "source_list": "marketing", "person_applications": "screening",
-    "rent_roll": "rents",
+    "rent_roll": "rents", "lease_facts": "leases",
 }
 
 
