@@ -1,11 +1,13 @@
 """Licence names and licence texts inside documents, found by their rarest words.
 
-Templates are short wordings that name a licence or open its text. An index
-holds, for every template, the word that the fewest documents contain, and its
-place in the template. Reading a document, each of these rare words is looked
-up; its place less the place in the template says where the template would
-start. Only there is the wording compared: all words of the template's key
-phrase must match, and the share of matching words is the template's score.
+Templates are licence texts, notices and names, each with key phrases that no
+copy may lack. An index holds the rarest words of every key phrase, those that
+the fewest documents contain, with their places in the phrase. Reading a
+document, each of these words is looked up; its place less the place in the
+phrase says where the phrase would start. Only where all of a phrase's rare
+words agree on a start is it compared word by word. A template is found where
+its key phrases stand about as far apart as in its text, and the share of its
+words that are there is its score.
 
 The document frequencies are counted over all documents first. Only the words
 of the templates are counted, so the counts that reach Spark's driver are as
@@ -17,8 +19,9 @@ of any length. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,42 +35,74 @@ _WORDS_ONLY = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(rang
 
 
 class Template(NamedTuple):
-    """A wording that stands for a licence. ``key`` must be a part of ``text``."""
+    """A wording that stands for a licence. Each of ``keys`` must be a part of ``text``, and of a document that has it."""
 
     label: str
     text: str
-    key: str
+    keys: tuple[str, ...]
+
+
+def name(label: str, text: str) -> Template:
+    """A template that has to be there word by word."""
+    return Template(label, text, (text,))
 
 
 # Names of licences; a document that has one names the licence.
 NAMES = [
-    Template("gpl", "gnu general public license", "gnu general public license"),
-    Template("apache", "apache license", "apache license"),
-    Template("cc-by", "cc by", "cc by"),
-    Template("mit", "mit license", "mit license"),
+    name("gpl", "gnu general public license"),
+    name("apache", "apache license"),
+    name("cc-by", "cc by"),
+    name("mit", "mit license"),
 ]
-# Opening words of the licences' own texts and notices, and names of further licences.
+# The licences' own texts and notices, and names of further licences.
 TEXTS = [
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this"
-             " software and associated documentation files", "permission is hereby granted free of charge"),
-    Template("apache", "licensed under the apache license version 2 0 the license you may not use this file"
-             " except in compliance with the license", "you may not use this file except in compliance"),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms"
-             " of the gnu general public license", "you can redistribute it and or modify it"),
-    Template("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
-    Template("agpl", "gnu affero general public license", "gnu affero general public license"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are"
-             " permitted", "redistribution and use in source and binary forms"),
-    Template("bsd", "bsd license", "bsd license"),
-    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or"
-             " without fee is hereby granted", "permission to use copy modify and or distribute"),
-    Template("mpl", "mozilla public license", "mozilla public license"),
-    Template("cc-by-nc", "cc by nc", "cc by nc"),
-    Template("cc-by-sa", "cc by sa", "cc by sa"),
-    Template("cc0", "cc0 1 0 universal", "cc0 1 0 universal"),
-    Template("unlicense", "this is free and unencumbered software released into the public domain",
-             "free and unencumbered software"),
+    Template("mit", """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.""", ("permission is hereby granted free of charge",)),
+    Template("apache", """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+        required by applicable law or agreed to in writing, software distributed under the License is distributed on
+        an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+             ("you may not use this file except in compliance",)),
+    Template("gpl", """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version.""", ("you can redistribute it and or modify it", "gnu general public license")),
+    Template("lgpl", """
+        This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation.""",
+             ("you can redistribute it and or modify it", "gnu lesser general public license")),
+    Template("bsd", """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer.""", ("redistribution and use in source and binary forms",)),
+    Template("bsd-3-clause", """
+        Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution. Neither the
+        name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.""",
+             ("redistributions in binary form must reproduce", "neither the name of", "endorse or promote products")),
+    Template("isc", """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+             ("permission to use copy modify and or distribute",)),
+    Template("unlicense", "This is free and unencumbered software released into the public domain.",
+             ("free and unencumbered software",)),
+    name("lgpl", "gnu lesser general public license"),
+    name("agpl", "gnu affero general public license"),
+    name("bsd", "bsd license"),
+    name("mpl", "mozilla public license"),
+    name("cc-by-nc", "cc by nc"),
+    name("cc-by-sa", "cc by sa"),
+    name("cc0", "cc0 1 0 universal"),
 ]
+ANCHORS = 3  # words of a key phrase that are indexed, its rarest ones
+SLACK = 20  # words by which key phrases may be nearer or farther than in the template, where names are filled in
 
 
 def words_of(text: str) -> list[bytes]:
@@ -92,28 +127,56 @@ def document_frequencies(docs: DataFrame, templates: Iterable[Template]) -> dict
 
 
 class TemplateIndex:
-    """Postings of each template's rarest word: the template and the word's place in it."""
+    """Postings of the rarest words of every key phrase: the phrase and the word's place in it."""
 
     def __init__(self, templates: Iterable[Template], frequency: Mapping[bytes, int]):
-        self.postings: dict[bytes, list] = {}
+        self.templates = []
+        self.anchors: dict[tuple, list[tuple[bytes, int]]] = {}  # of each key phrase, the rarest word first
         for t in templates:
-            words, key = words_of(t.text), words_of(t.key)
-            at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-            place = min(range(at, at + len(key)), key=lambda i: (frequency.get(words[i], 0), words[i], i))
-            self.postings.setdefault(words[place], []).append((t.label, words, place, at, key))
+            words, keys = words_of(t.text), [tuple(words_of(k)) for k in t.keys]
+            places = [next(i for i in range(len(words)) if tuple(words[i:i + len(k)]) == k) for k in keys]
+            self.templates.append((t.label, Counter(words), len(words), list(zip(keys, places))))
+            for k in keys:
+                rarest = sorted(range(len(k)), key=lambda i: (frequency.get(k[i], 0), k[i], i))[:ANCHORS]
+                self.anchors[k] = [(k[i], i) for i in rarest]
+        self.indexed = {w for anchors in self.anchors.values() for w, _ in anchors}
+
+    def phrases(self, words: list[bytes]) -> dict[tuple, list[int]]:
+        """Where each key phrase stands.
+
+        Every place of an indexed word implies a start of the phrase. Only
+        starts that all of its indexed words imply are compared word by word.
+        """
+        where: dict[bytes, list[int]] = {}
+        for i, w in enumerate(words):
+            if w in self.indexed:
+                where.setdefault(w, []).append(i)
+        found = {}
+        for phrase, anchors in self.anchors.items():
+            if all(w in where for w, _ in anchors):
+                (rarest, place), *others = anchors
+                starts = {i - place for i in where[rarest]}
+                for w, place in others:
+                    starts.intersection_update([i - place for i in where[w]])
+                found[phrase] = sorted(i for i in starts if i >= 0 and tuple(words[i:i + len(phrase)]) == phrase)
+        return found
 
     def find(self, words: list[bytes]) -> list[tuple[int, str, float]]:
-        """(start, label, share of the template's words that match) of every template found."""
-        rare, found = self.postings, []
-        for i in [i for i, w in enumerate(words) if w in rare]:
-            for label, wording, place, at, key in rare[words[i]]:
-                start = i - place
-                if start + at >= 0 and words[start + at:start + at + len(key)] == key:
-                    same = sum(words[start + k] == w for k, w in enumerate(wording)
-                               if 0 <= start + k < len(words))
-                    found.append((max(start, 0), label, same / len(wording)))
+        """(start, label, share of the template's words that are there) of every template found."""
+        phrases, found = self.phrases(words), []
+        for label, wording, length, ((first, at), *others) in self.templates:
+            for i in phrases.get(first, ()):
+                start = i - at
+                if all(self._near(phrases.get(k, ()), start + place) for k, place in others):
+                    there = Counter(words[max(start, 0):max(start, 0) + length]) & wording
+                    found.append((max(start, 0), label, there.total() / length))
         return sorted(found)
 
+    @staticmethod
+    def _near(places: Sequence[int], expected: int) -> bool:
+        k = bisect_left(places, expected - SLACK)
+        return k < len(places) and places[k] <= expected + SLACK
+
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """The licences of every document.
@@ -122,7 +185,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     first_word and last_word, the smallest and largest of these places (words
     count from 0; null without any); base_labels, the licences named; labels,
     these and those found by their texts; score, the best share of a
-    template's words that match (0 without any).
+    template's words that are there (0 without any).
     """
     frequency = document_frequencies(docs, [*NAMES, *TEXTS])
 
