@@ -157,14 +157,19 @@ def truth(prior: float, rates: dict[str, tuple[float, float]]) -> Column:
     return odds / (1 + odds)
 
 
-def train_classifier(votes: DataFrame, probability: Column) -> dict[str, dict[str, float]]:
-    """Log odds of a true span for each value of each feature, from the spans' probabilities."""
+def train_classifier(votes: DataFrame, probability: Column) -> tuple[float, dict[str, dict[str, float]]]:
+    """Log odds of a true span before its features are seen, and what each value of each feature adds.
+
+    A value adds the log of how much more often true spans have it than false
+    ones. Spans count by their ``probability`` of being true.
+    """
+    yes, no = F.sum(probability * F.col("n")), F.sum((1 - probability) * F.col("n"))
+    prior = votes.agg(F.log((F.coalesce(yes, F.lit(0)) + 1) / (F.coalesce(no, F.lit(0)) + 1)).alias("w")).first()["w"]
     weights = {}
     for f in ("kind", "length", "parted"):
-        yes, no = F.sum(probability * F.col("n")), F.sum((1 - probability) * F.col("n"))
         rows = votes.groupBy(F.col(f).cast("string").alias("value")).agg(F.log((yes + 1) / (no + 1)).alias("w")).collect()
-        weights[f] = {r["value"]: r["w"] for r in rows}
-    return weights
+        weights[f] = {r["value"]: r["w"] - prior for r in rows}
+    return prior, weights
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -177,12 +182,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = written(find_spans(docs), "spans")
     each = found.select(F.explode("found").alias("s")).select("s.*")
     votes = written(each.groupBy("kind", "length", "parted", *LABELERS).agg(F.count("*").alias("n")), "span-votes")
-    weights = train_classifier(votes, truth(*labeler_reliability(votes)))
+    prior, weights = train_classifier(votes, truth(*labeler_reliability(votes)))
 
     def accepted(s: Column) -> Column:
         score = [reduce(lambda rest, item: F.when(s[f].cast("string") == item[0], item[1]).otherwise(rest),
                         values.items(), F.lit(0.0)) for f, values in weights.items()]
-        return s["certain"] | (s["kind"].isin([k.name for k in PROPOSED]) & (reduce(add, score) > 0))
+        return s["certain"] | (s["kind"].isin([k.name for k in PROPOSED]) & (reduce(add, score, F.lit(prior)) > 0))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -43,6 +43,50 @@ def test_checked_spans_equal_a_plain_search(spark):
         assert [got[i][f"n_{k}"] for k in PATTERNS] == [sum(s.startswith(k) for s in spans) for k in PATTERNS]
 
 
+def test_classifier_adds_the_prior_once(spark):
+    """Log odds from counts, against Bayes' rule worked out by hand."""
+    rows = [("credential", 2, True, 30, 0.9), ("credential", 4, True, 10, 0.2), ("local_phone", 1, False, 60, 0.1)]
+    votes = spark.createDataFrame(rows, "kind string, length int, parted boolean, n long, p double")
+    prior, weights = personal_data.train_classifier(votes, F.col("p"))
+
+    def odds(kept):
+        return (sum(n * p for *_, n, p in kept) + 1) / (sum(n * (1 - p) for *_, n, p in kept) + 1)
+
+    assert np.isclose(prior, np.log(odds(rows)))
+    for k, f in enumerate(("kind", "length", "parted")):
+        for value in {r[k] for r in rows}:
+            want = np.log(odds([r for r in rows if r[k] == value]) / odds(rows))
+            assert np.isclose(weights[f][str(value).lower() if f == "parted" else str(value)], want)
+
+
+def test_key_phrases_equal_a_plain_search():
+    """Starts on which rare words agree, against a comparison at every place, whatever words are rare."""
+    random.seed(5)
+    vocabulary = ["gnu", "general", "public", "license", "lesser", "cc", "by", "nc", "mit", "x"]
+    for _ in range(200):
+        index = licenses.TemplateIndex(licenses.NAMES + licenses.TEXTS, {w.encode(): random.randrange(9) for w in vocabulary})
+        words = [w.encode() for w in random.choices(vocabulary, k=random.randrange(300))]
+        for _ in range(random.randrange(5)):
+            at = random.randrange(len(words) + 1)
+            words[at:at] = random.choice(list(index.anchors))
+        want = {k: [i for i in range(len(words)) if tuple(words[i:i + len(k)]) == k] for k in index.anchors}
+        got = index.phrases(words)
+        assert {k: v for k, v in got.items() if v} == {k: v for k, v in want.items() if v}
+
+
+def test_licence_texts_need_all_their_key_phrases():
+    index = licenses.TemplateIndex(licenses.TEXTS, {})
+    by_label = {t.label: t for t in reversed(licenses.TEXTS)}
+    clauses = licenses.words_of(by_label["bsd-3-clause"].text)
+    assert (3, "bsd-3-clause", 1.0) in index.find([b"x"] * 3 + clauses)
+    filled = b" ".join(clauses).replace(b"the copyright holder", b"the example works of a town and its friends").split()
+    assert [(label, share > 0.8) for _, label, share in index.find(filled)] == [("bsd-3-clause", True)]
+    assert index.find(clauses[:30]) == []  # ends before the second key phrase
+    assert index.find(clauses[:30] + [b"x"] * 60 + clauses[30:]) == []  # too far apart
+    for t in licenses.TEXTS:
+        assert (0, t.label, 1.0) in index.find(licenses.words_of(t.text))
+
+
 def test_licences_equal_a_plain_search(spark, odd_docs, no_docs):
     texts = ["Under the MIT-License, mit license. GNU General\nPublic  License", "cc by cc by", "by cc", "", None,
              "Redistribution and use in source and binary forms, with or without modification", "é MIT License"]
