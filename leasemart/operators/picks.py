@@ -55,6 +55,16 @@ def last_per_key(df: DataFrame, keys, order: Sequence[str], carry=None) -> DataF
     return out.select(*keys, *[F.col("_pick")[c].alias(c) for c in carry])
 
 
+def current_record(df: DataFrame, keys, start: str, end: str, tie: str, carry=None) -> DataFrame:
+    """The record per key that holds now, or held last.
+
+    An open record (no ``end``) comes first, then the one that ended last, then
+    the one that started last; ``tie`` decides between equals.
+    """
+    return last_per_key(df.withColumn("_open", F.when(F.col(end).isNull(), True)), keys,
+                        ["_open", end, start, tie], carry or df.columns)
+
+
 def extreme_with_ties(
     df: DataFrame, keys: Sequence[str] | str, col: str, use_max: bool = False
 ) -> DataFrame:

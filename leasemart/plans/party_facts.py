@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
 from leasemart.functions.timecols import local_date, local_time
 from leasemart.operators.ordering import numbered
-from leasemart.operators.picks import first_per_key, last_per_key
+from leasemart.operators.picks import current_record, first_per_key, last_per_key
 from leasemart.plans import base
 from leasemart.plans.comms import channel_mix_frame
 from leasemart.plans.funnel import (
@@ -66,16 +66,29 @@ def hold_counts(t: Tables) -> DataFrame:
     return counts
 
 
+def party_people(t: Tables) -> DataFrame:
+    """Per party: its main contact, the resident who is in it now or was last,
+    and the names of all who ever were."""
+    m = t.party_member.withColumn("full_name", F.trim(F.regexp_replace("full_name", " +", " ")))
+    contact = current_record(m.filter(F.col("member_type") == "Resident"), "party_id", "created_at", "end_date", "id",
+                             carry=["person_id", "full_name"])
+    names = m.groupBy("party_id").agg(F.array_join(F.array_sort(F.collect_set("full_name")), " | ").alias("member_names"))
+    return names.join(contact.select("party_id", F.col("person_id").alias("contact_id"),
+                                     F.col("full_name").alias("contact_name")), "party_id", "left")
+
+
 def latest_screening(t: Tables) -> DataFrame:
     """Per party: the latest complete screening response, its decision and
-    credit score."""
+    credit score, and its advice as a JSON object."""
     req = t.screening_request.select(F.col("id").alias("submission_request_id"), "party_id")
     done = (responses(t, F.col("status") == "Complete")
             .join(req, "submission_request_id"))
     return last_per_key(done, "party_id", ["created_at", "id"],
-                        carry=["application_decision", "credit_score", "created_at"]).select(
+                        carry=["application_decision", "credit_score", "created_at", "recommendations"]).select(
         "party_id", F.col("application_decision").alias("screening_decision"),
-        F.col("credit_score"), F.col("created_at").alias("screened_at"))
+        F.col("credit_score"), F.col("created_at").alias("screened_at"),
+        F.to_json(F.struct(F.coalesce(base.recommendation_texts(F.col("recommendations")), F.array())
+                           .alias("recommendation(s)"))).alias("screening_advice"))
 
 
 def sales_facts(ctx: RunContext) -> dict[str, Column]:
@@ -134,6 +147,7 @@ def party_facts_frame(t: Tables, ctx: RunContext, workflows: tuple[str, ...] | N
           .join(holds, "party_id", "left")
           .join(latest_screening(t), "party_id", "left")
           .join(applied, "party_id", "left")
+          .join(party_people(t), "party_id", "left")
           .join(first_contacts(t).select("party_id", "first_agent_contact"), "party_id", "left"))
     return df.select(
         "party_id", "property_id", "workflow_name", "state", "workflow_state",
@@ -148,7 +162,7 @@ def party_facts_frame(t: Tables, ctx: RunContext, workflows: tuple[str, ...] | N
         F.coalesce(F.col("n_holds"), F.lit(0)).cast("bigint").alias("n_holds"),
         F.coalesce(F.col("open_holds"), F.lit(0)).cast("bigint").alias("open_holds"),
         "last_held_unit",
-        "screening_decision", "credit_score",
+        "screening_decision", "credit_score", "screening_advice", "contact_id", "contact_name", "member_names",
         local_time(F.col("screened_at"), F.col("zone")).alias("screened_local"),
         *(value.alias(name) for name, value in sales_facts(ctx).items()),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import duck, rows_of_spark, rows_of_sql
 from leasemart.context import DEFAULT_CONTEXT, RunContext
+from leasemart.operators.picks import current_record
 from leasemart.plans import party_facts as pf
 from leasemart.plans.reference_sql import reference_sql
 
@@ -119,3 +120,30 @@ def test_party_facts_sales_columns_match_sql(spark, root):
       coalesce(manual, false), coalesce(auto, false), first_contact
     FROM x"""
     assert got == rows_of_sql(duck(root), sql)
+
+
+def test_party_facts_people_and_advice_match_sql(spark, root):
+    got = rows_of_spark(pf.party_facts(spark, root).select("party_id", "contact_id", "contact_name", "member_names", "screening_advice"))
+    sql = f"""
+    WITH m AS (SELECT *, trim(regexp_replace(full_name, ' +', ' ', 'g')) AS name FROM party_member),
+    c AS (SELECT party_id, person_id, name FROM m WHERE member_type = 'Resident' QUALIFY row_number() OVER (
+            PARTITION BY party_id ORDER BY end_date DESC NULLS FIRST, created_at DESC NULLS LAST, id DESC) = 1),
+    n AS (SELECT party_id, coalesce(string_agg(DISTINCT name, ' | ' ORDER BY name), '') AS names FROM m GROUP BY 1),
+    r AS (SELECT DISTINCT s.id, s.created_at, s.recommendations, q.party_id
+          FROM screening_response s JOIN screening_request q ON q.id = s.submission_request_id WHERE s.status = 'Complete'),
+    a AS (SELECT party_id, to_json({{'recommendation(s)': coalesce(
+            CAST(json_extract_string(recommendations, '$[*].text') AS VARCHAR[]), [])}}) AS advice
+          FROM r QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY created_at DESC, id DESC) = 1)
+    SELECT p.party_id, c.person_id, c.name, n.names, CAST(a.advice AS VARCHAR)
+    FROM ({reference_sql('party_milestones', DEFAULT_CONTEXT)}) p LEFT JOIN c ON c.party_id = p.party_id
+    LEFT JOIN n ON n.party_id = p.party_id LEFT JOIN a ON a.party_id = p.party_id"""
+    assert any(r[4] and "[]" not in r[4] for r in got)
+    assert got == rows_of_sql(duck(root), sql)
+
+
+def test_current_record_prefers_open_then_latest(spark):
+    rows = [(1, 1, 5, "a"), (1, 2, None, "b"), (1, 3, None, "c"), (2, 1, 9, "d"), (2, 3, 4, "e"), (3, 1, 4, "f"),
+            (3, 2, 4, "g"), (4, None, 4, "h"), (4, 0, 4, "i"), (4, 0, 4, "j")]
+    df = spark.createDataFrame(rows, "k int, start int, end int, id string")
+    assert {(r.k, r.id) for r in current_record(df, "k", "start", "end", "id").collect()} == {
+        (1, "c"), (2, "d"), (3, "g"), (4, "j")}
