@@ -7,9 +7,13 @@ order, which visits their trie depth first. Going down one letter adds one
 node with its forward score, and the node at the end of a word holds that
 word's count. Only the path to the current word is in memory.
 
-Scores are estimated from the order of the vocabulary, which runs from the
-most to the least frequent piece: the log of one over the rank. A letter that
-is no piece counts as its UTF-8 bytes.
+Scores are the log shares of the pieces in the documents themselves, found by
+expectation maximisation: split every distinct word of all documents the best
+way, count the pieces, and score them by these counts, a few times over. Each
+round runs on the words' counts and not on the texts, and what reaches Spark's
+driver is one count per piece of the vocabulary. The first scores come from the
+order of the vocabulary, which runs from the most to the least frequent piece.
+A letter that is no piece counts as its UTF-8 bytes.
 
 A null or empty text has no words and no tokens. Words of any length are
 counted whole. An empty table gives an empty result.
@@ -20,15 +24,20 @@ from __future__ import annotations
 import functools
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasemart.context import written
 from leasemart.llm.piece_codec import MODEL, SPACE
 from leasemart.llm.tables import documents, small
 
+ROUNDS = 3  # of estimating scores
 REMEMBERED_WORDS = 1_000_000  # per worker process; beyond it the memory starts anew
 
 
@@ -40,15 +49,16 @@ def ranked_scores(model_file: str) -> dict[str, float]:
     return {p: -math.log(rank) for rank, p in enumerate(pieces, 2)}
 
 
-def count_words(words: list[str], scores: dict[str, float]) -> dict[str, tuple[int, float]]:
-    """Each word's number of tokens and the score of its best split.
+def best_splits(words: list[str], scores: dict[str, float]) -> Iterator[tuple[str, int, float, list[int]]]:
+    """Each word with the number of tokens and the score of its best split, and where pieces start.
 
-    Among splits of equal score the one with the longest last piece counts.
+    The last item gives for each place in the word the start of the piece that
+    ends there. It is valid until the next word is asked for. Among splits of
+    equal score the one with the longest last piece counts.
     """
     longest = max(map(len, scores), default=1)
     byte_score = min(scores.values(), default=0.0) - 1.0
-    out: dict[str, tuple[int, float]] = {}
-    best, tokens = [0.0], [0]  # of each prefix on the path, the empty one first
+    best, tokens, starts = [0.0], [0], [0]  # of each prefix on the path, the empty one first
     before = ""
     for word in sorted(words):
         depth = 0
@@ -56,36 +66,81 @@ def count_words(words: list[str], scores: dict[str, float]) -> dict[str, tuple[i
             if a != b:
                 break
             depth += 1
-        del best[depth + 1:], tokens[depth + 1:]
+        del best[depth + 1:], tokens[depth + 1:], starts[depth + 1:]
         for end in range(depth + 1, len(word) + 1):
-            top, count = -math.inf, 0
+            top, count, at = -math.inf, 0, end - 1
             for start in range(max(0, end - longest), end):
                 s = scores.get(word[start:end])
                 if s is not None and best[start] + s > top:
-                    top, count = best[start] + s, tokens[start] + 1
+                    top, count, at = best[start] + s, tokens[start] + 1, start
             if word[end - 1] not in scores:
                 size = len(word[end - 1].encode())
                 if best[end - 1] + size * byte_score > top:
-                    top, count = best[end - 1] + size * byte_score, tokens[end - 1] + size
+                    top, count, at = best[end - 1] + size * byte_score, tokens[end - 1] + size, end - 1
             best.append(top)
             tokens.append(count)
-        out[word] = (tokens[-1], best[-1])
+            starts.append(at)
+        yield word, tokens[-1], best[-1], starts
         before = word
-    return out
 
 
-@functools.cache
-def known_counts(model_file: str) -> dict[str, tuple[int, float]]:
-    """The counts of words met so far, one memory in each process."""
+def count_words(words: list[str], scores: dict[str, float]) -> dict[str, tuple[int, float]]:
+    """Each word's number of tokens and the score of its best split."""
+    return {word: (tokens, score) for word, tokens, score, _ in best_splits(words, scores)}
+
+
+def count_pieces(words: dict[str, int], scores: dict[str, float]) -> Counter:
+    """How often each piece is used when every word is split the best way as often as it occurs."""
+    uses: Counter = Counter()
+    for word, _, _, starts in best_splits(list(words), scores):
+        end = len(word)
+        while end:
+            uses[word[starts[end]:end]] += words[word]
+            end = starts[end]
+    return uses
+
+
+def _sums(rows: DataFrame, count, item: str) -> DataFrame:
+    """The counts that ``count`` makes of each batch, added up per ``item``."""
+
+    def run(batches):
+        for batch in small(batches, 20_000):
+            n = count(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.string()), pa.array(list(n.values()), pa.int64())],
+                                             names=[item, "n"])
+
+    return rows.mapInArrow(run, f"{item} string, n long").groupBy(item).agg(F.sum("n").alias("n"))
+
+
+def estimated_scores(docs: DataFrame, scores: dict[str, float]) -> dict[str, float]:
+    """``scores`` fitted to the words of all documents. Every piece counts at least once, so none is lost."""
+    words = written(_sums(docs.select("text"), lambda b: Counter(
+        SPACE + w for t in b.column(0).to_pylist() for w in (t or "").split()), "word"), "word-counts")
+    for _ in range(ROUNDS):
+        now = scores
+
+        def count(batch, now=now):
+            uses = count_pieces(dict(zip(*(c.to_pylist() for c in batch.columns))), now)
+            return {p: n for p, n in uses.items() if p in now}
+
+        uses = dict(map(tuple, _sums(words, count, "piece").collect()))
+        total = sum(uses.values()) + len(scores)
+        scores = {p: math.log((uses.get(p, 0) + 1) / total) for p in scores}
+    return scores
+
+
+@functools.lru_cache(maxsize=1)
+def known_counts(run: str) -> dict[str, tuple[int, float]]:
+    """The counts of words met so far in a run, one memory in each process."""
     return {}
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document: doc_id, n_words, n_tokens and log_score, the sum over its words."""
+    scores, run_id = estimated_scores(docs, ranked_scores(model_file)), uuid.uuid4().hex
 
     def run(batches):
-        scores = ranked_scores(model_file)
-        known = known_counts(model_file)
+        known = known_counts(run_id)
         for batch in small(batches, 2000):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
