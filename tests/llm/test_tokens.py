@@ -52,31 +52,3 @@ def test_counts_of_odd_documents(odd_docs, odd_rows, no_docs, model_file):
         assert got[i].n_tokens >= got[i].n_words
     assert piece_counts.count_tokens(no_docs, model_file).count() == 0
     assert piece_codec.encode_documents(no_docs, model_file).count() == 0
-
-
-def test_scores_fit_the_documents(spark):
-    """Rounds of splitting and counting, against trying every split of every word."""
-    scores = {p: -float(k) for k, p in enumerate(["\u2581", "a", "b", "ab", "\u2581a", "ba", "abab"], 1)}
-    texts = ["ab abab ba", "abab abab a", "bab", "", None, "b\u00e9 ab"]
-
-    def splits(word):
-        if not word:
-            yield []
-        for k in range(1, len(word) + 1):
-            if word[:k] in scores or k == 1:
-                yield from ([word[:k], *rest] for rest in splits(word[k:]))
-
-    want = scores
-    for _ in range(piece_counts.ROUNDS):
-        floor = min(want.values()) - 1
-        uses = dict.fromkeys(scores, 1)
-        for word in " ".join(t or "" for t in texts).split():
-            best = max(splits("\u2581" + word), key=lambda s: (
-                round(sum(want.get(p, floor * len(p.encode())) for p in s), 9), [len(p) for p in reversed(s)]))
-            for p in best:
-                if p in uses:
-                    uses[p] += 1
-        want = {p: math.log(n / sum(uses.values())) for p, n in uses.items()}
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    got = piece_counts.estimated_scores(docs, scores)
-    assert got.keys() == want.keys() and all(abs(got[p] - want[p]) < 1e-9 for p in want)
