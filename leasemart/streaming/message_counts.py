@@ -47,8 +47,8 @@ GROUP BY ALL
 
 
 def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    """Stream the message-log Parquet files of ``folder`` whose names match
-    ``pattern``, with the declared schema.
+    """Stream the message-log Parquet files of ``folder``, which may be a glob,
+    whose names match ``pattern``, with the declared schema.
 
     All files present make one batch. Cut into several, a backlog would move
     the watermark past files that still wait, and their rows would be lost.
@@ -119,7 +119,8 @@ def message_counts_stream(spark: SparkSession, root: str, ctx: RunContext = DEFA
     if target is None:
         target = f"{shared_folder(spark)}/message-counts-{uuid.uuid4().hex[:12]}"
     target = target.rstrip("/")
-    q = start_counts(spark, root, f"{target}/counts", f"{target}/checkpoint",
-                     pattern="communication_log.parquet")
+    # the table is one file or a folder of files; a stream accepts a single file only through a glob
+    q = start_counts(spark, f"{root.rstrip('/')}/communication_log.parque[t]", f"{target}/counts",
+                     f"{target}/checkpoint", pattern="*")
     q.awaitTermination()
     return current_counts(spark, f"{target}/counts")

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from compare import duck, rows_of_spark, rows_of_sql
-from leasemart.sources.tables import SCHEMAS
+from leasemart.sources.tables import SCHEMAS, read_table
 from leasemart.streaming import message_counts as mc
 
 
@@ -19,6 +19,14 @@ def test_counts_match_a_batch_count(spark, data_dir):
         assert got == rows_of_sql(duck(root), mc.HOURLY_MESSAGE_COUNTS_SQL), name
 
 
+def test_a_log_stored_as_a_folder_is_counted(spark, data_dir):
+    source, root = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="mc-folder-")
+    log = read_table(spark, source, "communication_log")
+    log.repartition(3).write.parquet(f"{root}/communication_log.parquet")
+    got = rows_of_spark(mc.message_counts_stream(spark, root, target=tempfile.mkdtemp(prefix="mc-")))
+    assert got == rows_of_sql(duck(source), mc.HOURLY_MESSAGE_COUNTS_SQL)
+
+
 def _write(spark, rows, folder, name):
     cols = SCHEMAS["communication_log"]
     full = []
