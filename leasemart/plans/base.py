@@ -21,6 +21,8 @@ NEW_LEASE_WORKFLOWS = ("newLease", "renewal")
 
 def parties(t: Tables) -> DataFrame:
     """leasing_party with metadata and qualification parsed into columns."""
+    if "parties" in t.shared:
+        return t.shared["parties"]
     p = t.leasing_party
     m = P.parse("metadata", P.PARTY_METADATA)
     q = P.parse("qualification_questions", P.QUALIFICATION)
@@ -64,6 +66,8 @@ def lease_parties(t: Tables, ctx: RunContext) -> DataFrame:
 def tasks(t: Tables, where: Column | None = None) -> DataFrame:
     """Distinct tasks (those satisfying ``where``, if given) with appointment
     metadata parsed."""
+    if "tasks" in t.shared:
+        return t.shared["tasks"] if where is None else t.shared["tasks"].filter(where)
     k = t.party_task if where is None else t.where("party_task", where)
     m = P.parse("metadata", P.TASK_METADATA)
     return k.select(
@@ -85,18 +89,11 @@ def tours(t: Tables) -> DataFrame:
     return tasks(t, F.col("name") == "APPOINTMENT")
 
 
-def messages(t: Tables, where: Column | None = None) -> DataFrame:
-    """Distinct messages (those satisfying ``where``, if given) with the
-    message payload parsed.
-
-    Payloads are parsed before repeated rows are dropped, so the shuffle moves
-    the few values that a job uses and not the raw text.
-    """
-    c = t.raw("communication_log")
-    c = c if where is None else c.filter(where)
+def parsed_messages(log: DataFrame) -> DataFrame:
+    """Rows of the message log with the values of the message payload as columns."""
     m = P.parse("message", P.MESSAGE)
-    return c.select(
-        *(x for x in c.columns if x != "message"),
+    return log.select(
+        "*",
         F.coalesce(m["isMissed"], F.lit(False)).alias("is_missed"),
         F.coalesce(m["isVoiceMail"], F.lit(False)).alias("is_voicemail"),
         m["isMissed"].alias("is_missed_raw"),
@@ -107,7 +104,25 @@ def messages(t: Tables, where: Column | None = None) -> DataFrame:
         m["text"].alias("text"),
         m["campaignData"]["source"].alias("campaign_source"),
         m["campaignData"]["campaignId"].alias("campaign_id"),
-    ).dropDuplicates(["id"])
+    )
+
+
+def logged_messages(t: Tables, where: Column | None = None) -> DataFrame:
+    """``messages`` for results that repeated rows do not change: some may repeat."""
+    c = t.shared["messages"] if "messages" in t.shared else t.raw("communication_log")
+    c = c if where is None else c.filter(where)
+    return (c if "messages" in t.shared else parsed_messages(c)).drop("message")
+
+
+def messages(t: Tables, where: Column | None = None) -> DataFrame:
+    """Distinct messages (those satisfying ``where``, if given) with the
+    message payload parsed.
+
+    Payloads are parsed before repeated rows are dropped, so the shuffle moves
+    the few values that a job uses and not the raw text.
+    """
+    m = logged_messages(t, where)
+    return m if "messages" in t.shared else m.dropDuplicates(["id"])
 
 
 def message_links(t: Tables, cols: list[str] | None = None) -> DataFrame:

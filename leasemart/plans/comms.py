@@ -118,9 +118,8 @@ def party_channel_mix(spark: SparkSession, root: str,
 def channel_mix_frame(t: Tables, p: DataFrame) -> DataFrame:
     """Channel mix, message and inbound-call counts and latest inbound time
     for the parties of ``p`` (a frame with ``party_id``)."""
-    links = (t.communication_log
-             .select("id", "type", "direction", "created_at", F.explode("parties").alias("party_id"))
-             .dropDuplicates(["id", "party_id"]))
+    links = t.communication_log.select(
+        "type", "direction", "created_at", F.explode(F.array_distinct("parties")).alias("party_id"))
     inbound = F.col("direction") == "in"
     agg = links.groupBy("party_id").agg(
         *[F.max((F.col("type") == ch).cast("int")).alias(f"has_{ch}") for ch in CHANNELS],
@@ -170,7 +169,7 @@ def latest_comm_by_group(spark: SparkSession, root: str,
     m = m.filter(~F.coalesce(F.col("is_missed_raw"), F.lit(False)))
     m = m.filter((F.col("type") != "Call") | F.coalesce(F.col("duration_seconds") > 15, F.lit(False)))
     links = m.select(F.col("id").alias("comm_id"), "type", "direction", "created_at",
-                     F.explode("parties").alias("party_id")).distinct()
+                     F.explode(F.array_distinct("parties")).alias("party_id"))
     g = t.leasing_party.select(F.col("id").alias("party_id"), "party_group_id")
     df = links.join(g, "party_id")
     best = extreme_with_ties(df, "party_group_id", "created_at", use_max=True)

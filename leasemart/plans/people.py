@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemart.context import DEFAULT_CONTEXT, RunContext, utc_session
-from leasemart.functions import payloads as P
 from leasemart.functions.timecols import boundary_diff, local_date, local_time
 from leasemart.operators.graph import components
 from leasemart.operators.picks import first_per_key, last_per_key
@@ -154,12 +153,11 @@ def first_contacts(t: Tables) -> DataFrame:
     An agent is in contact through a contact event, any outbound message and a
     call that was neither missed nor left as a voicemail.
     """
-    flags = P.parse("message", P.MESSAGE)
-    answered = (F.col("type") == "Call") & ~flags["isMissed"] & ~flags["isVoiceMail"]
+    answered = (F.col("type") == "Call") & ~F.col("is_missed_raw") & ~F.col("is_voicemail_raw")
     by_agent = ((F.col("type") == "ContactEvent") | answered
                 | ((F.col("direction") == "out") & F.col("type").isin("Call", "Email", "Sms", "Web")))
     # repeated rows change no minimum, so they need not be dropped first
-    links = t.raw("communication_log").select(
+    links = base.logged_messages(t).select(
         "id", "type", "created_at", by_agent.alias("by_agent"), F.explode("parties").alias("party_id"))
     return links.groupBy("party_id").agg(
         F.min_by("type", F.struct("created_at", "id")).alias("first_message_type"),

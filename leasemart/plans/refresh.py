@@ -4,9 +4,10 @@ The tables are written in dependency order -- dimensions, then fact tables,
 then the reports that roll them up -- each as Parquet under a new folder for
 the run, so a reader never sees a half-written run and nothing of an earlier
 run is touched. Each job is written against the raw tables, so a table that
-fails can be rebuilt alone. Within a run the party milestones, which most
-funnel tables share, are persisted once and reused by Spark's cache manager;
-other shared parts (parsed message payloads) are recomputed per job.
+fails can be rebuilt alone. Within a run, messages, tasks, parties and
+screening responses are freed of repeated rows, parsed and written once, and
+every job reads them from there. The party milestones, which most funnel tables
+share, are persisted once and reused by Spark's cache manager.
 
 After the tables, the day's inventory snapshot is merged into the inventory
 history (rewriting only the run day's partition) and the history's report
@@ -25,14 +26,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session
+from leasemart.context import DEFAULT_CONTEXT, RunContext, shared_folder, utc_session, written
 from leasemart.plans import (
-    access, agents, calls, comms, dims, forecast, funnel, inventory, leases, marketing, party_facts, people, rents,
-    screening,
+    access, agents, base, calls, comms, dims, forecast, funnel, inventory, leases, marketing, party_facts, people,
+    rents, screening,
 )
 from leasemart.plans.funnel import party_milestones_frame
 from leasemart.sources.sinks import write_bucketed
-from leasemart.sources.tables import Tables
+from leasemart.sources.tables import SCHEMAS, SharedRoot, Tables
 
 Job = Callable[[SparkSession, str, RunContext], DataFrame]
 
@@ -110,6 +111,20 @@ REFRESH_ORDER: list[tuple[str, Job]] = [
 PARTY_TABLES = ("party_milestones", "lead_scores", "party_channel_mix", "party_facts", "active_lease_party_facts")
 
 
+def with_shared_inputs(spark: SparkSession, root: str) -> SharedRoot:
+    """``root`` with the inputs that most tables read, each prepared and written once."""
+    t = Tables(spark, root)
+    shared = {
+        "messages": written(base.parsed_messages(t.communication_log), "messages"),
+        "tasks": written(base.tasks(t), "tasks"),
+        "parties": written(base.parties(t), "parties"),
+        "responses": written(screening.responses(t), "responses"),
+    }
+    for table, parsed in (("communication_log", "messages"), ("party_task", "tasks")):
+        shared[table] = shared[parsed].select(*SCHEMAS[table].names)
+    return SharedRoot(root, shared)
+
+
 def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path: str,
                    ctx: RunContext = DEFAULT_CONTEXT,
                    tables: list[tuple[str, Job]] | None = None,
@@ -133,7 +148,8 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
         tables.append(("property_regions", lambda s, r, c: dims.property_regions(s, r, regions, c)))
     if sources is not None:
         tables.append(("source_translation", lambda s, r, c: dims.source_translation(s, r, sources, c)))
-    written = []
+    root = with_shared_inputs(spark, root)
+    done = []
     # party milestones feed most funnel tables and party_facts; persisted once,
     # Spark's cache manager substitutes them into every later plan that builds
     # the same frame (one row per party, so the cache stays small)
@@ -145,17 +161,17 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
                 write_bucketed(job(spark, root, ctx), path, f"{name}__{run.replace('-', '_')}", "party_id")
             else:
                 job(spark, root, ctx).write.mode("errorifexists").parquet(path)
-            written.append((name, path))
+            done.append((name, path))
     finally:
         for df in shared:
             df.unpersist()
     history = inventory.upsert_history(spark, root, history_path, [ctx.as_of], ctx.tenant_zone)
-    written.append(("inventory_history", history_path))
+    done.append(("inventory_history", history_path))
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{run_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        done.append((name, path))
         return spark.read.schema(df.schema).parquet(path)
 
     write("snapshot_dates", inventory.dates_from(history))
@@ -165,7 +181,7 @@ def refresh_tenant(spark: SparkSession, root: str, out_root: str, history_path:
     write("daily_occupancy", inventory.occupancy_from(daily))
     counts = [spark.read.parquet(p).groupBy().count().select(
         F.lit(n).alias("table_name"), F.lit(p).alias("path"), F.col("count").alias("row_count"))
-        for n, p in written]
+        for n, p in done]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

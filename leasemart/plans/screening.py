@@ -56,6 +56,8 @@ def responses(t: Tables, where: Column | None = None) -> DataFrame:
     or no raw response give 0. The raw response is parsed before repeated rows
     are dropped, so it is never shuffled.
     """
+    if "responses" in t.shared:
+        return t.shared["responses"] if where is None else t.shared["responses"].filter(where)
     s = t.raw("screening_response")
     s = s if where is None else s.filter(where)
     v = F.try_parse_json(F.col("raw_response"))

@@ -135,12 +135,29 @@ def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+class SharedRoot(str):
+    """A root folder together with inputs that several jobs share.
+
+    ``shared`` maps names to frames that were prepared once: tables without
+    their repeated rows, under the tables' names, and parsed tables under names
+    of their own. Jobs that get this root use them and prepare nothing again.
+    """
+
+    shared: dict[str, DataFrame]
+
+    def __new__(cls, root: str, shared: dict[str, DataFrame]) -> SharedRoot:
+        self = super().__new__(cls, root)
+        self.shared = shared
+        return self
+
+
 class Tables:
     """Lazy accessor for the raw tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.shared = getattr(root, "shared", {})
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -153,10 +170,14 @@ class Tables:
         gives the same rows, and the filter reaches the Parquet scan, so the
         de-duplicating shuffle moves only the rows that are kept.
         """
+        if name in self.shared:
+            return self.shared[name].filter(cond)
         df = self.raw(name).filter(cond)
         return df.dropDuplicates(["id"]) if name in REPEATING else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
+            if name in self.shared:
+                return self.shared[name]
             return read_distinct(self.spark, self.root, name)
         raise AttributeError(name)

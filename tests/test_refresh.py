@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from compare import rows_of_spark
 from leasemart.context import DEFAULT_CONTEXT
 from leasemart.plans import dims, funnel
-from leasemart.plans.refresh import REFRESH_ORDER, refresh_tenant, tenant_refresh
+from leasemart.plans.refresh import REFRESH_ORDER, refresh_tenant, tenant_refresh, with_shared_inputs
 
 
 def test_refresh_writes_each_table_once(spark, sf001):
@@ -28,6 +29,15 @@ def test_refresh_writes_each_table_once(spark, sf001):
     assert first["snapshot_dates"] == 1
 
 
+def test_shared_inputs_give_the_same_tables_without_the_raw_log(spark, odd):
+    root, jobs = with_shared_inputs(spark, odd), dict(REFRESH_ORDER)
+    for name in ("communication_facts", "call_facts", "response_times", "latest_comm_by_group", "party_channel_mix",
+                 "tour_scores", "task_facts", "screening_details", "party_facts"):
+        got = jobs[name](spark, root, DEFAULT_CONTEXT)
+        assert rows_of_spark(got) == rows_of_spark(jobs[name](spark, odd, DEFAULT_CONTEXT)), name
+        assert not [f for f in got.inputFiles() if "communication_log" in f or "party_task" in f], name
+
+
 def test_refresh_order_builds_inputs_first():
     names = [n for n, _ in REFRESH_ORDER]
     assert len(names) == len(set(names))
