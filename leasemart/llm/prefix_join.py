@@ -14,10 +14,10 @@ in one order, linked texts have a common run among the first fifth of their own.
    them form a group, listed once for each run of its prefix. The place of a run
    bounds how much may follow it in common, and so how large a partner may be.
    Groups without a partner of such a size leave the list.
-5. Each list compares its groups with one of them, then those still apart from
-   the list's largest part with a few more, and so on; only what is apart after
-   that is compared with all others. Large sets of near copies are thus joined
-   by a few comparisons for each.
+5. Each list compares its groups with its most central one, then those still
+   apart from the list's largest part with a few more, and so on; only what is
+   apart after that is compared with all others. Large sets of near copies are
+   thus joined by a few comparisons for each.
 6. A group is compared by its first member. Groups that are still apart after
    that are expanded to compare the others.
 
@@ -46,7 +46,7 @@ from leasemart.llm.tables import ascii_lower, documents
 from leasemart.operators.graph import components
 
 PERCENT = 80  # of all runs of two linked texts are common to both
-HUBS = (4, 32)  # entries of a list that others are compared with, round by round, before all are
+HUBS = (4, 32)  # central entries of a list that others are compared with, round by round, before all are
 SHARED = 10  # percent of a text's runs that the first filter wants to find elsewhere
 
 
@@ -84,6 +84,15 @@ def _may_link(a: str, b: str) -> Column:
     return F.expr(f"{a}.size <= {b}.largest AND {b}.size <= {a}.largest")
 
 
+def _centrality(entry: str) -> Column:
+    """Orders the entries of a list: the fewer of a text's runs are rarer than the list's, the higher.
+
+    Near copies differ by rare runs. The text with the fewest is closest to what
+    they were copied from, so it is linked with more of them than any other.
+    """
+    return F.struct(F.expr(f"({entry}.largest + {entry}.size) / {entry}.size"), -F.col(f"{entry}.node"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` of nodes a and b with the column linked, found by counting the common runs of both sets."""
     side = {x: sets.select(F.col("node").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab"}
@@ -139,20 +148,20 @@ def _compared(listed: DataFrame, sets: DataFrame) -> DataFrame:
         a, b = F.col("a.node"), F.col("b.node")
         return rows.filter(_may_link("a", "b")).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
-    hubs = listed.groupBy("list").agg(F.min("entry").alias("a"))
+    hubs = listed.groupBy("list").agg(F.max_by("entry", _centrality("entry")).alias("a"))
     found = written(_linked(pairs(listed.withColumnRenamed("entry", "b").join(hubs, "list").filter("a.node != b.node")),
                             sets), "compared")
-    chance = F.pmod(F.xxhash64("b.node"), F.lit(1 << 30)) / (1 << 30)
     for hubs in (*HUBS, None):
         placed = written(_part_of("entry.node", found.filter("linked"), "part")(listed), "placed-groups")
         parts = placed.groupBy("list", "part").agg(F.count("*").alias("n"))
-        main = (parts.groupBy("list").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"),
-                                          F.sum("n").alias("entries"))
-                .filter("parts > 1").select("list", F.col("top.part").alias("main"), "entries"))
+        main = (parts.groupBy("list").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
+                .filter("parts > 1").select("list", F.col("top.part").alias("main")))
         mixed = placed.join(main, "list")
         others = mixed.filter("part != main").select("list", F.col("entry").alias("a"), F.col("part").alias("part_a"))
         met = mixed.withColumnRenamed("entry", "b")
-        met = met if hubs is None else met.filter(chance * F.col("entries") < hubs)
+        if hubs is not None:
+            met = (met.groupBy("list", F.pmod(F.xxhash64("b.node"), F.lit(hubs)).alias("share"))
+                   .agg(F.max_by(F.struct("b", "part"), _centrality("b")).alias("hub")).select("list", "hub.*"))
         rest = pairs(others.join(met, "list").filter("part_a != part"))
         rest = rest.join(found.select("a", "b"), ["a", "b"], "left_anti")
         found = found.union(written(_linked(rest, sets), "compared"))

@@ -69,6 +69,28 @@ def test_members_of_groups_are_linked_even_if_the_first_ones_are_not(spark):
     assert joined(spark, rows) == plain_join(rows)
 
 
+def test_near_copies_are_joined_by_few_comparisons(spark, monkeypatch):
+    """Made-up copies of one text, most of them with a similarity around the limit to each other."""
+    r = random.Random(3)
+    base = [f"b{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 300):
+        text = list(base)
+        for _ in range(r.randint(1, 8)):
+            k = r.randrange(len(text))
+            text[k:k + r.randint(0, 1)] = r.choice([[], [f"x{r.random()}"]])
+        rows.append((i, " ".join(text)))
+    compared, linked = [], prefix_join._linked
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return linked(pairs, sets)
+
+    monkeypatch.setattr(prefix_join, "_linked", counted)
+    assert joined(spark, rows) == plain_join(rows)
+    assert sum(compared) < 2 * len(rows)
+
+
 def plain_features(text):
     words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     found = words + [f"{a} {b}" for a, b in zip(words, words[1:])]
